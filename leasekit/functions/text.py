@@ -82,7 +82,12 @@ def month_index(name: Column | str) -> Column:
 
 def month_bit(month: Column | str) -> Column:
     """Bit of a 1-based month in a 12-bit month set (bit 0 is January)."""
-    return F.shiftleft(F.lit(1), col(month) - 1)
+    return F.call_function("shiftleft", F.lit(1), (col(month) - 1).cast("int"))
+
+
+def has_month(mask: Column | str, month: Column | str) -> Column:
+    """True when a 1-based month's bit is set in a mask."""
+    return F.getbit(col(mask), (col(month) - 1).cast("int")) == 1
 
 
 def held_count(mask: Column | str) -> Column:

@@ -76,7 +76,7 @@ def _name_cell(c: Column) -> Column:
     return F.when((c != "") & ~is_numeric(c), c)
 
 
-def report_arrays(captures: DataFrame) -> DataFrame:
+def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
     """Per production capture: its counting month rows as one array, plus the
     operator/field setter row, all computed inside the capture's own row.
 
@@ -100,10 +100,14 @@ def report_arrays(captures: DataFrame) -> DataFrame:
         F.when(wide, blank_to_null(cell(5))).alias("operator_no"),
         _name_cell(F.when(wide, cell(6)).otherwise(cell(5))).alias("field"),
         F.when(wide, blank_to_null(cell(7))).alias("field_no")))
+    keep = F.col("kind") == "production"
+    if not with_failed:
+        keep = keep & F.col("error").isNull()
     return (captures
-            .filter((F.col("kind") == "production") & F.col("error").isNull())
-            .select("capture_id", "request_key", "attempt", "district", "lease_number", "well_type",
-                    with_pos.alias("rows"), carry.alias("carry")))
+            .filter(keep)
+            .select("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
+                    "well_type", with_pos.alias("rows"), carry.alias("carry"),
+                    outcome_expr().alias("outcome"), header_struct().alias("header")))
 
 
 def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
@@ -152,18 +156,29 @@ def carry_operator(captures: DataFrame) -> DataFrame:
                                        "field", "field_no")
 
 
+def header_struct(body: Column | None = None) -> Column:
+    """Lease name, lease number, well number and district of a report header.
+
+    The name runs from ``Lease Name:`` to the next comma; the well number is
+    the leading digits of the token after ``Well No:`` on the same line
+    (``5H`` gives ``5``); the district is the first ``District`` code.
+    Missing pieces are null.
+    """
+    body = F.col("body") if body is None else body
+    rest_of_line = F.regexp_extract(body, r"Well No:([^\r\n]*)", 1)
+    return F.struct(
+        F.when(body.rlike(P.HEADER_NAME), strip_ws(F.regexp_extract(body, P.HEADER_NAME, 1))).alias("name"),
+        blank_to_null(F.regexp_extract(body, P.HEADER_LEASE_NO, 1)).alias("lease_number"),
+        blank_to_null(F.regexp_extract(rest_of_line, r"^[^\S\r\n]*(\d+)", 1)).alias("well_number"),
+        blank_to_null(F.regexp_extract(body, P.HEADER_DISTRICT, 1)).alias("district"))
+
+
 def report_headers(captures: DataFrame) -> DataFrame:
     """Lease name, lease number, well number and district from each report header."""
-    body = F.col("body")
-    rest_of_line = F.regexp_extract(body, r"Well No:([^\r\n]*)", 1)
     return (captures
-            .filter((F.col("kind") == "production") & body.contains("Lease Name:"))
-            .select("capture_id", "request_key",
-                    F.when(body.rlike(P.HEADER_NAME),
-                           strip_ws(F.regexp_extract(body, P.HEADER_NAME, 1))).alias("name"),
-                    blank_to_null(F.regexp_extract(body, P.HEADER_LEASE_NO, 1)).alias("lease_number"),
-                    blank_to_null(F.regexp_extract(rest_of_line, r"^[^\S\r\n]*(\d+)", 1)).alias("well_number"),
-                    blank_to_null(F.regexp_extract(body, P.HEADER_DISTRICT, 1)).alias("district")))
+            .filter((F.col("kind") == "production") & F.col("body").contains("Lease Name:"))
+            .select("capture_id", "request_key", header_struct().alias("h"))
+            .select("capture_id", "request_key", "h.name", "h.lease_number", "h.well_number", "h.district"))
 
 
 # --------------------------------------------------------------------------- search pages
