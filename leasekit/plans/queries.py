@@ -333,3 +333,32 @@ def infer_well_type(spark: SparkSession, folder: str) -> DataFrame:
 def uncaptured_leases(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return catalog.uncaptured_leases(t.leases, t.captures)
+
+
+# --------------------------------------------------------------------------- streams
+def _capture_source(folder: str) -> str:
+    """A glob naming the captures table, file or folder alike, for the file stream source."""
+    return f"{folder.rstrip('/')}/[c]aptures.parquet"
+
+
+def stream_production(spark: SparkSession, folder: str) -> DataFrame:
+    """Months held after streaming every production capture (fresh state folder per run)."""
+    from leasekit.session import work_dir
+    from leasekit.streaming.production import stream_production as run
+
+    t = Tables(spark, folder)
+    return run(spark, _capture_source(folder), work_dir(spark, "stream_production"), t.month_masks)
+
+
+def stream_capture_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    from leasekit.session import work_dir
+    from leasekit.streaming.outcomes import stream_capture_outcomes as run
+
+    return run(spark, _capture_source(folder), work_dir(spark, "stream_capture_outcomes"))
+
+
+def stream_search_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    from leasekit.session import work_dir
+    from leasekit.streaming.catalog import stream_search_catalog as run
+
+    return run(spark, _capture_source(folder), work_dir(spark, "stream_search_catalog"))
