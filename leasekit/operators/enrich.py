@@ -60,7 +60,8 @@ def metadata_updates(captures: DataFrame, counties: DataFrame) -> DataFrame:
                                            null_s.alias("county"), null_s.alias("api_id"),
                                            null_s.alias("operator"), null_s.alias("operator_no"),
                                            "lat", "lon", "datum")
-    return county.unionByName(api).unionByName(op).unionByName(geo)
+    # A page requested without a lease (no district or number) updates nothing.
+    return county.unionByName(api).unionByName(op).unionByName(geo).filter(F.col("lease_key").isNotNull())
 
 
 def _county_per_page(captures: DataFrame, dims: DataFrame) -> DataFrame:

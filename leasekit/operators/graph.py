@@ -21,7 +21,7 @@ MAX_ROUNDS = 1_000
 def identity_edges(metadata: DataFrame, captures: DataFrame) -> DataFrame:
     """Distinct (lease_key, api_id) links from saved metadata and every wellbore link."""
     saved = metadata.filter(F.col("api_id").isNotNull()).select("lease_key", "api_id")
-    pages = wellbore_links(captures).select("lease_key", "api_id")
+    pages = wellbore_links(captures).filter(F.col("lease_key").isNotNull()).select("lease_key", "api_id")
     return saved.unionByName(pages).distinct()
 
 

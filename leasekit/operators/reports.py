@@ -114,6 +114,7 @@ def location_conflicts(captures: DataFrame, max_deg: float = 0.001) -> DataFrame
 def operator_portfolio(captures: DataFrame, metadata: DataFrame) -> DataFrame:
     """Leases, districts and operator numbers per operator, by each lease's latest operator."""
     from_pages = (capture_operators(captures)
+                  .filter(F.col("lease_key").isNotNull())
                   .groupBy("lease_key")
                   .agg(F.max_by(F.struct("operator", "operator_no"), "capture_id").alias("p")))
     saved = metadata.filter(F.col("operator").isNotNull()).select(

@@ -60,7 +60,7 @@ WITH county_pages AS (
     CASE WHEN gu.lease_key IS NOT NULL THEN gu.lat ELSE m.lat END AS lat,
     CASE WHEN gu.lease_key IS NOT NULL THEN gu.lon ELSE m.lon END AS lon,
     CASE WHEN gu.lease_key IS NOT NULL THEN gu.datum ELSE m.datum END AS datum
-  FROM keys k
+  FROM (SELECT lease_key FROM keys WHERE lease_key IS NOT NULL) k
   LEFT JOIN lease_metadata m USING (lease_key)
   LEFT JOIN (SELECT lease_key, arg_max(county, capture_id) AS county FROM county_updates GROUP BY lease_key) cu USING (lease_key)
   LEFT JOIN (SELECT lease_key, arg_max(api_id, capture_id) AS api_id FROM api_updates GROUP BY lease_key) au USING (lease_key)
