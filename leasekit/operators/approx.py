@@ -52,13 +52,14 @@ def capture_heavy_leases(captures: DataFrame, min_share: float = 0.01) -> DataFr
     """Leases holding at least ``min_share`` of all captures with a lease.
 
     Counting per lease is a partially aggregated count, so it is exact at the
-    cost of a sketch; the total comes from the same aggregate.
+    cost of a sketch, and a hot lease costs no more than any other; the total
+    is a scalar subquery over the same per-lease counts.
     """
     keyed = captures.filter(F.col("district").isNotNull() & F.col("lease_number").isNotNull()) \
         .select(lease_key("district", "lease_number").alias("lease_key"))
     counts = keyed.groupBy("lease_key").agg(F.count("*").alias("captures"))
-    total = counts.agg(F.sum("captures").alias("total"))
-    return (counts.crossJoin(total)
-            .withColumn("share", F.col("captures") / F.col("total"))
+    total = counts.agg(F.sum("captures")).scalar()
+    return (counts
+            .withColumn("share", F.col("captures") / total)
             .filter(F.col("share") >= min_share)
             .select("lease_key", "captures", "share"))

@@ -194,12 +194,14 @@ def new_months(captures: DataFrame, masks: DataFrame, incremental: bool = True)
 def state_stats(metadata: DataFrame, masks: DataFrame) -> DataFrame:
     """Distinct leases across both state tables and total months held (0 when empty)."""
     keys = metadata.select("lease_key").unionByName(masks.select("lease_key"))
-    a = keys.agg(F.count_distinct("lease_key").alias("leases"))
-    b = masks.agg(F.coalesce(F.sum(held_count("month_mask")), F.lit(0)).cast("long").alias("months_held"),
-                  F.count_distinct("lease_key").alias("leases_with_months"))
-    c = metadata.agg(F.count("*").alias("leases_with_metadata"))
-    return a.crossJoin(b).crossJoin(c).select("leases", "months_held", "leases_with_metadata",
-                                              "leases_with_months")
+    masks_summary = masks.agg(F.coalesce(F.sum(held_count("month_mask")), F.lit(0)).cast("long").alias("months_held"),
+                              F.count_distinct("lease_key").alias("leases_with_months"))
+    # Each figure is a one-row aggregate; the two other tables join in as scalar subqueries.
+    return masks_summary.select(
+        keys.agg(F.count_distinct("lease_key")).scalar().alias("leases"),
+        "months_held",
+        metadata.agg(F.count("*")).scalar().alias("leases_with_metadata"),
+        "leases_with_months")
 
 
 def run_summary(captures: DataFrame, masks: DataFrame, incremental: bool = True) -> DataFrame:
