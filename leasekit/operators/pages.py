@@ -82,12 +82,27 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
 
     A counting row holds a bold ``Mon YYYY`` label and at least four
     markup-free cells after the month cell.
+
+    The page is parsed in stages, one projection each, so that every array
+    is computed once and then referenced: a single projection would repeat
+    the whole page parse for each reference to the setter row.
     """
-    rows = F.transform(F.regexp_extract_all(F.col("body"), F.lit(P.TABLE_ROW), 1), _parse_row)
-    counting = F.filter(rows, lambda x: (x["mon"] != "") & (F.size(x["cells"]) >= 4))
-    with_pos = F.transform(counting, lambda x, i: F.struct(i.alias("pos"), x["mon"].alias("mon"),
-                                                           x["yr"].alias("yr"), x["cells"].alias("cells")))
-    setter = F.get(F.filter(with_pos, lambda x: F.size(x["cells"]) >= 6), 0)
+    keep = F.col("kind") == "production"
+    if not with_failed:
+        keep = keep & F.col("error").isNull()
+    base = ["capture_id", "request_key", "kind", "attempt", "district", "lease_number", "well_type",
+            "outcome", "header"]
+    staged = (captures
+              .filter(keep)
+              .select(*base[:7], outcome_expr().alias("outcome"), header_struct().alias("header"),
+                      F.regexp_extract_all(F.col("body"), F.lit(P.TABLE_ROW), 1).alias("_trs"))
+              .select(*base, F.filter(F.transform("_trs", _parse_row),
+                                      lambda x: (x["mon"] != "") & (F.size(x["cells"]) >= 4)).alias("_counting"))
+              .select(*base, F.transform("_counting", lambda x, i: F.struct(
+                  i.alias("pos"), x["mon"].alias("mon"), x["yr"].alias("yr"), x["cells"].alias("cells")))
+                  .alias("rows"))
+              .select(*base, "rows", F.get(F.filter("rows", lambda x: F.size(x["cells"]) >= 6), 0).alias("_setter")))
+    setter = F.col("_setter")
     n = F.size(setter["cells"])
 
     def cell(i):
@@ -100,14 +115,8 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
         F.when(wide, blank_to_null(cell(5))).alias("operator_no"),
         _name_cell(F.when(wide, cell(6)).otherwise(cell(5))).alias("field"),
         F.when(wide, blank_to_null(cell(7))).alias("field_no")))
-    keep = F.col("kind") == "production"
-    if not with_failed:
-        keep = keep & F.col("error").isNull()
-    return (captures
-            .filter(keep)
-            .select("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
-                    "well_type", with_pos.alias("rows"), carry.alias("carry"),
-                    outcome_expr().alias("outcome"), header_struct().alias("header")))
+    return staged.select("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
+                         "well_type", "rows", carry.alias("carry"), "outcome", "header")
 
 
 def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
