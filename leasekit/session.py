@@ -73,12 +73,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     """Broadcast a dimension only after checking it is small.
 
     The check reads at most ``max_rows + 1`` rows; a larger table is returned
-    as is and joins by shuffle.
+    as is and joins by shuffle.  The answer is remembered per plan, input
+    files and limit (a rewritten table has new part files), so a job that
+    joins the same fixed table several times checks it once.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (id(df.sparkSession), df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
