@@ -71,6 +71,18 @@ def _parse_row(r: Column) -> Column:
         cells.alias("cells"))
 
 
+def fence(c: Column) -> Column:
+    """``c`` unchanged, but computed in a projection that filters cannot pass.
+
+    Catalyst pushes a filter below the projection that computes the columns
+    it tests by substituting their expressions, so a filter on a parsed
+    report would parse every page a second time, and below the exchange that
+    spreads the pages.  A projection holding a non-deterministic expression
+    is never crossed; ``spark_partition_id() >= 0`` is always true.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def _name_cell(c: Column) -> Column:
     """A name cell: blank or purely numeric gives null."""
     return F.when((c != "") & ~is_numeric(c), c)
@@ -116,7 +128,8 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
         _name_cell(F.when(wide, cell(6)).otherwise(cell(5))).alias("field"),
         F.when(wide, blank_to_null(cell(7))).alias("field_no")))
     return staged.select("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
-                         "well_type", "rows", carry.alias("carry"), "outcome", "header")
+                         "well_type", fence(F.col("rows")).alias("rows"), fence(carry).alias("carry"),
+                         "outcome", "header")
 
 
 def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
@@ -129,9 +142,12 @@ def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
     applies = F.col("carry").isNotNull() & (r["pos"] >= F.col("carry.from_pos"))
     carried = [F.when(applies, F.col(f"carry.{c}")).alias(c)
                for c in ("operator", "operator_no", "field", "field_no")]
+    # explode_outer plus a null filter: a plain explode makes the optimizer add
+    # a non-empty test that repeats the whole page parse below the generator.
     return (arrays
             .select("capture_id", "request_key", "district", "lease_number", "well_type", "carry",
-                    *keep, F.explode("rows").alias("r"))
+                    *keep, F.explode_outer("rows").alias("r"))
+            .filter(F.col("r").isNotNull())
             .select("capture_id", "request_key", "district", "lease_number", "well_type", *keep,
                     request_lease_key().alias("lease_key"),
                     r["pos"].alias("row_pos"),
@@ -209,7 +225,8 @@ def hits_from_pages(pages: DataFrame) -> DataFrame:
     """Lease hits of search pages: option values, else display texts typed ``Unknown``."""
     h = F.col("h")
     return (pages
-            .select("capture_id", "pattern", F.posexplode(_search_matches()).alias("position", "h"))
+            .select("capture_id", "pattern", F.posexplode_outer(_search_matches()).alias("position", "h"))
+            .filter(F.col("position").isNotNull())
             .select("capture_id", F.col("position").cast("int").alias("position"), "pattern",
                     strip_zeros(h["n"]).alias("lease_number"), h["d"].alias("district"),
                     strip_ws(h["name"]).alias("name"), h["well_type"].alias("well_type")))
@@ -238,7 +255,8 @@ def roster_leases(captures: DataFrame, strip_zeros_: bool = False) -> DataFrame:
     lines = (captures
              .filter((F.col("kind") == "roster") & F.col("error").isNull())
              .select("capture_id", "district",
-                     F.posexplode(F.split(F.col("body_text"), P.LINE_BREAK)).alias("pos", "raw"))
+                     F.posexplode_outer(F.split(F.col("body_text"), P.LINE_BREAK)).alias("pos", "raw"))
+             .filter(F.col("pos").isNotNull())
              .select("capture_id", "district", (F.col("pos") + 1).cast("int").alias("line_no"),
                      strip_ws("raw").alias("line"))
              .filter((line.startswith("OIL ") | line.startswith("GAS "))
@@ -283,7 +301,8 @@ def latest_district_links(captures: DataFrame) -> DataFrame:
     link = F.col("link")
     return (captures
             .filter((F.col("kind") == "landing") & F.col("error").isNull())
-            .select("capture_id", "url", F.explode(kept).alias("link"))
+            .select("capture_id", "url", F.explode_outer(kept).alias("link"))
+            .filter(F.col("link").isNotNull())
             .select("capture_id", link["district"].alias("district"),
                     F.when(link["href"].startswith("http"), link["href"])
                     .otherwise(F.concat(origin, link["href"])).alias("url")))
@@ -309,7 +328,8 @@ def wellbore_links(captures: DataFrame) -> DataFrame:
     """Every well id linked from each wellbore page (not only the first)."""
     return (wellbore_pages(captures)
             .select("capture_id", request_lease_key().alias("lease_key"),
-                    F.explode(F.regexp_extract_all("body", F.lit(P.WELLBORE_LINK), 1)).alias("api_id")))
+                    F.explode_outer(F.regexp_extract_all("body", F.lit(P.WELLBORE_LINK), 1)).alias("api_id"))
+            .filter(F.col("api_id").isNotNull()))
 
 
 def current_operators(captures: DataFrame) -> DataFrame:

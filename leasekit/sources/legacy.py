@@ -20,7 +20,8 @@ def _lease_fields(state_docs: DataFrame) -> DataFrame:
     """``doc_id, lease_key, fields`` for every lease of every lease-state document."""
     parsed = F.from_json("text", LEASE_STATE_SCHEMA)
     return (state_docs.filter(F.col("kind") == "lease_state")
-            .select("doc_id", F.explode(parsed["leases"]).alias("lease_key", "fields")))
+            .select("doc_id", F.explode_outer(parsed["leases"]).alias("lease_key", "fields"))
+            .filter(F.col("lease_key").isNotNull()))
 
 
 def legacy_month_masks(state_docs: DataFrame, lowest_doc_wins: bool = True) -> DataFrame:
@@ -36,7 +37,7 @@ def legacy_month_masks(state_docs: DataFrame, lowest_doc_wins: bool = True) -> D
                        lambda acc, n: acc.bitwiseOR(
                            F.coalesce(month_bit(month_index(n)), F.lit(0))))
     rows = (_lease_fields(state_docs)
-            .select("doc_id", "lease_key", F.explode("fields").alias("k", "v"))
+            .select("doc_id", "lease_key", F.explode_outer("fields").alias("k", "v"))
             .filter(F.col("k").rlike("^[0-9]+$"))
             .select("doc_id", "lease_key", F.col("k").try_cast("int").alias("year"),
                     mask.cast("int").alias("month_mask"))
@@ -102,8 +103,9 @@ def import_search_state(state_docs: DataFrame) -> DataFrame:
     """
     items = F.from_json("v", "array<variant>")
     return (state_docs.filter(F.col("kind") == "search_state")
-            .select(F.explode(F.from_json("text", "map<string,string>")).alias("district", "v"))
-            .select("district", F.explode(items).alias("item"))
+            .select(F.explode_outer(F.from_json("text", "map<string,string>")).alias("district", "v"))
+            .filter(F.col("district").isNotNull())
+            .select("district", F.explode_outer(items).alias("item"))
             .filter(F.schema_of_variant("item") == "STRING")
             .select("district", F.variant_get("item", "$", "string").alias("pattern"))
             .distinct())
@@ -112,7 +114,8 @@ def import_search_state(state_docs: DataFrame) -> DataFrame:
 def coordinate_index_from_json(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """An older coordinate index saved as one JSON object ``{api: [lat, lon]}``."""
     pair = F.col("p")
-    return (docs.select(F.explode(F.from_json(text_col, "map<string, array<string>>")).alias("api_number", "p"))
+    return (docs.select(F.explode_outer(F.from_json(text_col, "map<string, array<string>>")).alias("api_number", "p"))
+            .filter(F.col("api_number").isNotNull())
             .select("api_number", F.get(pair, 0).try_cast("double").alias("latitude"),
                     F.get(pair, 1).try_cast("double").alias("longitude"))
             .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))

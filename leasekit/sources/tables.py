@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leasekit import schemas
 
+# Tables whose rows are parsed with CPU-heavy patterns, and the unique key
+# that spreads them evenly.
+SPREAD_KEYS = {"captures": "capture_id"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """``folder/name.parquet`` read with the table's declared schema.
@@ -17,7 +21,25 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    df = reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    key = SPREAD_KEYS.get(name)
+    return spread(df, key) if key else df
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan over every task slot when it has fewer splits than slots.
+
+    A large Parquet row group is one split, so a small table of long pages
+    would be parsed by a single task.  Below the slot count the rows are
+    hash-partitioned on a unique key (even, and deterministic on retry);
+    filters and column pruning still run below the exchange, so only the
+    needed columns of the needed rows move.  A table with enough splits, as
+    any large table has, is returned unchanged, with no shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, key)
 
 
 class Tables:
