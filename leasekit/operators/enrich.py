@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasekit.functions import patterns as P
-from leasekit.functions.text import pad_left, strip_ws
+from leasekit.functions.text import blank_to_null, pad_left, strip_ws
 from leasekit.operators.coverage import VOLUMES, chosen_month_rows, drop_held
-from leasekit.operators.pages import (current_operators, gis_coordinates, report_arrays, request_lease_key,
-                                      wellbore_ids)
+from leasekit.operators.pages import gis_pair, operator_pair, report_arrays, request_lease_key
 from leasekit.session import bounded_broadcast
 
 COUNTY_LIMIT = 10_000
@@ -32,79 +31,105 @@ def lease_counties(captures: DataFrame, counties: DataFrame) -> DataFrame:
     text before optional white space and a digit or comma.  Per lease, the
     latest page that yields a county wins.
     """
-    dims = bounded_broadcast(counties.select("county", "fips"), COUNTY_LIMIT)
-    per_page = _county_per_page(captures, dims)
-    return (per_page.groupBy("lease_key").agg(F.max(F.struct("capture_id", "county", "fips")).alias("l"))
+    pages_ = captures.filter((F.col("kind") == "county") & F.col("error").isNull()).select(
+        "capture_id", "kind", request_lease_key().alias("lease_key"), *_county_inputs())
+    per_page = _resolve_counties(pages_, counties).filter(F.col("county").isNotNull())
+    return (per_page.groupBy("lease_key").agg(F.max_by(F.struct("county", "fips"), "capture_id").alias("l"))
             .select("lease_key", "l.county", "l.fips"))
 
 
-def metadata_updates(captures: DataFrame, counties: DataFrame) -> DataFrame:
-    """Every metadata update found in lookup pages, one row per page and group."""
-    null_s = F.lit(None).cast("string")
-    null_d = F.lit(None).cast("double")
+LOOKUP_KINDS = ["county", "wellbore", "lease_detail", "gis"]
+
+
+def _county_inputs() -> list[Column]:
+    is_county = F.col("kind") == "county"
+    cell = strip_ws(F.regexp_extract("body", P.COUNTY_CELL, 1))
+    return [F.when(is_county, cell).alias("cell"), F.when(is_county, F.col("body_text")).alias("body_text")]
+
+
+def _resolve_counties(pages_: DataFrame, counties: DataFrame) -> DataFrame:
+    """``county, fips`` of every county page row (null for other rows), the other columns kept.
+
+    The cell match is a broadcast equi-join with the fixed county table;
+    only county pages without one scan their text against each county name
+    (a cheap substring test first, then the exact pattern), and the lowest
+    code among those wins.  One row per input row comes out.
+    """
     dims = bounded_broadcast(counties.select("county", "fips"), COUNTY_LIMIT)
-    per_page = _county_per_page(captures, dims)
-    county = per_page.select("lease_key", "capture_id", F.lit("county").alias("grp"),
-                             F.col("county"), null_s.alias("api_id"), null_s.alias("operator"),
-                             null_s.alias("operator_no"), null_d.alias("lat"), null_d.alias("lon"),
-                             null_s.alias("datum"))
-    api = wellbore_ids(captures).select("lease_key", "capture_id", F.lit("api_id").alias("grp"),
-                                        null_s.alias("county"), "api_id", null_s.alias("operator"),
-                                        null_s.alias("operator_no"), null_d.alias("lat"),
-                                        null_d.alias("lon"), null_s.alias("datum"))
-    op = current_operators(captures).select("lease_key", "capture_id", F.lit("operator").alias("grp"),
-                                            null_s.alias("county"), null_s.alias("api_id"), "operator",
-                                            "operator_no", null_d.alias("lat"), null_d.alias("lon"),
-                                            null_s.alias("datum"))
-    geo = gis_coordinates(captures).select("lease_key", "capture_id", F.lit("coords").alias("grp"),
-                                           null_s.alias("county"), null_s.alias("api_id"),
-                                           null_s.alias("operator"), null_s.alias("operator_no"),
-                                           "lat", "lon", "datum")
-    # A page requested without a lease (no district or number) updates nothing.
-    return county.unionByName(api).unionByName(op).unionByName(geo).filter(F.col("lease_key").isNotNull())
-
-
-def _county_per_page(captures: DataFrame, dims: DataFrame) -> DataFrame:
-    """County found on each county page, with its code."""
-    page = (captures.filter((F.col("kind") == "county") & F.col("error").isNull())
-            .select("capture_id", request_lease_key().alias("lease_key"), "body_text",
-                    strip_ws(F.regexp_extract("body", P.COUNTY_CELL, 1)).alias("cell")))
-    direct = page.join(dims.withColumnRenamed("county", "cell"), "cell", "left")
-    hits = direct.filter(F.col("fips").isNotNull()).select("capture_id", "lease_key",
-                                                            F.col("cell").alias("county"), "fips")
-    misses = direct.filter(F.col("fips").isNull() & F.col("body_text").isNotNull()) \
-        .select("capture_id", "lease_key", "body_text")
-    # Only pages without a cell match scan their text, against each county
-    # name: a cheap substring test first, then the exact pattern.
-    named = F.concat(F.lit(r"\Q"), F.col("county"), F.lit(r"\E\s*[\d,]"))
-    text_hits = (misses.join(dims, F.col("body_text").contains(F.col("county"))
-                             & F.regexp_like(F.col("body_text"), named), "inner")
-                 .groupBy("capture_id", "lease_key")
-                 .agg(F.min(F.struct("fips", "county")).alias("c"))
-                 .select("capture_id", "lease_key", "c.county", "c.fips"))
-    return hits.unionByName(text_hits)
-
-
-def _latest(group: str, cols: list[str]) -> Column:
-    """Latest value struct of one column group: updates by capture id, saved state below them."""
-    order = F.when((F.col("grp") == group) | (F.col("grp") == "saved"), F.col("capture_id"))
-    return F.max_by(F.struct(*[F.col(c) for c in cols]), order).alias(group)
+    direct = dims.select(F.col("county").alias("cell"), F.col("fips").alias("_fips"))
+    named = dims.select(F.col("county").alias("_name"), F.col("fips").alias("_nfips"))
+    pattern = F.concat(F.lit(r"\Q"), F.col("_name"), F.lit(r"\E\s*[\d,]"))
+    j = (pages_.join(direct, "cell", "left")
+         .join(named, (F.col("kind") == "county") & F.col("_fips").isNull()
+               & F.col("body_text").contains(F.col("_name")) & F.regexp_like(F.col("body_text"), pattern),
+               "left"))
+    keep = [c for c in pages_.columns if c not in ("cell", "body_text")]
+    found = F.when(F.col("_fips").isNotNull(), F.struct(F.col("cell").alias("county"), F.col("_fips").alias("fips")))
+    fallback = F.min(F.when(F.col("_nfips").isNotNull(),
+                            F.struct(F.col("_nfips").alias("fips"), F.col("_name").alias("county"))))
+    # Only county pages that fell back can have several rows here; the rest pass one row each.
+    return (j.groupBy("capture_id")
+            .agg(*[F.any_value(c).alias(c) for c in keep if c != "capture_id"],
+                 F.any_value(found).alias("_d"), fallback.alias("_f"))
+            .select(*keep, F.coalesce(F.col("_d.county"), F.col("_f.county")).alias("county"),
+                    F.coalesce(F.col("_d.fips"), F.col("_f.fips")).alias("fips")))
+
+
+def metadata_updates(captures: DataFrame, counties: DataFrame) -> DataFrame:
+    """Every lookup page's update, one row per page, from a single scan of the lookup kinds.
+
+    Columns ``capture_id, lease_key, county, api_id, operator (struct of name
+    and number), coords (struct of lat, lon and datum)``; each page fills the
+    group of its kind when it yields a value.  A page requested without a
+    lease (no district or number) updates nothing.
+    """
+    kind, body = F.col("kind"), F.col("body")
+    usable_wellbore = (kind == "wellbore") & body.isNotNull() & ~body.contains(P.LOGIN_TITLE) \
+        & ~body.contains(P.CHOOSE_APP) & ~body.contains(P.NO_RESULTS)
+    op = operator_pair()
+    pages_ = (captures
+              .filter(kind.isin(*LOOKUP_KINDS) & F.col("error").isNull())
+              .select("capture_id", "kind", request_lease_key().alias("lease_key"),
+                      F.when(usable_wellbore, blank_to_null(F.regexp_extract(body, P.WELLBORE_LINK, 1))).alias("api_id"),
+                      F.when((kind == "lease_detail") & op["operator"].isNotNull() & op["operator_no"].isNotNull(), op)
+                      .alias("operator"),
+                      F.when(kind == "gis", gis_pair()).alias("coords"),
+                      *_county_inputs())
+              .filter(F.col("lease_key").isNotNull()))
+    found = F.col("county").isNotNull() | F.col("api_id").isNotNull() | F.col("operator").isNotNull() \
+        | F.col("coords").isNotNull()
+    return _resolve_counties(pages_, counties).filter(found).drop("fips", "kind")
+
+
+def _latest(present: Column, value: Column, name: str) -> Column:
+    """Latest value of one column group: updates by capture id, the saved state below them."""
+    order = F.when(present, F.struct(F.col("_update"), F.col("capture_id")))
+    return F.max_by(value, order).alias(name)
 
 
 def apply_updates(metadata: DataFrame, updates: DataFrame) -> DataFrame:
     """Last write wins separately for county, well id, operator pair and coordinate pair.
 
     A lease without an update of a group keeps its saved values; a missing
-    update never clears a value.
+    update never clears a value.  Saved rows and updates meet in one grouped
+    aggregate per lease, partially aggregated before the shuffle, so a lease
+    with very many lookup pages costs no more than any other.
     """
-    saved = metadata.select(*METADATA_COLUMNS).withColumn("capture_id", F.lit(-1).cast("long")) \
-        .withColumn("grp", F.lit("saved"))
-    both = saved.unionByName(updates.select(*METADATA_COLUMNS, "capture_id", "grp"))
+    saved = metadata.select(
+        "lease_key", F.lit(False).alias("_update"), F.lit(-1).cast("long").alias("capture_id"),
+        "county", "api_id", F.struct("operator", "operator_no").alias("operator"),
+        F.struct("lat", "lon", "datum").alias("coords"), F.lit(True).alias("_saved"))
+    news = updates.select("lease_key", F.lit(True).alias("_update"), "capture_id", "county", "api_id",
+                          "operator", "coords", F.lit(False).alias("_saved"))
+    both = saved.unionByName(news)
+    s = F.col("_saved")
     merged = both.groupBy("lease_key").agg(
-        _latest("county", ["county"]), _latest("api_id", ["api_id"]),
-        _latest("operator", ["operator", "operator_no"]), _latest("coords", ["lat", "lon", "datum"]))
-    return merged.select("lease_key", "county.county", "api_id.api_id", "operator.operator",
-                         "operator.operator_no", "coords.lat", "coords.lon", "coords.datum")
+        _latest(s | F.col("county").isNotNull(), F.col("county"), "county"),
+        _latest(s | F.col("api_id").isNotNull(), F.col("api_id"), "api_id"),
+        _latest(s | F.col("operator").isNotNull(), F.col("operator"), "operator"),
+        _latest(s | F.col("coords").isNotNull(), F.col("coords"), "coords"))
+    return merged.select("lease_key", "county", "api_id", "operator.operator", "operator.operator_no",
+                         "coords.lat", "coords.lon", "coords.datum")
 
 
 def upsert_metadata(metadata: DataFrame, captures: DataFrame, counties: DataFrame) -> DataFrame:

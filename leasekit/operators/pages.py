@@ -332,15 +332,20 @@ def wellbore_links(captures: DataFrame) -> DataFrame:
             .filter(F.col("api_id").isNotNull()))
 
 
+def operator_pair(body: Column | None = None) -> Column:
+    """``struct(operator, operator_no)`` of a lease detail page; either may be null."""
+    body = F.col("body") if body is None else body
+    name = F.replace(strip_ws(F.regexp_extract(body, P.OPERATOR_NAME, 1)), F.lit("&amp;"), F.lit("&"))
+    return F.struct(blank_to_null(F.when(body.rlike(P.OPERATOR_NAME), name)).alias("operator"),
+                    blank_to_null(F.regexp_extract(body, P.OPERATOR_NUMBER, 1)).alias("operator_no"))
+
+
 def current_operators(captures: DataFrame) -> DataFrame:
     """Current operator name and number of lease detail pages; both or neither."""
-    body = F.col("body")
-    name = F.replace(strip_ws(F.regexp_extract(body, P.OPERATOR_NAME, 1)), F.lit("&amp;"), F.lit("&"))
     return (captures
             .filter((F.col("kind") == "lease_detail") & F.col("error").isNull())
-            .select("capture_id", request_lease_key().alias("lease_key"),
-                    blank_to_null(F.when(body.rlike(P.OPERATOR_NAME), name)).alias("operator"),
-                    blank_to_null(F.regexp_extract(body, P.OPERATOR_NUMBER, 1)).alias("operator_no"))
+            .select("capture_id", request_lease_key().alias("lease_key"), operator_pair().alias("o"))
+            .select("capture_id", "lease_key", "o.operator", "o.operator_no")
             .filter(F.col("operator").isNotNull() & F.col("operator_no").isNotNull()))
 
 
@@ -351,15 +356,19 @@ def _gis_pair(datum: str) -> Column:
                   F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(datum).alias("datum")))
 
 
+def gis_pair() -> Column:
+    """``struct(lat, lon, datum)`` of a map page: the complete NAD83 pair, else NAD27, else null."""
+    return F.coalesce(_gis_pair("NAD83"), _gis_pair("NAD27"))
+
+
 def gis_coordinates(captures: DataFrame) -> DataFrame:
     """Map-page coordinates: the complete NAD83 pair, else the complete NAD27 pair.
 
     No conversion between datums happens; the datum travels with the pair.
     """
-    pair = F.coalesce(_gis_pair("NAD83"), _gis_pair("NAD27"))
     return (captures
             .filter((F.col("kind") == "gis") & F.col("error").isNull())
-            .select("capture_id", request_lease_key().alias("lease_key"), pair.alias("p"))
+            .select("capture_id", request_lease_key().alias("lease_key"), gis_pair().alias("p"))
             .filter(F.col("p").isNotNull())
             .select("capture_id", "lease_key", "p.lat", "p.lon", "p.datum"))
 
