@@ -34,213 +34,258 @@ def report_year_range(t: Tables) -> tuple[int, int]:
 
 # --------------------------------------------------------------------------- page extraction
 def classify_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Outcome of every fetch attempt (retry, empty, failed or data) from its error, alert and page markers."""
     return pages.classify_captures(Tables(spark, folder).captures)
 
 
 def production_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """One volume row per month row of every report page; blank or text volumes become 0.0."""
     return pages.production_rows(Tables(spark, folder).captures)
 
 
 def carry_operator(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator and field of every month row, set by the first row of its page with six or more cells."""
     return pages.carry_operator(Tables(spark, folder).captures)
 
 
 def report_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease name, lease number, well number and district of every report page header."""
     return pages.report_headers(Tables(spark, folder).captures)
 
 
 def search_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease hits of search result pages, from option values or, on pages without any, display texts."""
     return pages.search_hits(Tables(spark, folder).captures)
 
 
 def roster_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease rows of district roster text with field and county values; numbers keep their zeros."""
     return pages.roster_leases(Tables(spark, folder).captures)
 
 
 def roster_lease_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """A lease list from district roster captures, one row per roster line, repeats kept."""
     return pages.roster_leases(Tables(spark, folder).captures)
 
 
 def latest_district_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Newest roster PDF link per district on each landing page, cut at the first repeated district."""
     return pages.latest_district_links(Tables(spark, folder).captures)
 
 
 def wellbore_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Well id of the first lease-detail link on each usable wellbore search page."""
     return pages.wellbore_ids(Tables(spark, folder).captures)
 
 
 def current_operators(spark: SparkSession, folder: str) -> DataFrame:
+    """Current operator name and number from lease detail pages; pages lacking either give nothing."""
     return pages.current_operators(Tables(spark, folder).captures)
 
 
 def gis_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Map-page coordinates: the complete NAD83 pair, else the complete NAD27 pair, with its datum."""
     return pages.gis_coordinates(Tables(spark, folder).captures)
 
 
 def land_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Land office coordinates after the Lat/Lon label; NAD27 when the page says so."""
     return pages.land_coordinates(Tables(spark, folder).captures)
 
 
 def lease_counties(spark: SparkSession, folder: str) -> DataFrame:
+    """County of each lease from its latest county page that names one."""
     t = Tables(spark, folder)
     return enrich.lease_counties(t.captures, t.counties)
 
 
 def resolve_attempts(spark: SparkSession, folder: str) -> DataFrame:
+    """Result of every request: its first non-retry attempt within the kind's limit, else skip or retry."""
     return attempts.resolve_attempts(Tables(spark, folder).captures)
 
 
 # --------------------------------------------------------------------------- catalog
 def pending_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """District and pattern searches not yet done by the saved checkpoint, in search order."""
     t = Tables(spark, folder)
     return catalog.pending_searches(t.districts, t.patterns, t.searches_done)
 
 
 def record_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The done-search set after a run: searches ending with data or an empty result are added once."""
     t = Tables(spark, folder)
     return catalog.record_searches(t.searches_done, t.captures)
 
 
 def search_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Discovery progress per district and overall: searches total, done and pending, and leases found."""
     t = Tables(spark, folder)
     return catalog.search_progress(t.districts, t.patterns, t.searches_done, t.leases)
 
 
 def dedupe_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per lease of all search hits; the earliest hit wins, even with type Unknown."""
     return catalog.dedupe_hits(pages.search_hits(Tables(spark, folder).captures))
 
 
 def merge_district_catalogs(spark: SparkSession, folder: str) -> DataFrame:
+    """One catalog from the district catalog files; the first listing by file, then line, wins."""
     return catalog.merge_district_catalogs(Tables(spark, folder).leases)
 
 
 def build_lease_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The lease catalog after discovery: existing rows win, then hits of the chosen search pages."""
     t = Tables(spark, folder)
     return catalog.build_lease_catalog(t.captures, t.leases)
 
 
 def resume_lease_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches still pending when discovery restarts from the checkpoint and the captured searches."""
     t = Tables(spark, folder)
     return catalog.resume_lease_discovery(t.captures, t.searches_done, t.patterns, t.districts)
 
 
 def lease_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog leases listed with more than one well type (the state key omits the type)."""
     return catalog.lease_type_conflicts(Tables(spark, folder).leases)
 
 
 def normalize_lease_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows validated and normalised, each with a status; rows other than ok are set aside."""
     t = Tables(spark, folder)
     return catalog.normalize_lease_catalog(t.leases, t.districts)
 
 
 def import_search_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Done searches of legacy discovery checkpoints (JSON maps of district to pattern list)."""
     return legacy.import_search_state(Tables(spark, folder).state_docs)
 
 
 def district_form_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Form code, padded lease number and form well type of every catalog row."""
     t = Tables(spark, folder)
     return coverage.district_form_codes(t.leases, t.districts)
 
 
 # --------------------------------------------------------------------------- coverage
 def capture_month_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """Month coverage rebuilt from captured reports alone: a 12-bit month set per lease and year."""
     return coverage.capture_month_masks(Tables(spark, folder).captures)
 
 
 def merge_masks(spark: SparkSession, folder: str) -> DataFrame:
+    """Month coverage merged from saved masks and legacy month lists by bitwise OR."""
     t = Tables(spark, folder)
     return coverage.merge_masks(t.month_masks, t.state_docs)
 
 
 def held_months(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per lease, year and month held in the saved masks."""
     return coverage.held_months(Tables(spark, folder).month_masks)
 
 
 def year_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Months held per catalog lease and year of the report range; under twelve is incomplete."""
     t = Tables(spark, folder)
     start, end = report_year_range(t)
     return coverage.year_coverage(t.leases, t.month_masks, start, end)
 
 
 def missing_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Maximal runs of consecutive incomplete years per catalog lease."""
     t = Tables(spark, folder)
     start, end = report_year_range(t)
     return coverage.missing_ranges(coverage.year_coverage(t.leases, t.month_masks, start, end))
 
 
 def production_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """One download request per lease with an incomplete year, from its first to its last one."""
     t = Tables(spark, folder)
     start, end = report_year_range(t)
     return coverage.production_requests(t.leases, t.month_masks, t.districts, start, end)
 
 
 def new_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured month rows not yet held; revisions of held months are ignored."""
     t = Tables(spark, folder)
     return coverage.new_months(t.captures, t.month_masks)
 
 
 def state_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved state summary: leases across both state tables and months held."""
     t = Tables(spark, folder)
     return coverage.state_stats(t.lease_metadata, t.month_masks)
 
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary of one production run: requests, leases with new rows, empty results, errors, new records."""
     t = Tables(spark, folder)
     return coverage.run_summary(t.captures, t.month_masks)
 
 
 def coverage_holes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of months missing inside each lease's held span, the first backfill targets."""
     return coverage.coverage_holes(Tables(spark, folder).month_masks)
 
 
 # --------------------------------------------------------------------------- legacy state
 def import_legacy_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease metadata of legacy JSON state, unless saved metadata already exists."""
     t = Tables(spark, folder)
     return legacy.import_legacy_metadata(t.state_docs, t.lease_metadata)
 
 
 def import_legacy_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved month masks plus legacy month lists for lease years not saved yet."""
     t = Tables(spark, folder)
     return legacy.import_legacy_months(t.state_docs, t.month_masks)
 
 
 def migrate_legacy_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Month state after taking over legacy documents, skipped when metadata already exists."""
     t = Tables(spark, folder)
     return legacy.migrate_legacy_state(t.state_docs, t.lease_metadata, t.month_masks)
 
 
 # --------------------------------------------------------------------------- enrichment
 def with_api_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Well identifier of every report page: 42, county code, padded lease and well numbers."""
     t = Tables(spark, folder)
     return enrich.with_api_number(t.captures, t.counties, t.lease_metadata)
 
 
 def upsert_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease metadata after every lookup page; last write wins per column group."""
     t = Tables(spark, folder)
     return enrich.upsert_metadata(t.lease_metadata, t.captures, t.counties)
 
 
 def pending_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The metadata lookups each reported lease still needs, each decided on its own."""
     t = Tables(spark, folder)
     return enrich.pending_lookups(t.captures, t.lease_metadata)
 
 
 def with_lease_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Every month row with county, coordinates, request type and operator (page first, else saved)."""
     t = Tables(spark, folder)
     return enrich.with_lease_metadata(t.captures, t.lease_metadata)
 
 
 def ingest_production(spark: SparkSession, folder: str) -> DataFrame:
+    """New enriched monthly rows of one incremental run over the captured reports."""
     t = Tables(spark, folder)
     return enrich.production_table(t.captures, t.lease_metadata, t.counties, t.month_masks)
 
 
 def rebuild_production(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole enriched monthly production table from every chosen report, ignoring saved months."""
     t = Tables(spark, folder)
     return enrich.production_table(t.captures, t.lease_metadata, t.counties)
 
 
 def export_production_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """New enriched monthly rows in the 20 text columns of the production CSV."""
     from leasekit.plans.production import export_columns
 
     return export_columns(ingest_production(spark, folder))
@@ -248,89 +293,109 @@ def export_production_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- coordinates
 def build_coordinate_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Well coordinate index: the first complete disclosure filing per well number."""
     return locations.coordinate_index(Tables(spark, folder).disclosures)
 
 
 def lookup_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed well numbers looked up in the coordinate index by their 14-digit key."""
     t = Tables(spark, folder)
     return locations.lookup_index(t.api_list, locations.coordinate_index(t.disclosures))
 
 
 def read_api_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Well numbers to look up: trimmed, blanks dropped, digits only, duplicates kept, in order."""
     return _read_api_list(Tables(spark, folder).api_list)
 
 
 def resolve_well_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of every listed well: land office pages first, then the disclosure index."""
     t = Tables(spark, folder)
     return locations.resolve_well_locations(t.api_list, t.captures, t.disclosures)
 
 
 # --------------------------------------------------------------------------- analytics
 def county_monthly_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Gas and oil totals per county and month over the latest figures of every lease month."""
     t = Tables(spark, folder)
     return reports.county_monthly_volumes(t.captures, t.lease_metadata)
 
 
 def top_operators_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten operators with the most gas per year, over the latest figures."""
     return reports.top_operators_by_year(Tables(spark, folder).captures)
 
 
 def volume_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease months captured more than once with differing volumes."""
     return reports.volume_revisions(Tables(spark, folder).captures)
 
 
 def duplicate_report_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Report pages that list a month more than once."""
     return reports.duplicate_report_months(Tables(spark, folder).captures)
 
 
 def lease_activity_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per lease: first and last month, months reported, idle months and lifetime volumes."""
     return reports.lease_activity_summary(Tables(spark, folder).captures)
 
 
 def operator_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator changes per lease across its successive report pages."""
     return reports.operator_changes(Tables(spark, folder).captures)
 
 
 def location_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Leases whose map pages disagree on coordinates beyond 0.001 degree or mix datums."""
     return reports.location_conflicts(Tables(spark, folder).captures)
 
 
 def quarantine_bad_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures no extractor can use, with the first check each fails."""
     return reports.quarantine_bad_captures(Tables(spark, folder).captures)
 
 
 def late_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Captures fetched before a capture that arrived ahead of them, with the lag."""
     return reports.late_captures(Tables(spark, folder).captures)
 
 
 def operator_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operator: leases and districts it runs by each lease's latest operator."""
     t = Tables(spark, folder)
     return reports.operator_portfolio(t.captures, t.lease_metadata)
 
 
 def approx_distinct_wells_by_county(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct wells and exact filings per county code of the disclosures."""
     return approx.approx_distinct_wells_by_county(Tables(spark, folder).disclosures)
 
 
 def approx_gas_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of monthly gas production per district."""
     return approx.approx_gas_quantiles(Tables(spark, folder).captures)
 
 
 def capture_heavy_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """Leases holding at least one percent of all captures."""
     return approx.capture_heavy_leases(Tables(spark, folder).captures)
 
 
 def lease_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Lease keys grouped by shared well ids into connected components."""
     t = Tables(spark, folder)
     return graph.lease_identity_groups(t.lease_metadata, t.captures)
 
 
 def infer_well_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted Oil or Gas type for leases listed only as Unknown, from their reported volumes."""
     t = Tables(spark, folder)
     return model.infer_well_type(t.leases, t.captures)
 
 
 def uncaptured_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog leases never requested for production, or whose every request failed."""
     t = Tables(spark, folder)
     return catalog.uncaptured_leases(t.leases, t.captures)
 
