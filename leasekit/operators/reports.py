@@ -60,6 +60,27 @@ def volume_revisions(captures: DataFrame) -> DataFrame:
             .filter(F.col("versions") > 1))
 
 
+def district_yearly_trend(captures: DataFrame) -> DataFrame:
+    """Gas and oil totals per district and year, with the change from the year before.
+
+    Figures are each lease month's latest; the district is the request's.
+    The change is null when the district reported nothing the year before.
+    The per-year table is tiny (districts x years), so the comparison window
+    over it is cheap however large the input.
+    """
+    latest = latest_per_month(month_rows(captures), ["district", "gas_production", "oil_production"])
+    per = (latest.groupBy("district", F.year("period").alias("year"))
+           .agg(F.count_distinct("lease_key").alias("leases"), F.sum("gas_production").alias("gas"),
+                F.sum("oil_production").alias("oil")))
+    w = Window.partitionBy("district").orderBy("year")
+    prev_year = F.lag("year").over(w)
+
+    def change(c):
+        return F.when(prev_year == F.col("year") - 1, F.col(c) - F.lag(c).over(w))
+    return per.select("district", "year", "leases", "gas", "oil",
+                      change("gas").alias("gas_change"), change("oil").alias("oil_change"))
+
+
 def duplicate_report_months(captures: DataFrame) -> DataFrame:
     """Report pages listing the same month more than once; ``identical`` if all copies agree."""
     rows = month_rows(captures)

@@ -331,6 +331,11 @@ def volume_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return reports.volume_revisions(Tables(spark, folder).captures)
 
 
+def district_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Gas and oil totals per district and year with the change from the year before."""
+    return reports.district_yearly_trend(Tables(spark, folder).captures)
+
+
 def duplicate_report_months(spark: SparkSession, folder: str) -> DataFrame:
     """Report pages that list a month more than once."""
     return reports.duplicate_report_months(Tables(spark, folder).captures)
