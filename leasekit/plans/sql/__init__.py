@@ -12,7 +12,7 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def statement(name: str) -> str:
     """The SQL statement of query ``name``."""
     return (_HERE / f"{name}.sql").read_text()
 
