@@ -258,3 +258,16 @@ __all__ = ["chosen_reports", "chosen_month_rows", "masks_from_months", "capture_
            "merge_mask_tables", "merge_masks", "held_months", "year_coverage", "missing_ranges",
            "production_requests", "district_form_codes", "drop_held", "first_per_month", "new_months",
            "state_stats", "run_summary", "coverage_holes", "month_index", "lease_key"]
+
+
+def select_production(monthly: DataFrame, requests: DataFrame) -> DataFrame:
+    """Monthly rows inside each request's lease and period, as the report form returns them.
+
+    ``monthly`` has ``lease_key`` and ``period``; ``requests`` has
+    ``lease_key``, ``start_date`` and ``end_date``.  The join is an
+    equi-join on the lease with the period range as an extra condition, so it
+    plans as a hash or sort-merge join on the lease, never a nested loop.
+    """
+    req = requests.select(F.col("lease_key").alias("_rkey"), "start_date", "end_date")
+    cond = (F.col("lease_key") == F.col("_rkey")) & F.col("period").between(F.col("start_date"), F.col("end_date"))
+    return monthly.join(req, cond, "inner").drop("_rkey")

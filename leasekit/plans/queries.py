@@ -145,6 +145,12 @@ def resume_lease_discovery(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.resume_lease_discovery(t.captures, t.searches_done, t.patterns, t.districts)
 
 
+def findable_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog leases with every district search of the grid whose prefix would return them."""
+    t = Tables(spark, folder)
+    return catalog.findable_leases(t.leases, t.districts, t.patterns)
+
+
 def lease_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog leases listed with more than one well type (the state key omits the type)."""
     return catalog.lease_type_conflicts(Tables(spark, folder).leases)

@@ -89,3 +89,14 @@ def test_held_months_ignore_high_bits(spark):
     masks = table(spark, "month_masks", [("A", 2020, 4096 | 2)])
     assert [r.month for r in coverage.held_months(masks).collect()] == [2]
     assert coverage.held_months(masks).filter(F.col("period") != F.lit(dt.date(2020, 2, 1))).count() == 0
+
+
+def test_select_production_keeps_rows_inside_each_request(spark):
+    monthly = spark.createDataFrame(
+        [("A", dt.date(2019, 12, 1), 1.0), ("A", dt.date(2020, 1, 1), 2.0), ("A", dt.date(2021, 12, 1), 3.0),
+         ("A", dt.date(2022, 1, 1), 4.0), ("B", dt.date(2020, 6, 1), 5.0)],
+        "lease_key string, period date, gas double")
+    requests = spark.createDataFrame([("A", dt.date(2020, 1, 1), dt.date(2021, 12, 31))],
+                                     "lease_key string, start_date date, end_date date")
+    got = sorted(r.gas for r in coverage.select_production(monthly, requests).collect())
+    assert got == [2.0, 3.0]
