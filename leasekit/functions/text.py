@@ -6,12 +6,34 @@ functions, so they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+import functools
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from leasekit.functions import patterns as P
 
 
+def per_jvm(builder):
+    """Build a fixed column expression once per JVM and reuse it.
+
+    Column expressions are immutable and unresolved, so one built object
+    serves every DataFrame; building the larger ones (page classification,
+    report parsing) takes hundreds of calls into the JVM.  Arguments must be
+    hashable.
+    """
+    cache: dict = {}
+
+    @functools.wraps(builder)
+    def cached(*args):
+        key = (id(SparkContext._jvm), args)
+        if key not in cache:
+            cache[key] = builder(*args)
+        return cache[key]
+    return cached
+
+
 def col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasekit.functions import patterns as P
-from leasekit.functions.text import blank_to_null, pad_left, strip_ws
+from leasekit.functions.text import blank_to_null, pad_left, per_jvm, strip_ws
 from leasekit.operators.coverage import VOLUMES, chosen_month_rows, drop_held
 from leasekit.operators.pages import gis_pair, operator_pair, report_arrays, request_lease_key
 from leasekit.session import bounded_broadcast
@@ -41,6 +41,7 @@ def lease_counties(captures: DataFrame, counties: DataFrame) -> DataFrame:
 LOOKUP_KINDS = ["county", "wellbore", "lease_detail", "gis"]
 
 
+@per_jvm
 def _county_inputs() -> list[Column]:
     is_county = F.col("kind") == "county"
     cell = strip_ws(F.regexp_extract("body", P.COUNTY_CELL, 1))
@@ -56,23 +57,31 @@ def _resolve_counties(pages_: DataFrame, counties: DataFrame) -> DataFrame:
     code among those wins.  One row per input row comes out.
     """
     dims = bounded_broadcast(counties.select("county", "fips"), COUNTY_LIMIT)
-    direct = dims.select(F.col("county").alias("cell"), F.col("fips").alias("_fips"))
-    named = dims.select(F.col("county").alias("_name"), F.col("fips").alias("_nfips"))
+    c = _county_columns(tuple(x for x in pages_.columns if x not in ("cell", "body_text")))
+    direct = dims.select(*c["direct"])
+    named = dims.select(*c["named"])
+    j = pages_.join(direct, "cell", "left").join(named, c["fallback_match"], "left")
+    # Only county pages that fell back can have several rows here; the rest pass one row each.
+    return j.groupBy("capture_id").agg(*c["aggs"]).select(*c["out"])
+
+
+@per_jvm
+def _county_columns(keep: tuple) -> dict:
+    """Column expressions of ``_resolve_counties`` for pages carrying ``keep``, built once."""
     pattern = F.concat(F.lit(r"\Q"), F.col("_name"), F.lit(r"\E\s*[\d,]"))
-    j = (pages_.join(direct, "cell", "left")
-         .join(named, (F.col("kind") == "county") & F.col("_fips").isNull()
-               & F.col("body_text").contains(F.col("_name")) & F.regexp_like(F.col("body_text"), pattern),
-               "left"))
-    keep = [c for c in pages_.columns if c not in ("cell", "body_text")]
     found = F.when(F.col("_fips").isNotNull(), F.struct(F.col("cell").alias("county"), F.col("_fips").alias("fips")))
     fallback = F.min(F.when(F.col("_nfips").isNotNull(),
                             F.struct(F.col("_nfips").alias("fips"), F.col("_name").alias("county"))))
-    # Only county pages that fell back can have several rows here; the rest pass one row each.
-    return (j.groupBy("capture_id")
-            .agg(*[F.any_value(c).alias(c) for c in keep if c != "capture_id"],
-                 F.any_value(found).alias("_d"), fallback.alias("_f"))
-            .select(*keep, F.coalesce(F.col("_d.county"), F.col("_f.county")).alias("county"),
-                    F.coalesce(F.col("_d.fips"), F.col("_f.fips")).alias("fips")))
+    return {
+        "direct": [F.col("county").alias("cell"), F.col("fips").alias("_fips")],
+        "named": [F.col("county").alias("_name"), F.col("fips").alias("_nfips")],
+        "fallback_match": ((F.col("kind") == "county") & F.col("_fips").isNull()
+                           & F.col("body_text").contains(F.col("_name")) & F.regexp_like(F.col("body_text"), pattern)),
+        "aggs": [*[F.any_value(x).alias(x) for x in keep if x != "capture_id"],
+                 F.any_value(found).alias("_d"), fallback.alias("_f")],
+        "out": [*[F.col(x) for x in keep], F.coalesce(F.col("_d.county"), F.col("_f.county")).alias("county"),
+                F.coalesce(F.col("_d.fips"), F.col("_f.fips")).alias("fips")],
+    }
 
 
 def metadata_updates(captures: DataFrame, counties: DataFrame) -> DataFrame:
@@ -83,22 +92,29 @@ def metadata_updates(captures: DataFrame, counties: DataFrame) -> DataFrame:
     group of its kind when it yields a value.  A page requested without a
     lease (no district or number) updates nothing.
     """
+    c = _update_columns()
+    pages_ = captures.filter(c["lookup"]).select(*c["values"]).filter(F.col("lease_key").isNotNull())
+    return _resolve_counties(pages_, counties).filter(c["found"]).drop("fips", "kind")
+
+
+@per_jvm
+def _update_columns() -> dict:
+    """Column expressions of ``metadata_updates``, built once."""
     kind, body = F.col("kind"), F.col("body")
     usable_wellbore = (kind == "wellbore") & body.isNotNull() & ~body.contains(P.LOGIN_TITLE) \
         & ~body.contains(P.CHOOSE_APP) & ~body.contains(P.NO_RESULTS)
     op = operator_pair()
-    pages_ = (captures
-              .filter(kind.isin(*LOOKUP_KINDS) & F.col("error").isNull())
-              .select("capture_id", "kind", request_lease_key().alias("lease_key"),
-                      F.when(usable_wellbore, blank_to_null(F.regexp_extract(body, P.WELLBORE_LINK, 1))).alias("api_id"),
-                      F.when((kind == "lease_detail") & op["operator"].isNotNull() & op["operator_no"].isNotNull(), op)
-                      .alias("operator"),
-                      F.when(kind == "gis", gis_pair()).alias("coords"),
-                      *_county_inputs())
-              .filter(F.col("lease_key").isNotNull()))
-    found = F.col("county").isNotNull() | F.col("api_id").isNotNull() | F.col("operator").isNotNull() \
-        | F.col("coords").isNotNull()
-    return _resolve_counties(pages_, counties).filter(found).drop("fips", "kind")
+    return {
+        "lookup": kind.isin(*LOOKUP_KINDS) & F.col("error").isNull(),
+        "values": [F.col("capture_id"), kind, request_lease_key().alias("lease_key"),
+                   F.when(usable_wellbore, blank_to_null(F.regexp_extract(body, P.WELLBORE_LINK, 1))).alias("api_id"),
+                   F.when((kind == "lease_detail") & op["operator"].isNotNull() & op["operator_no"].isNotNull(), op)
+                   .alias("operator"),
+                   F.when(kind == "gis", gis_pair()).alias("coords"),
+                   *_county_inputs()],
+        "found": (F.col("county").isNotNull() | F.col("api_id").isNotNull() | F.col("operator").isNotNull()
+                  | F.col("coords").isNotNull()),
+    }
 
 
 def _latest(present: Column, value: Column, name: str) -> Column:
@@ -115,21 +131,25 @@ def apply_updates(metadata: DataFrame, updates: DataFrame) -> DataFrame:
     aggregate per lease, partially aggregated before the shuffle, so a lease
     with very many lookup pages costs no more than any other.
     """
-    saved = metadata.select(
-        "lease_key", F.lit(False).alias("_update"), F.lit(-1).cast("long").alias("capture_id"),
-        "county", "api_id", F.struct("operator", "operator_no").alias("operator"),
-        F.struct("lat", "lon", "datum").alias("coords"), F.lit(True).alias("_saved"))
-    news = updates.select("lease_key", F.lit(True).alias("_update"), "capture_id", "county", "api_id",
-                          "operator", "coords", F.lit(False).alias("_saved"))
-    both = saved.unionByName(news)
+    c = _upsert_columns()
+    both = metadata.select(*c["saved"]).unionByName(updates.select(*c["news"]))
+    return both.groupBy("lease_key").agg(*c["aggs"]).select(*c["out"])
+
+
+@per_jvm
+def _upsert_columns() -> dict:
+    """Column expressions of ``apply_updates``, built once."""
     s = F.col("_saved")
-    merged = both.groupBy("lease_key").agg(
-        _latest(s | F.col("county").isNotNull(), F.col("county"), "county"),
-        _latest(s | F.col("api_id").isNotNull(), F.col("api_id"), "api_id"),
-        _latest(s | F.col("operator").isNotNull(), F.col("operator"), "operator"),
-        _latest(s | F.col("coords").isNotNull(), F.col("coords"), "coords"))
-    return merged.select("lease_key", "county", "api_id", "operator.operator", "operator.operator_no",
-                         "coords.lat", "coords.lon", "coords.datum")
+    return {
+        "saved": [F.col("lease_key"), F.lit(False).alias("_update"), F.lit(-1).cast("long").alias("capture_id"),
+                  F.col("county"), F.col("api_id"), F.struct("operator", "operator_no").alias("operator"),
+                  F.struct("lat", "lon", "datum").alias("coords"), F.lit(True).alias("_saved")],
+        "news": [F.col("lease_key"), F.lit(True).alias("_update"), F.col("capture_id"), F.col("county"),
+                 F.col("api_id"), F.col("operator"), F.col("coords"), F.lit(False).alias("_saved")],
+        "aggs": [_latest(s | F.col(g).isNotNull(), F.col(g), g) for g in ("county", "api_id", "operator", "coords")],
+        "out": [F.col(x) for x in ("lease_key", "county", "api_id", "operator.operator", "operator.operator_no",
+                                   "coords.lat", "coords.lon", "coords.datum")],
+    }
 
 
 def upsert_metadata(metadata: DataFrame, captures: DataFrame, counties: DataFrame) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from leasekit.functions import patterns as P
 from leasekit.functions.text import (blank_to_null, clean_cell, is_numeric, lease_key, month_index,
-                                     pad_left, strip_ws, strip_zeros, to_decimal, to_volume)
+                                     pad_left, per_jvm, strip_ws, strip_zeros, to_decimal, to_volume)
 
 RETRY, EMPTY, FAILED, DATA = "retry", "empty", "failed", "data"
 
 
 # --------------------------------------------------------------------------- classify
+@per_jvm
 def outcome_expr() -> Column:
     """Outcome of one fetch attempt from its error, alert and marker text.
 
@@ -56,6 +57,7 @@ def classify_captures(captures: DataFrame) -> DataFrame:
                            outcome_expr().alias("outcome"))
 
 
+@per_jvm
 def request_lease_key() -> Column:
     """State key of the lease a capture was requested for (request fields, never the page)."""
     return lease_key("district", "lease_number")
@@ -102,18 +104,27 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
     keep = F.col("kind") == "production"
     if not with_failed:
         keep = keep & F.col("error").isNull()
-    base = ["capture_id", "request_key", "kind", "attempt", "district", "lease_number", "well_type",
-            "outcome", "header"]
+    s = _report_stages()
     staged = (captures
               .filter(keep)
-              .select(*base[:7], outcome_expr().alias("outcome"), header_struct().alias("header"),
-                      F.regexp_extract_all(F.col("body"), F.lit(P.TABLE_ROW), 1).alias("_trs"))
-              .select(*base, F.filter(F.transform("_trs", _parse_row),
-                                      lambda x: (x["mon"] != "") & (F.size(x["cells"]) >= 4)).alias("_counting"))
-              .select(*base, F.transform("_counting", lambda x, i: F.struct(
-                  i.alias("pos"), x["mon"].alias("mon"), x["yr"].alias("yr"), x["cells"].alias("cells")))
-                  .alias("rows"))
-              .select(*base, "rows", F.get(F.filter("rows", lambda x: F.size(x["cells"]) >= 6), 0).alias("_setter")))
+              .select(*s["first"])
+              .withColumn("_counting", s["counting"]).drop("_trs")
+              .withColumn("rows", s["rows"]).drop("_counting")
+              .withColumn("_setter", s["setter"]))
+    return staged.select(*s["last"])
+
+
+@per_jvm
+def _report_stages() -> dict:
+    """The column expressions of each stage of ``report_arrays``, built once."""
+    first = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
+                                "well_type")]
+    first += [outcome_expr().alias("outcome"), header_struct().alias("header"),
+              F.regexp_extract_all(F.col("body"), F.lit(P.TABLE_ROW), 1).alias("_trs")]
+    counting = F.filter(F.transform("_trs", _parse_row), lambda x: (x["mon"] != "") & (F.size(x["cells"]) >= 4))
+    rows = F.transform("_counting", lambda x, i: F.struct(
+        i.alias("pos"), x["mon"].alias("mon"), x["yr"].alias("yr"), x["cells"].alias("cells")))
+    setter_of = F.get(F.filter("rows", lambda x: F.size(x["cells"]) >= 6), 0)
     setter = F.col("_setter")
     n = F.size(setter["cells"])
 
@@ -127,13 +138,23 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
         F.when(wide, blank_to_null(cell(5))).alias("operator_no"),
         _name_cell(F.when(wide, cell(6)).otherwise(cell(5))).alias("field"),
         F.when(wide, blank_to_null(cell(7))).alias("field_no")))
-    return staged.select("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
-                         "well_type", fence(F.col("rows")).alias("rows"), fence(carry).alias("carry"),
-                         "outcome", "header")
+    last = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
+                               "well_type")]
+    last += [fence(F.col("rows")).alias("rows"), fence(carry).alias("carry"), F.col("outcome"), F.col("header")]
+    return {"first": first, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
 
 
 def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
     """One row per counting month row with volumes, coercion flag and carried operator."""
+    # explode_outer plus a null filter: a plain explode makes the optimizer add
+    # a non-empty test that repeats the whole page parse below the generator.
+    generate, row_columns = _row_columns(tuple(keep))
+    return arrays.select(*generate).filter(F.col("r").isNotNull()).select(*row_columns)
+
+
+@per_jvm
+def _row_columns(keep: tuple) -> tuple[list, list]:
+    """The generator projection and the per-row projection of ``explode_rows``, built once."""
     r = F.col("r")
     cells = r["cells"]
     vols = [to_volume(F.get(cells, i)) for i in range(4)]
@@ -142,19 +163,15 @@ def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
     applies = F.col("carry").isNotNull() & (r["pos"] >= F.col("carry.from_pos"))
     carried = [F.when(applies, F.col(f"carry.{c}")).alias(c)
                for c in ("operator", "operator_no", "field", "field_no")]
-    # explode_outer plus a null filter: a plain explode makes the optimizer add
-    # a non-empty test that repeats the whole page parse below the generator.
-    return (arrays
-            .select("capture_id", "request_key", "district", "lease_number", "well_type", "carry",
-                    *keep, F.explode_outer("rows").alias("r"))
-            .filter(F.col("r").isNotNull())
-            .select("capture_id", "request_key", "district", "lease_number", "well_type", *keep,
-                    request_lease_key().alias("lease_key"),
-                    r["pos"].alias("row_pos"),
-                    F.make_date(r["yr"].cast("int"), month_index(r["mon"]), F.lit(1)).alias("period"),
-                    vols[0].alias("gas_production"), vols[1].alias("gas_disposition"),
-                    vols[2].alias("oil_production"), vols[3].alias("oil_disposition"),
-                    coerced.alias("volumes_coerced"), F.size(cells).alias("n_cells"), *carried))
+    base = [F.col(c) for c in ("capture_id", "request_key", "district", "lease_number", "well_type")]
+    kept = [F.col(c) for c in keep]
+    generate = [*base, F.col("carry"), *kept, F.explode_outer("rows").alias("r")]
+    rows = [*base, *kept, request_lease_key().alias("lease_key"), r["pos"].alias("row_pos"),
+            F.make_date(r["yr"].cast("int"), month_index(r["mon"]), F.lit(1)).alias("period"),
+            vols[0].alias("gas_production"), vols[1].alias("gas_disposition"),
+            vols[2].alias("oil_production"), vols[3].alias("oil_disposition"),
+            coerced.alias("volumes_coerced"), F.size(cells).alias("n_cells"), *carried]
+    return generate, rows
 
 
 def month_rows(captures: DataFrame) -> DataFrame:
@@ -181,7 +198,8 @@ def carry_operator(captures: DataFrame) -> DataFrame:
                                        "field", "field_no")
 
 
-def header_struct(body: Column | None = None) -> Column:
+@per_jvm
+def header_struct() -> Column:
     """Lease name, lease number, well number and district of a report header.
 
     The name runs from ``Lease Name:`` to the next comma; the well number is
@@ -189,7 +207,7 @@ def header_struct(body: Column | None = None) -> Column:
     (``5H`` gives ``5``); the district is the first ``District`` code.
     Missing pieces are null.
     """
-    body = F.col("body") if body is None else body
+    body = F.col("body")
     rest_of_line = F.regexp_extract(body, r"Well No:([^\r\n]*)", 1)
     return F.struct(
         F.when(body.rlike(P.HEADER_NAME), strip_ws(F.regexp_extract(body, P.HEADER_NAME, 1))).alias("name"),
@@ -332,9 +350,10 @@ def wellbore_links(captures: DataFrame) -> DataFrame:
             .filter(F.col("api_id").isNotNull()))
 
 
-def operator_pair(body: Column | None = None) -> Column:
+@per_jvm
+def operator_pair() -> Column:
     """``struct(operator, operator_no)`` of a lease detail page; either may be null."""
-    body = F.col("body") if body is None else body
+    body = F.col("body")
     name = F.replace(strip_ws(F.regexp_extract(body, P.OPERATOR_NAME, 1)), F.lit("&amp;"), F.lit("&"))
     return F.struct(blank_to_null(F.when(body.rlike(P.OPERATOR_NAME), name)).alias("operator"),
                     blank_to_null(F.regexp_extract(body, P.OPERATOR_NUMBER, 1)).alias("operator_no"))
@@ -356,6 +375,7 @@ def _gis_pair(datum: str) -> Column:
                   F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(datum).alias("datum")))
 
 
+@per_jvm
 def gis_pair() -> Column:
     """``struct(lat, lon, datum)`` of a map page: the complete NAD83 pair, else NAD27, else null."""
     return F.coalesce(_gis_pair("NAD83"), _gis_pair("NAD27"))
