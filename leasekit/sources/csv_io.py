@@ -28,19 +28,49 @@ def read_leases(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Accepts a glob or a list; records ``source_file`` and a ``line_no`` that
     orders rows within a file (the split's start offset, then the row's
-    position in the split).
+    position in the split).  Columns of every file bind to the first file's
+    header by position, so the files must share one header, as catalog files
+    written by ``write_leases`` do.
+    """
+    df = spark.read.options(**CSV_TEXT, inferSchema="false").csv(paths)
+    return _with_file_order(df, schemas.CATALOG_COLUMNS)
+
+
+def _with_file_order(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` plus ``source_file`` and the 1-based ``line_no`` of each row within its file.
+
+    Rows of one split arrive in file order and splits are ordered by their
+    start offset, both taken at the scan.
     """
     from pyspark.sql import Window
 
-    df = spark.read.options(**CSV_TEXT, inferSchema="false").csv(paths)
-    # Rows of one split arrive in file order; splits are ordered by their start offset.
-    located = df.select(*[F.col(c) for c in schemas.CATALOG_COLUMNS],
+    located = df.select(*[F.col(c) for c in columns],
                         F.col("_metadata.file_path").alias("source_file"),
                         F.col("_metadata.file_block_start").alias("_block"),
                         F.monotonically_increasing_id().alias("_pos"))
     in_file = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return located.select(*schemas.CATALOG_COLUMNS, "source_file",
-                          F.row_number().over(in_file).cast("long").alias("line_no"))
+    return located.select(*columns, "source_file", F.row_number().over(in_file).cast("long").alias("line_no"))
+
+
+def read_api_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """A CSV of well numbers (column ``api_number``, by header name, as text) as ``row_no, api_number``.
+
+    ``row_no`` orders rows by file name, then line, so ``read_api_list``
+    keeps the input order.  Spark binds the columns of every file to the
+    first file's header by position, so all files must share one header.
+    """
+    from pyspark.sql import Window
+
+    from leasekit.session import bounded_broadcast
+
+    df = spark.read.options(**CSV_TEXT, inferSchema="false").csv(paths)
+    ordered = _with_file_order(df, ["api_number"])
+    # Files are ranked on a table of their names alone (one row per file), then joined back.
+    files = (ordered.select("source_file").distinct()
+             .select("source_file", F.row_number().over(Window.orderBy("source_file")).alias("_file")))
+    return (ordered.join(bounded_broadcast(files), "source_file")
+            .select((F.col("_file") * F.lit(1 << 32) + F.col("line_no")).cast("long").alias("row_no"),
+                    "api_number"))
 
 
 def write_leases(catalog: DataFrame, path: str) -> None:

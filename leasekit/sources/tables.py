@@ -53,3 +53,12 @@ class Tables:
         if name.startswith("_"):
             raise AttributeError(name)
         return read_table(self.spark, self.folder, name)
+
+
+def load_coordinate_index(spark: SparkSession, path: str) -> DataFrame:
+    """A saved coordinate index (``api_number, latitude, longitude, row_no``); a missing path is empty."""
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return spark.createDataFrame([], "api_number string, latitude double, longitude double, row_no bigint")
+    return spark.read.parquet(path)

@@ -139,3 +139,18 @@ def test_resolve_locations_land_first(spark):
                    2: ("42003000010000", 30.5, -101.5, "NAD27", "university_lands"),
                    3: ("5", 1.0, 2.0, "WGS84", "fracfocus"),
                    4: ("77", None, None, None, None)}
+
+
+def test_api_csv_keeps_file_then_line_order(spark, scratch_dir):
+    from leasekit.sources import csv_io, tables
+
+    # two made-up well lists; file name, then line, gives the input order
+    with open(f"{scratch_dir}/b.csv", "w") as fh:
+        fh.write("api_number,note\n 42-003-1 ,x\n,blank\n")
+    with open(f"{scratch_dir}/a.csv", "w") as fh:
+        fh.write("api_number,note\n0042,y\n0042,z\n")
+    listed = csv_io.read_api_csv(spark, f"{scratch_dir}/*.csv")
+    got = [r.api_number for r in csv_io.read_api_list(listed).orderBy("seq").collect()]
+    assert got == ["0042", "0042", "420031"]
+    empty = tables.load_coordinate_index(spark, f"{scratch_dir}/no-index")
+    assert empty.count() == 0 and empty.columns == ["api_number", "latitude", "longitude", "row_no"]
