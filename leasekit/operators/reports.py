@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from leasekit.operators.coverage import VOLUMES
 from leasekit.operators.ordered import previous_value, running_max_before
+from leasekit.functions.text import lease_key
 from leasekit.operators.pages import gis_coordinates, month_rows, report_arrays, request_lease_key
 
 
@@ -81,6 +82,23 @@ def district_yearly_trend(captures: DataFrame) -> DataFrame:
                       change("gas").alias("gas_change"), change("oil").alias("oil_change"))
 
 
+def stale_leases(leases: DataFrame, captures: DataFrame, min_months: int = 3) -> DataFrame:
+    """Catalog leases whose newest reported month lags the newest capture by more than ``min_months``.
+
+    The newest capture's month stands in for "now", so the result depends on
+    the data, not the clock.  Leases with no reported month at all are left
+    to ``uncaptured_leases``.  The newest month per lease is a grouped
+    ``max``, partially aggregated before the shuffle.
+    """
+    newest = captures.agg(F.trunc(F.to_date(F.max("fetched_at")), "month")).scalar()
+    last = month_rows(captures).groupBy("lease_key").agg(F.max("period").alias("last_period"))
+    catalog = leases.select(lease_key("district", "lease_number").alias("lease_key")).distinct()
+    behind = F.months_between(newest, F.col("last_period")).cast("int")
+    return (catalog.join(last, "lease_key")
+            .select("lease_key", "last_period", behind.alias("months_behind"))
+            .filter(F.col("months_behind") > min_months))
+
+
 def duplicate_report_months(captures: DataFrame) -> DataFrame:
     """Report pages listing the same month more than once; ``identical`` if all copies agree."""
     rows = month_rows(captures)

@@ -342,6 +342,12 @@ def district_yearly_trend(spark: SparkSession, folder: str) -> DataFrame:
     return reports.district_yearly_trend(Tables(spark, folder).captures)
 
 
+def stale_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog leases whose newest reported month lags the newest capture by more than three months."""
+    t = Tables(spark, folder)
+    return reports.stale_leases(t.leases, t.captures)
+
+
 def duplicate_report_months(spark: SparkSession, folder: str) -> DataFrame:
     """Report pages that list a month more than once."""
     return reports.duplicate_report_months(Tables(spark, folder).captures)
