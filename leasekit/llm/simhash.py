@@ -182,3 +182,15 @@ def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return (near_duplicate_groups(docs, shingle_words=4, max_bits=4)
             .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))))
+
+
+def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``; all columns stay.
+
+    Of rows that share an id one stays.  Rows without an id belong to no group
+    that could name them, and all stay.
+    """
+    groups = near_duplicate_groups(docs.filter("doc_id IS NOT NULL"), shingle_words, max_bits)
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return kept.union(docs.filter("doc_id IS NULL")).select(*docs.columns)

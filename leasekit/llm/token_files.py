@@ -30,7 +30,7 @@ from leasekit.session import work_dir
 
 END_ID = 1
 BLOCK_SLOTS = 1 << 18
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 250_000
 
 ENCODED = "doc_id long, shard int, n_tokens long, packed binary"
 BLOCKS = ("shard int, block long, width int, first_doc long, last_doc long, shard_start long, n_ids long, "
@@ -68,11 +68,14 @@ class WordEncoder:
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
 
     def _ids(self, distinct: list[str]) -> list[list[int]]:
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         new = [w for w in distinct if w not in self.known]
+        self.known.update((w, self.older[w]) for w in new if w in self.older)
+        new = [w for w in new if w not in self.known]
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
@@ -84,9 +87,11 @@ class WordEncoder:
         distinct, numbers, bounds = words(texts)
         # The strings of special tokens are matched as they are written.
         lower = pc.if_else(pc.match_substring(distinct, "<|"), distinct, pc.ascii_lower(distinct))
-        cut = pc.extract_regex(lower, r"(?s)^(?P<stem>.*[\p{L}\p{N}])(?P<marks>[.,]+)$")
-        stems = pc.if_else(pc.is_valid(cut), pc.struct_field(cut, "stem"), lower).dictionary_encode()
-        marks = pc.if_else(pc.is_valid(cut), pc.struct_field(cut, "marks"), "").dictionary_encode()
+        stems = pc.utf8_rtrim(lower, ".,")
+        marked = pc.and_(pc.equal(pc.subtract(pc.binary_length(lower), pc.binary_length(stems)), 1),
+                         pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems, -1)))
+        marks = pc.if_else(marked, pc.utf8_slice_codeunits(lower, -1), "").dictionary_encode()
+        stems = pc.if_else(marked, stems, lower).dictionary_encode()
         ids = self._ids(stems.dictionary.to_pylist() + marks.dictionary.to_pylist()) + [[end_id]]
         lengths = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((x for part in ids for x in part), np.uint32, lengths.sum())
