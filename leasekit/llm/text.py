@@ -43,7 +43,8 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     if blank >= 0:  # white space at either end of a text leaves an empty word
         kept = numbers != blank
         ends = np.concatenate([[0], np.cumsum(kept)])[ends]
-        numbers = numbers[kept]
+        numbers = numbers[kept] - (numbers[kept] > blank)
+        return coded.dictionary.filter(pc.not_equal(coded.dictionary, "")), numbers, ends
     return coded.dictionary, numbers, ends
 
 
