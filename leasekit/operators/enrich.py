@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasekit.functions import patterns as P
+from leasekit.functions.html import after, elements
 from leasekit.functions.text import blank_to_null, pad_left, per_jvm, strip_ws
 from leasekit.operators.coverage import VOLUMES, chosen_month_rows, drop_held
-from leasekit.operators.pages import gis_pair, operator_pair, report_arrays, request_lease_key
+from leasekit.operators.pages import first_linked_well, gis_pair, operator_pair, report_arrays, request_lease_key
 from leasekit.session import bounded_broadcast
 
 COUNTY_LIMIT = 10_000
@@ -44,7 +45,9 @@ LOOKUP_KINDS = ["county", "wellbore", "lease_detail", "gis"]
 @per_jvm
 def _county_inputs() -> list[Column]:
     is_county = F.col("kind") == "county"
-    cell = strip_ws(F.regexp_extract("body", P.COUNTY_CELL, 1))
+    cells = F.transform(elements(F.when(is_county, F.col("body")), "td"), strip_ws)
+    pairs = F.arrays_zip(cells.alias("name"), F.slice(cells, 2, F.greatest(F.size(cells), F.lit(1))).alias("next"))
+    cell = F.get(F.filter(pairs, lambda p: p["name"].rlike(P.COUNTY_NAME) & p["next"].rlike(P.COUNTY_NUMBER)), 0)["name"]
     return [F.when(is_county, cell).alias("cell"), F.when(is_county, F.col("body_text")).alias("body_text")]
 
 
@@ -107,7 +110,7 @@ def _update_columns() -> dict:
     return {
         "lookup": kind.isin(*LOOKUP_KINDS) & F.col("error").isNull(),
         "values": [F.col("capture_id"), kind, request_lease_key().alias("lease_key"),
-                   F.when(usable_wellbore, blank_to_null(F.regexp_extract(body, P.WELLBORE_LINK, 1))).alias("api_id"),
+                   F.when(usable_wellbore, first_linked_well()).alias("api_id"),
                    F.when((kind == "lease_detail") & op["operator"].isNotNull() & op["operator_no"].isNotNull(), op)
                    .alias("operator"),
                    F.when(kind == "gis", gis_pair()).alias("coords"),
@@ -173,7 +176,7 @@ def with_api_number(captures: DataFrame, counties: DataFrame, metadata: DataFram
     dims = bounded_broadcast(counties.select(F.col("county").alias("ucounty"), "fips"), COUNTY_LIMIT)
     reports = (captures.filter((F.col("kind") == "production") & F.col("body").contains("Lease Name:"))
                .select("capture_id", request_lease_key().alias("lease_key"),
-                       F.regexp_extract("body", P.HEADER_LEASE_NO, 1).alias("hl"),
+                       F.regexp_extract(after(F.col("body"), "Lease No:"), r"^\s*([0-9]+)", 1).alias("hl"),
                        F.regexp_extract(F.regexp_extract("body", r"Well No:([^\r\n]*)", 1),
                                         r"^[^\S\r\n]*(\d+)", 1).alias("hw")))
     meta = metadata.select("lease_key", F.upper("county").alias("ucounty"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasekit.functions import patterns as P
+from leasekit.functions.html import after, bold_after, elements
 from leasekit.functions.text import (blank_to_null, clean_cell, is_numeric, lease_key, month_index,
                                      pad_left, per_jvm, strip_ws, strip_zeros, to_decimal, to_volume)
 
@@ -64,13 +65,11 @@ def request_lease_key() -> Column:
 
 
 # --------------------------------------------------------------------------- production reports
-def _parse_row(r: Column) -> Column:
-    rest = F.regexp_extract(r, P.AFTER_MONTH_CELL, 1)
-    cells = F.transform(F.regexp_extract_all(rest, F.lit(P.PLAIN_CELL), 1), clean_cell)
-    return F.struct(
-        F.regexp_extract(r, P.MONTH_LABEL, 1).alias("mon"),
-        F.regexp_extract(r, P.MONTH_LABEL, 2).alias("yr"),
-        cells.alias("cells"))
+def _month_of(cell: Column) -> Column:
+    """The ``Mon YYYY`` text of a cell that holds one in bold, else an empty string."""
+    months = F.filter(F.transform(elements(cell, "strong"), strip_ws),
+                      lambda t: t.rlike(P.MONTH_TEXT) & F.substring(t, 1, 3).isin(P.MONTH_NAMES))
+    return F.when(F.contains(cell, F.lit("<strong")), F.coalesce(F.get(months, 0), F.lit(""))).otherwise("")
 
 
 def fence(c: Column) -> Column:
@@ -95,7 +94,7 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
     operator/field setter row, all computed inside the capture's own row.
 
     A counting row holds a bold ``Mon YYYY`` label and at least four
-    markup-free cells after the month cell.
+    markup-free cells after the month cell, which is the first one with a label.
 
     The page is parsed in stages, one projection each, so that every array
     is computed once and then referenced: a single projection would repeat
@@ -108,7 +107,8 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
     staged = (captures
               .filter(keep)
               .select(*s["first"])
-              .withColumn("_counting", s["counting"]).drop("_trs")
+              .withColumn("_labelled", s["labelled"]).drop("_trs")
+              .withColumn("_counting", s["counting"]).drop("_labelled")
               .withColumn("rows", s["rows"]).drop("_counting")
               .withColumn("_setter", s["setter"]))
     return staged.select(*s["last"])
@@ -120,8 +120,19 @@ def _report_stages() -> dict:
     first = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
                                 "well_type")]
     first += [outcome_expr().alias("outcome"), header_struct().alias("header"),
-              F.regexp_extract_all(F.col("body"), F.lit(P.TABLE_ROW), 1).alias("_trs")]
-    counting = F.filter(F.transform("_trs", _parse_row), lambda x: (x["mon"] != "") & (F.size(x["cells"]) >= 4))
+              F.transform(elements(F.col("body"), "tr"), lambda r: elements(r, "td")).alias("_trs")]
+    labelled = F.transform("_trs", lambda cells: F.struct(F.transform(cells, _month_of).alias("months"),
+                                                          cells.alias("cells")))
+
+    def month_row(x: Column) -> Column:
+        label = F.get(F.filter(x["months"], lambda m: m != ""), 0)
+        rest = F.filter(x["cells"], lambda c, i: (i >= F.array_position(x["months"], label))
+                        & ~F.contains(c, F.lit("<")))
+        return F.struct(F.substring(label, 1, 3).alias("mon"), F.right(label, F.lit(4)).alias("yr"),
+                        F.transform(rest, clean_cell).alias("cells"))
+
+    dated = F.filter("_labelled", lambda x: F.exists(x["months"], lambda m: m != ""))
+    counting = F.filter(F.transform(dated, month_row), lambda x: F.size(x["cells"]) >= 4)
     rows = F.transform("_counting", lambda x, i: F.struct(
         i.alias("pos"), x["mon"].alias("mon"), x["yr"].alias("yr"), x["cells"].alias("cells")))
     setter_of = F.get(F.filter("rows", lambda x: F.size(x["cells"]) >= 6), 0)
@@ -141,7 +152,7 @@ def _report_stages() -> dict:
     last = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
                                "well_type")]
     last += [fence(F.col("rows")).alias("rows"), fence(carry).alias("carry"), F.col("outcome"), F.col("header")]
-    return {"first": first, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
+    return {"first": first, "labelled": labelled, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
 
 
 def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
@@ -208,11 +219,11 @@ def header_struct() -> Column:
     Missing pieces are null.
     """
     body = F.col("body")
-    rest_of_line = F.regexp_extract(body, r"Well No:([^\r\n]*)", 1)
+    name, number = after(body, "Lease Name:"), after(body, "Lease No:")
     return F.struct(
-        F.when(body.rlike(P.HEADER_NAME), strip_ws(F.regexp_extract(body, P.HEADER_NAME, 1))).alias("name"),
-        blank_to_null(F.regexp_extract(body, P.HEADER_LEASE_NO, 1)).alias("lease_number"),
-        blank_to_null(F.regexp_extract(rest_of_line, r"^[^\S\r\n]*(\d+)", 1)).alias("well_number"),
+        F.when(F.contains(name, F.lit(",")), strip_ws(F.substring_index(name, ",", 1))).alias("name"),
+        blank_to_null(F.regexp_extract(number, r"^\s*(\d+)", 1)).alias("lease_number"),
+        blank_to_null(F.regexp_extract(after(body, "Well No:"), r"^[^\S\r\n]*(\d+)", 1)).alias("well_number"),
         blank_to_null(F.regexp_extract(body, P.HEADER_DISTRICT, 1)).alias("district"))
 
 
@@ -226,16 +237,17 @@ def report_headers(captures: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- search pages
 def _search_matches() -> Column:
-    body = F.col("body")
-    opt = [F.regexp_extract_all(body, F.lit(P.SEARCH_OPTION), i) for i in (1, 2, 3, 4)]
-    options = F.arrays_zip(opt[0].alias("n"), opt[1].alias("name"), opt[2].alias("t"), opt[3].alias("d"))
-    options = F.transform(options, lambda x: F.struct(
-        x["n"].alias("n"), x["name"].alias("name"),
-        F.when(x["t"] == "O", "Oil").otherwise("Gas").alias("well_type"), x["d"].alias("d")))
-    disp = [F.regexp_extract_all(body, F.lit(P.SEARCH_DISPLAY), i) for i in (1, 2, 3)]
-    display = F.arrays_zip(disp[1].alias("n"), disp[2].alias("name"), disp[0].alias("d"))
-    display = F.transform(display, lambda x: F.struct(
-        x["n"].alias("n"), x["name"].alias("name"), F.lit("Unknown").alias("well_type"), x["d"].alias("d")))
+    """Leases of a page: from values ``NUMBER^0^NAME^1^TYPE^2^DISTRICT^3^..``, else from what is displayed."""
+    values = F.transform(F.regexp_extract_all("body", F.lit(P.ATTRIBUTE_VALUE), 1), lambda v: F.split(v, r"\^"))
+    leases = F.filter(values, lambda v: (F.size(v) == 9) & v[0].rlike("^[0-9]+$") & (v[2] != "")
+                      & v[4].isin("O", "G") & v[6].rlike(P.DISTRICT_CODE)
+                      & (F.concat(v[1], v[3], v[5], v[7]) == "0123"))
+    options = F.transform(leases, lambda v: F.struct(
+        v[0].alias("n"), v[2].alias("name"), F.when(v[4] == "O", "Oil").otherwise("Gas").alias("well_type"),
+        v[6].alias("d")))
+    display = F.transform(F.regexp_extract_all("body", F.lit(P.DISPLAYED_LEASE), 0), lambda t: F.struct(
+        after(F.substring_index(t, ")", 1), "-").alias("n"), after(t, ":").alias("name"),
+        F.lit("Unknown").alias("well_type"), F.substring(t, 2, 2).alias("d")))
     return F.when(F.size(options) > 0, options).otherwise(display)
 
 
@@ -266,10 +278,6 @@ def roster_leases(captures: DataFrame, strip_zeros_: bool = False) -> DataFrame:
     keep their zeros unless ``strip_zeros_`` is set.
     """
     line = F.col("line")
-
-    def g(i):
-        return F.regexp_extract(line, P.ROSTER_LINE, i)
-
     lines = (captures
              .filter((F.col("kind") == "roster") & F.col("error").isNull())
              .select("capture_id", "district",
@@ -277,16 +285,31 @@ def roster_leases(captures: DataFrame, strip_zeros_: bool = False) -> DataFrame:
              .filter(F.col("pos").isNotNull())
              .select("capture_id", "district", (F.col("pos") + 1).cast("int").alias("line_no"),
                      strip_ws("raw").alias("line"))
-             .filter((line.startswith("OIL ") | line.startswith("GAS "))
-                     & ~line.contains(P.ROSTER_TITLE) & line.rlike(P.ROSTER_LINE)))
-    number = g(2)
-    return (lines
+             .filter((line.startswith("OIL ") | line.startswith("GAS ")) & ~line.contains(P.ROSTER_TITLE))
+             .withColumn("words", F.split("line", P.WORD_START)).withColumn("bare", F.transform("words", strip_ws)))
+
+    def first_number(digits: str, start: Column) -> Column:
+        """The place of the first word of so many digits from ``start`` on; both count from 0."""
+        return F.get(F.filter(F.transform("bare", lambda w, i: F.when(w.rlike(f"^[0-9]{{{digits}}}$") & (i >= start), i)),
+                              lambda i: i.isNotNull()), 0)
+
+    def text(start: Column, stop: Column) -> Column:
+        return strip_ws(F.array_join(F.slice("words", start + 1, F.greatest(stop - start, F.lit(0))), ""))
+
+    # A name lies between the lease number and the field number, a field name between that and the county's.
+    placed = (lines.withColumn("field_at", first_number("8", F.lit(3)))
+              .withColumn("county_at", first_number("1,3", F.col("field_at") + 2))
+              .filter(F.get("bare", 1).rlike("^[0-9]+$") & (F.col("county_at") < F.size("bare") - 1)))
+    number = F.get("bare", 1)
+    return (placed
             .select("capture_id", "line_no",
                     (strip_zeros(number) if strip_zeros_ else number).alias("lease_number"),
-                    "district", strip_ws(g(3)).alias("name"),
-                    F.when(g(1) == "OIL", "Oil").otherwise("Gas").alias("well_type"),
-                    g(4).alias("field_no"), g(5).alias("field_name"), g(6).alias("county_no"),
-                    g(7).alias("county"))
+                    "district", text(F.lit(2), F.col("field_at")).alias("name"),
+                    F.when(F.get("bare", 0) == "OIL", "Oil").otherwise("Gas").alias("well_type"),
+                    F.get("bare", "field_at").alias("field_no"),
+                    text(F.col("field_at") + 1, F.col("county_at")).alias("field_name"),
+                    F.get("bare", "county_at").alias("county_no"),
+                    text(F.col("county_at") + 1, F.size("words")).alias("county"))
             .filter(F.col("name") != ""))
 
 
@@ -334,29 +357,39 @@ def wellbore_pages(captures: DataFrame) -> DataFrame:
                            & ~body.contains(P.NO_RESULTS))
 
 
+def linked_wells() -> Column:
+    """For each lease-detail link of a page, its well id, or an empty string."""
+    pieces = F.split("body", "leaseDetailAction")
+    return F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))),
+                       lambda p: F.regexp_extract(F.substring_index(p, ">", 1), "apiNo=([0-9]+)", 1))
+
+
+def first_linked_well() -> Column:
+    return blank_to_null(F.get(linked_wells(), 0))
+
+
 def wellbore_ids(captures: DataFrame) -> DataFrame:
     """The well id (``apiNo``) of the first lease-detail link on each wellbore page."""
     return (wellbore_pages(captures)
-            .select("capture_id", request_lease_key().alias("lease_key"),
-                    blank_to_null(F.regexp_extract("body", P.WELLBORE_LINK, 1)).alias("api_id"))
+            .select("capture_id", request_lease_key().alias("lease_key"), first_linked_well().alias("api_id"))
             .filter(F.col("api_id").isNotNull()))
 
 
 def wellbore_links(captures: DataFrame) -> DataFrame:
     """Every well id linked from each wellbore page (not only the first)."""
     return (wellbore_pages(captures)
-            .select("capture_id", request_lease_key().alias("lease_key"),
-                    F.explode_outer(F.regexp_extract_all("body", F.lit(P.WELLBORE_LINK), 1)).alias("api_id"))
-            .filter(F.col("api_id").isNotNull()))
+            .select("capture_id", request_lease_key().alias("lease_key"), F.explode_outer(linked_wells()).alias("api_id"))
+            .filter("api_id != ''"))
 
 
 @per_jvm
 def operator_pair() -> Column:
     """``struct(operator, operator_no)`` of a lease detail page; either may be null."""
     body = F.col("body")
-    name = F.replace(strip_ws(F.regexp_extract(body, P.OPERATOR_NAME, 1)), F.lit("&amp;"), F.lit("&"))
-    return F.struct(blank_to_null(F.when(body.rlike(P.OPERATOR_NAME), name)).alias("operator"),
-                    blank_to_null(F.regexp_extract(body, P.OPERATOR_NUMBER, 1)).alias("operator_no"))
+    name = F.replace(strip_ws(bold_after(body, "Current Operator Name:")), F.lit("&amp;"), F.lit("&"))
+    number = strip_ws(bold_after(body, "Current Operator Number:"))
+    return F.struct(blank_to_null(name).alias("operator"),
+                    F.when(number.rlike("^[0-9]+$"), number).alias("operator_no"))
 
 
 def current_operators(captures: DataFrame) -> DataFrame:
@@ -369,8 +402,9 @@ def current_operators(captures: DataFrame) -> DataFrame:
 
 
 def _gis_pair(datum: str) -> Column:
-    lat = to_decimal(strip_ws(F.regexp_extract("body", P.GIS_CELL.format(axis="LAT", datum=datum), 1)))
-    lon = to_decimal(strip_ws(F.regexp_extract("body", P.GIS_CELL.format(axis="LONG", datum=datum), 1)))
+    """The cells after the headers of both axes in one datum, if both hold numbers."""
+    lat, lon = (to_decimal(strip_ws(F.get(elements(after(F.col("body"), f"GIS {axis} ({datum})"), "td"), 0)))
+                for axis in ("LAT", "LONG"))
     return F.when(lat.isNotNull() & lon.isNotNull(),
                   F.struct(lat.alias("lat"), lon.alias("lon"), F.lit(datum).alias("datum")))
 

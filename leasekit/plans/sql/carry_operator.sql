@@ -1,14 +1,14 @@
 -- Operator and field of every month row, set by the first row of its report with six or more cells.
 WITH pc AS (
-  SELECT capture_id, regexp_extract_all(body, '(?s)<tr[^>]*>(.*?)</tr>', 1) AS trs
+  SELECT capture_id, string_split(body, '<tr')[2:] AS trs
   FROM captures WHERE kind = 'production' AND error IS NULL
 ), tr AS (
   SELECT capture_id, unnest(trs) AS r, unnest(range(1, len(trs) + 1)) AS i FROM pc
 ), mr AS (
   SELECT capture_id, i,
-    regexp_extract(r, '<strong>\s*(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\s+(\d{4})\s*</strong>', 1) AS mon,
+    coalesce(strftime(try_strptime(trim(split_part(split_part(r, '<strong>', 2), '</strong>', 1)), '%b %Y'), '%b'), '') AS mon,
     list_transform(
-      regexp_extract_all(regexp_extract(r, '<td[^>]*><strong>[^\n]*?</strong></td>((?s:.*))$', 1), '<td[^>]*>([^<]*)</td>', 1),
+      list_transform(list_filter(string_split(substr(r, strpos(r, '</strong>')), '<td')[2:], lambda x: split_part(x, '>', 2) LIKE '%</td'), lambda x: replace(split_part(x, '>', 2), '</td', '')),
       lambda x: replace(regexp_replace(x, '^\s+|\s+$', '', 'g'), ',', '')) AS cells
   FROM tr
 ), cr AS (

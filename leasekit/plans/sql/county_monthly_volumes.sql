@@ -2,17 +2,17 @@
 WITH pc AS (
   SELECT capture_id, request_key, district, lease_number, well_type, fetched_at,
     district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
-    regexp_extract_all(body, '(?s)<tr[^>]*>(.*?)</tr>', 1) AS trs
+    string_split(body, '<tr')[2:] AS trs
   FROM captures WHERE kind = 'production' AND error IS NULL
 ), tr AS (
   SELECT capture_id, request_key, district, lease_number, well_type, fetched_at, lease_key,
     unnest(trs) AS r, unnest(range(1, len(trs) + 1)) AS i FROM pc
 ), mr AS (
   SELECT * EXCLUDE (r),
-    regexp_extract(r, '<strong>\s*(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\s+(\d{4})\s*</strong>', 1) AS mon,
-    regexp_extract(r, '<strong>\s*(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)\s+(\d{4})\s*</strong>', 2) AS yr,
+    coalesce(strftime(try_strptime(trim(split_part(split_part(r, '<strong>', 2), '</strong>', 1)), '%b %Y'), '%b'), '') AS mon,
+    strftime(try_strptime(trim(split_part(split_part(r, '<strong>', 2), '</strong>', 1)), '%b %Y'), '%Y') AS yr,
     list_transform(
-      regexp_extract_all(regexp_extract(r, '<td[^>]*><strong>[^\n]*?</strong></td>((?s:.*))$', 1), '<td[^>]*>([^<]*)</td>', 1),
+      list_transform(list_filter(string_split(substr(r, strpos(r, '</strong>')), '<td')[2:], lambda x: split_part(x, '>', 2) LIKE '%</td'), lambda x: replace(split_part(x, '>', 2), '</td', '')),
       lambda x: replace(regexp_replace(x, '^\s+|\s+$', '', 'g'), ',', '')) AS cells
   FROM tr
 ), cr AS (

@@ -1,10 +1,10 @@
 -- Map page coordinates: the complete NAD83 pair, else the complete NAD27 pair, with its datum.
 WITH p AS (
   SELECT capture_id, district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
-    trim(regexp_extract(body, 'GIS LAT \(NAD83\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lat83,
-    trim(regexp_extract(body, 'GIS LONG \(NAD83\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lon83,
-    trim(regexp_extract(body, 'GIS LAT \(NAD27\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lat27,
-    trim(regexp_extract(body, 'GIS LONG \(NAD27\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lon27
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LAT (NAD83)', 2), '<td', 2), '>', 2), '<', 1)) AS lat83,
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LONG (NAD83)', 2), '<td', 2), '>', 2), '<', 1)) AS lon83,
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LAT (NAD27)', 2), '<td', 2), '>', 2), '<', 1)) AS lat27,
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LONG (NAD27)', 2), '<td', 2), '>', 2), '<', 1)) AS lon27
   FROM captures WHERE kind = 'gis' AND error IS NULL
 ), ok AS (
   SELECT *,

@@ -2,7 +2,7 @@
 WITH p AS (
   SELECT capture_id, district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
     body_text,
-    trim(regexp_extract(body, '<td[^>]*>\s*([A-Z][A-Z\s\.]+?)\s*</td>\s*<td[^>]*>\s*[\d,]+\s*</td>', 1)) AS cell
+    coalesce(list_filter(list_zip(list_transform(string_split(body, '<td')[2:], lambda x: trim(replace(split_part(x, '>', 2), '</td', ''))), list_transform(string_split(body, '<td')[2:], lambda x: trim(replace(split_part(x, '>', 2), '</td', '')))[2:]), lambda p: regexp_full_match(p[1], '[A-Z][A-Z ]*') AND regexp_full_match(p[2], '[0-9,]+'))[1][1], '') AS cell
   FROM captures WHERE kind = 'county' AND error IS NULL
 ), direct AS (
   SELECT p.capture_id, p.lease_key, c.county, c.fips FROM p JOIN counties c ON c.county = p.cell

@@ -3,7 +3,7 @@ WITH RECURSIVE links AS (
   SELECT lease_key, api_id FROM lease_metadata WHERE api_id IS NOT NULL
   UNION
   SELECT district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END,
-    unnest(regexp_extract_all(body, 'leaseDetailAction\.do\?[^>]*apiNo=(\d+)', 1))
+    unnest(list_transform(list_filter(string_split(body, 'leaseDetailAction')[2:], lambda x: split_part(x, '>', 1) LIKE '%apiNo=%'), lambda x: regexp_extract(x, 'apiNo=([0-9]+)', 1)))
   FROM captures
   WHERE kind = 'wellbore' AND error IS NULL AND body IS NOT NULL
     AND NOT contains(body, '<title>Login') AND NOT contains(body, 'Choose an Application')

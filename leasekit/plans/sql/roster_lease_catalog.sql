@@ -8,11 +8,12 @@ WITH l AS (
   FROM l
 ), m AS (
   SELECT capture_id, district, line_no,
-    regexp_extract(line, '^(OIL|GAS)\s+(\d+)\s+(.+?)\s+(\d{8})\s+(.+?)\s+(\d{1,3})\s+(\S.*)$',
-                   ['t', 'num', 'name', 'fno', 'fname', 'cno', 'county']) AS g
+    regexp_extract(line, '^[A-Z]+\s+([0-9]+)\s+(.+?)\s+([0-9]{8})\s+(.+)$', ['num', 'name', 'fno', 'rest']) AS h,
+    regexp_extract(h.rest, '^(.+?)\s+([0-9]{1,3})\s+(.+)$', ['fname', 'cno', 'county']) AS c,
+    struct_pack(t := line[:3], num := h.num, name := h.name, fno := h.fno, fname := c.fname, cno := c.cno, county := c.county) AS g
   FROM x
   WHERE (starts_with(line, 'OIL ') OR starts_with(line, 'GAS ')) AND NOT contains(line, 'LEASES AND GAS WELLS BY')
-    AND regexp_matches(line, '^(OIL|GAS)\s+(\d+)\s+(.+?)\s+(\d{8})\s+(.+?)\s+(\d{1,3})\s+(\S.*)$')
+    AND c.cno <> ''
 )
 SELECT capture_id, line_no, g.num AS lease_number, district,
   regexp_replace(g.name, '^\s+|\s+$', '', 'g') AS name,

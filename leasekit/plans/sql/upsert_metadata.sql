@@ -2,7 +2,7 @@
 WITH county_pages AS (
   SELECT capture_id, district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
     body_text,
-    trim(regexp_extract(body, '<td[^>]*>\s*([A-Z][A-Z\s\.]+?)\s*</td>\s*<td[^>]*>\s*[\d,]+\s*</td>', 1)) AS cell
+    coalesce(list_filter(list_zip(list_transform(string_split(body, '<td')[2:], lambda x: trim(replace(split_part(x, '>', 2), '</td', ''))), list_transform(string_split(body, '<td')[2:], lambda x: trim(replace(split_part(x, '>', 2), '</td', '')))[2:]), lambda p: regexp_full_match(p[1], '[A-Z][A-Z ]*') AND regexp_full_match(p[2], '[0-9,]+'))[1][1], '') AS cell
   FROM captures WHERE kind = 'county' AND error IS NULL
 ), county_direct AS (
   SELECT p.capture_id, p.lease_key, c.county FROM county_pages p JOIN counties c ON c.county = p.cell
@@ -17,7 +17,7 @@ WITH county_pages AS (
 ), api_updates AS (
   SELECT capture_id, lease_key, api_id FROM (
     SELECT capture_id, district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
-      regexp_extract(body, 'leaseDetailAction\.do\?[^>]*apiNo=(\d+)', 1) AS api_id
+      regexp_extract(split_part(split_part(body, 'leaseDetailAction', 2), '>', 1), 'apiNo=([0-9]+)', 1) AS api_id
     FROM captures
     WHERE kind = 'wellbore' AND error IS NULL AND body IS NOT NULL
       AND NOT contains(body, '<title>Login') AND NOT contains(body, 'Choose an Application')
@@ -26,16 +26,16 @@ WITH county_pages AS (
 ), operator_updates AS (
   SELECT * FROM (
     SELECT capture_id, district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
-      nullif(replace(regexp_replace(regexp_extract(body, '(?s)Current Operator Name:\s*<strong[^>]*>(.*?)</strong>', 1), '^\s+|\s+$', '', 'g'), '&amp;', '&'), '') AS operator,
-      nullif(regexp_extract(body, 'Current Operator Number:\s*<strong[^>]*>\s*(\d+)\s*</strong>', 1), '') AS operator_no
+      nullif(replace(regexp_replace(split_part(split_part(split_part(body, 'Current Operator Name:', 2), '>', 2), '</strong', 1), '^\s+|\s+$', '', 'g'), '&amp;', '&'), '') AS operator,
+      nullif(trim(split_part(split_part(split_part(body, 'Current Operator Number:', 2), '>', 2), '</strong', 1)), '') AS operator_no
     FROM captures WHERE kind = 'lease_detail' AND error IS NULL
   ) WHERE operator IS NOT NULL AND operator_no IS NOT NULL
 ), gis_pages AS (
   SELECT capture_id, district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
-    trim(regexp_extract(body, 'GIS LAT \(NAD83\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lat83,
-    trim(regexp_extract(body, 'GIS LONG \(NAD83\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lon83,
-    trim(regexp_extract(body, 'GIS LAT \(NAD27\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lat27,
-    trim(regexp_extract(body, 'GIS LONG \(NAD27\)</th>\s*<td[^>]*>([^<]*)</td>', 1)) AS lon27
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LAT (NAD83)', 2), '<td', 2), '>', 2), '<', 1)) AS lat83,
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LONG (NAD83)', 2), '<td', 2), '>', 2), '<', 1)) AS lon83,
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LAT (NAD27)', 2), '<td', 2), '>', 2), '<', 1)) AS lat27,
+    trim(split_part(split_part(split_part(split_part(body, 'GIS LONG (NAD27)', 2), '<td', 2), '>', 2), '<', 1)) AS lon27
   FROM captures WHERE kind = 'gis' AND error IS NULL
 ), gis_ok AS (
   SELECT *,
