@@ -12,32 +12,21 @@ from pyspark.sql import functions as F
 from leasekit.functions.text import digits_only, lease_key
 from leasekit.operators.pages import month_rows
 
-# Relative standard deviation of the distinct-count sketch; 5% error needs
-# about two standard deviations of head room.
-DISTINCT_RSD = 0.01
-# Below this estimate a group is counted exactly, so small counts are exact.
-EXACT_BELOW = 1_000
 # percentile_approx accuracy: rank error is at most rows / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_wells_by_county(disclosures: DataFrame) -> DataFrame:
-    """Estimated distinct wells and exact filings per county code (digits 3 to 5).
+    """Distinct wells and filings per county code (digits 3 to 5).
 
-    Groups whose estimate is small are counted exactly on a second pass over
-    just those groups' distinct numbers, which is cheap because those
-    groups are small by definition.
+    Numbers are made distinct before they are counted, so no county gathers in
+    one task, and the counts are exact.
     """
     rows = (disclosures.select(digits_only("APINumber").alias("api"))
             .filter(F.length("api") >= 5)
             .select(F.substring("api", 3, 3).alias("county_code"), "api"))
-    est = rows.groupBy("county_code").agg(F.approx_count_distinct("api", DISTINCT_RSD).alias("approx"),
-                                          F.count("*").alias("filings"))
-    small = est.filter(F.col("approx") < EXACT_BELOW).select("county_code")
-    exact = (rows.join(small, "county_code", "left_semi").distinct()
-             .groupBy("county_code").agg(F.count("*").alias("exact")))
-    return (est.join(exact, "county_code", "left")
-            .select("county_code", F.coalesce("exact", "approx").cast("long").alias("wells"), "filings"))
+    return (rows.groupBy("county_code", "api").count()
+            .groupBy("county_code").agg(F.count("*").alias("wells"), F.sum("count").alias("filings")))
 
 
 def approx_gas_quantiles(captures: DataFrame) -> DataFrame:

@@ -2,9 +2,7 @@
 
 The graph is kept bipartite (lease - well id) rather than expanded into
 lease pairs, so a well id shared by many leases costs one edge per lease,
-not one per pair.  Minimum labels propagate along edges with joins and
-grouped ``min`` until no label changes; each round's labels are
-checkpointed to the shared folder so lineage stays short.
+not one per pair.
 """
 
 from __future__ import annotations
@@ -12,10 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leasekit.operators.components import connected_components
 from leasekit.operators.pages import wellbore_links
-from leasekit.session import cut_lineage
-
-MAX_ROUNDS = 1_000
 
 
 def identity_edges(metadata: DataFrame, captures: DataFrame) -> DataFrame:
@@ -25,25 +21,13 @@ def identity_edges(metadata: DataFrame, captures: DataFrame) -> DataFrame:
     return saved.unionByName(pages).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``lease_key, group_id`` where group_id is the smallest lease key of the component."""
-    edges = cut_lineage(edges)
-    labels = cut_lineage(edges.select("lease_key").distinct().withColumn("label", F.col("lease_key")))
-    for _ in range(max_rounds):
-        api_label = (edges.join(labels, "lease_key").groupBy("api_id").agg(F.min("label").alias("alabel")))
-        proposed = (edges.join(api_label, "api_id").groupBy("lease_key").agg(F.min("alabel").alias("p")))
-        new = cut_lineage(labels.join(proposed, "lease_key", "left")
-                          .select("lease_key", F.least("label", F.coalesce("p", "label")).alias("label")))
-        changed = new.join(labels.withColumnRenamed("label", "old"), "lease_key") \
-            .filter(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            return labels.withColumnRenamed("label", "group_id")
-    raise RuntimeError("label propagation did not converge")
-
-
 def lease_identity_groups(metadata: DataFrame, captures: DataFrame) -> DataFrame:
     """Group id and group size of every lease key with at least one well id."""
-    groups = connected_components(identity_edges(metadata, captures))
+    edges = identity_edges(metadata, captures)
+    # Leases sort before well ids, so the smallest node of a component is a lease.
+    linked = connected_components(edges.select(F.concat(F.lit("0"), "lease_key").alias("a"),
+                                               F.concat(F.lit("1"), "api_id").alias("b")))
+    groups = linked.filter(F.col("node").startswith("0")).select(
+        F.expr("substring(node, 2)").alias("lease_key"), F.expr("substring(component, 2)").alias("group_id"))
     sizes = groups.groupBy("group_id").agg(F.count("*").alias("size"))
     return groups.join(sizes, "group_id").select("lease_key", "group_id", "size")

@@ -18,12 +18,12 @@ from leasekit.functions.text import lease_key
 from leasekit.operators.coverage import VOLUMES
 from leasekit.operators.pages import month_rows
 
-FEATURES = ["log_gas", "log_gas_disp", "log_oil", "log_oil_disp", "gas_share", "log_months"]
+FEATURES = ["log_gas", "log_gas_disp", "log_oil", "log_oil_disp", "gas_share"]
 
 
 def lease_features(captures: DataFrame) -> DataFrame:
     rows = month_rows(captures)
-    sums = rows.groupBy("lease_key").agg(*[F.sum(c).alias(c) for c in VOLUMES], F.count("*").alias("n"))
+    sums = rows.groupBy("lease_key").agg(*[F.sum(c).alias(c) for c in VOLUMES])
     total = F.col("gas_production") + F.col("oil_production")
     return sums.select(
         "lease_key",
@@ -31,8 +31,7 @@ def lease_features(captures: DataFrame) -> DataFrame:
         F.log1p(F.greatest("gas_disposition", F.lit(0.0))).alias("log_gas_disp"),
         F.log1p(F.greatest("oil_production", F.lit(0.0))).alias("log_oil"),
         F.log1p(F.greatest("oil_disposition", F.lit(0.0))).alias("log_oil_disp"),
-        F.when(total > 0, F.col("gas_production") / total).otherwise(F.lit(0.5)).alias("gas_share"),
-        F.log1p("n").alias("log_months"))
+        F.when(total > 0, F.col("gas_production") / total).otherwise(F.lit(0.5)).alias("gas_share"))
 
 
 def catalog_labels(leases: DataFrame) -> DataFrame:

@@ -175,7 +175,7 @@ def late_captures(captures: DataFrame) -> DataFrame:
     with_max = running_max_before(base, "capture_id", "fetched_at", "_seen")
     return (with_max.filter(F.col("_seen") > F.col("fetched_at"))
             .select("capture_id", "kind", "fetched_at",
-                    (F.unix_timestamp("_seen") - F.unix_timestamp("fetched_at")).cast("long").alias("lag_seconds")))
+                    F.floor((F.unix_micros("_seen") - F.unix_micros("fetched_at")) / 1_000_000).cast("long").alias("lag_seconds")))
 
 
 KINDS = ["landing", "roster", "search", "production", "county", "wellbore", "lease_detail", "gis", "land"]

@@ -4,5 +4,5 @@ WITH w AS (
     max(fetched_at) OVER (ORDER BY capture_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
   FROM captures
 )
-SELECT capture_id, kind, fetched_at, (epoch(prev_max) - epoch(fetched_at))::BIGINT AS lag_seconds
+SELECT capture_id, kind, fetched_at, floor((epoch_us(prev_max) - epoch_us(fetched_at)) / 1000000)::BIGINT AS lag_seconds
 FROM w WHERE prev_max > fetched_at

@@ -21,6 +21,8 @@ from leasekit.functions.text import strip_ws
 CSV_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"}
 CSV_WRITE = {**CSV_TEXT, "emptyValue": "", "nullValue": ""}
+# Columns read of a file, in whatever order its header names them.
+MAX_COLUMNS = 64
 
 
 def read_leases(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -28,43 +30,44 @@ def read_leases(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
     Accepts a glob or a list; records ``source_file`` and a ``line_no`` that
     orders rows within a file (the split's start offset, then the row's
-    position in the split).  Columns of every file bind to the first file's
-    header by position, so the files must share one header, as catalog files
-    written by ``write_leases`` do.
+    position in the split).  Columns are found by each file's own header.
     """
-    df = spark.read.options(**CSV_TEXT, inferSchema="false").csv(paths)
-    return _with_file_order(df, schemas.CATALOG_COLUMNS)
+    return _with_file_order(spark, paths, schemas.CATALOG_COLUMNS)
 
 
-def _with_file_order(df: DataFrame, columns: list[str]) -> DataFrame:
+def _with_file_order(spark: SparkSession, paths: str | list[str], columns: list[str]) -> DataFrame:
     """``columns`` plus ``source_file`` and the 1-based ``line_no`` of each row within its file.
 
+    The first row of every file is its header; a column that it lacks is null.
     Rows of one split arrive in file order and splits are ordered by their
     start offset, both taken at the scan.
     """
     from pyspark.sql import Window
 
-    located = df.select(*[F.col(c) for c in columns],
-                        F.col("_metadata.file_path").alias("source_file"),
-                        F.col("_metadata.file_block_start").alias("_block"),
-                        F.monotonically_increasing_id().alias("_pos"))
-    in_file = Window.partitionBy("source_file").orderBy("_block", "_pos")
-    return located.select(*columns, "source_file", F.row_number().over(in_file).cast("long").alias("line_no"))
+    from leasekit.session import bounded_broadcast
+
+    cells = [f"_c{i}" for i in range(MAX_COLUMNS)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in cells)).options(**{**CSV_TEXT, "header": "false"}).csv(paths)
+           .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("source_file"),
+                   F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_at")))
+    headers = raw.groupBy("source_file").agg(F.min_by("_cells", "_at").alias("_header"), F.min("_at").alias("_first"))
+    rows = raw.join(bounded_broadcast(headers), "source_file").filter("_at > _first")
+    named = [F.get("_cells", F.array_position("_header", c).cast("int") - 1).alias(c) for c in columns]
+    in_file = Window.partitionBy("source_file").orderBy("_at")
+    return rows.select(*named, "source_file", F.row_number().over(in_file).cast("long").alias("line_no"))
 
 
 def read_api_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """A CSV of well numbers (column ``api_number``, by header name, as text) as ``row_no, api_number``.
 
     ``row_no`` orders rows by file name, then line, so ``read_api_list``
-    keeps the input order.  Spark binds the columns of every file to the
-    first file's header by position, so all files must share one header.
+    keeps the input order.
     """
     from pyspark.sql import Window
 
     from leasekit.session import bounded_broadcast
 
-    df = spark.read.options(**CSV_TEXT, inferSchema="false").csv(paths)
-    ordered = _with_file_order(df, ["api_number"])
+    ordered = _with_file_order(spark, paths, ["api_number"])
     # Files are ranked on a table of their names alone (one row per file), then joined back.
     files = (ordered.select("source_file").distinct()
              .select("source_file", F.row_number().over(Window.orderBy("source_file")).alias("_file")))
@@ -109,13 +112,5 @@ def write_locations(locations: DataFrame, path: str, order: str = "row_no") -> N
      .write.mode("overwrite").options(**CSV_WRITE).csv(path))
 
 
-def append_csv(rows: DataFrame, path: str, columns: list[str]) -> bool:
-    """Append rows as new part files with a header each; an empty batch writes nothing."""
-    if rows.isEmpty():
-        return False
-    rows.select(*columns).write.mode("append").options(**CSV_WRITE).csv(path)
-    return True
-
-
 def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**CSV_TEXT, inferSchema="false").csv(path)

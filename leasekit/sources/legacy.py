@@ -101,9 +101,9 @@ def import_search_state(state_docs: DataFrame) -> DataFrame:
     Non-list values and non-string list items are ignored; values are kept
     as written.
     """
-    items = F.from_json("v", "array<variant>")
+    items = F.when(F.schema_of_variant("v").startswith("ARRAY"), F.variant_get("v", "$", "array<variant>"))
     return (state_docs.filter(F.col("kind") == "search_state")
-            .select(F.explode_outer(F.from_json("text", "map<string,string>")).alias("district", "v"))
+            .select(F.explode_outer(F.from_json("text", "map<string,variant>")).alias("district", "v"))
             .filter(F.col("district").isNotNull())
             .select("district", F.explode_outer(items).alias("item"))
             .filter(F.schema_of_variant("item") == "STRING")
