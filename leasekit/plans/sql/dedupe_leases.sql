@@ -5,9 +5,9 @@ WITH p AS (
     list_transform(list_filter(list_transform(regexp_extract_all(body, 'value="([^"]*)"', 1), lambda v: string_split(v, '^')), lambda v: len(v) = 9 AND v[5] IN ('O', 'G')), lambda v: v[3]) AS oname,
     list_transform(list_filter(list_transform(regexp_extract_all(body, 'value="([^"]*)"', 1), lambda v: string_split(v, '^')), lambda v: len(v) = 9 AND v[5] IN ('O', 'G')), lambda v: v[5]) AS ot,
     list_transform(list_filter(list_transform(regexp_extract_all(body, 'value="([^"]*)"', 1), lambda v: string_split(v, '^')), lambda v: len(v) = 9 AND v[5] IN ('O', 'G')), lambda v: v[7]) AS od,
-    regexp_extract_all(body, '\((\d[0-9A-Z])-(\d+)\):([A-Z0-9\s]*)', 1) AS dd,
-    regexp_extract_all(body, '\((\d[0-9A-Z])-(\d+)\):([A-Z0-9\s]*)', 2) AS dn,
-    regexp_extract_all(body, '\((\d[0-9A-Z])-(\d+)\):([A-Z0-9\s]*)', 3) AS dname
+    list_transform(regexp_extract_all(body, '\([0-9][0-9A-Z]-[0-9]+\):[0-9A-Z\s]*'), lambda t: t[2:3]) AS dd,
+    list_transform(regexp_extract_all(body, '\([0-9][0-9A-Z]-[0-9]+\):[0-9A-Z\s]*'), lambda t: split_part(split_part(t, ')', 1), '-', 2)) AS dn,
+    list_transform(regexp_extract_all(body, '\([0-9][0-9A-Z]-[0-9]+\):[0-9A-Z\s]*'), lambda t: split_part(t, ':', 2)) AS dname
   FROM captures
   WHERE kind = 'search' AND error IS NULL AND alert_text IS NULL
 ), h AS (
