@@ -27,9 +27,12 @@ def chosen_reports(captures: DataFrame) -> DataFrame:
     grouping by request moves only the parsed arrays of the candidates and
     keeps the lowest non-retry attempt within two.
     """
-    arrays = report_arrays(captures, with_failed=True)
-    payload = ["district", "lease_number", "well_type", "rows", "carry", "header"]
-    return resolve(arrays, payload=payload)
+    return deciding_reports(report_arrays(captures, with_failed=True))
+
+
+def deciding_reports(arrays: DataFrame) -> DataFrame:
+    """Each request's deciding report among parsed ones."""
+    return resolve(arrays, payload=["district", "lease_number", "well_type", "rows", "carry", "header"])
 
 
 def chosen_month_rows(captures: DataFrame, *keep: str) -> DataFrame:
@@ -264,10 +267,40 @@ def select_production(monthly: DataFrame, requests: DataFrame) -> DataFrame:
     """Monthly rows inside each request's lease and period, as the report form returns them.
 
     ``monthly`` has ``lease_key`` and ``period``; ``requests`` has
-    ``lease_key``, ``start_date`` and ``end_date``.  The join is an
-    equi-join on the lease with the period range as an extra condition, so it
-    plans as a hash or sort-merge join on the lease, never a nested loop.
+    ``lease_key``, ``start_date`` and ``end_date``.  Keys match without the
+    leading zeros of their numbers, and the request's own key is returned.
+    The join is an equi-join on the lease with the period range as an extra
+    condition, so it plans as a hash or sort-merge join, never a nested loop.
+    """
+    district = F.substring_index("lease_key", "/", 1)
+    number = F.substring(F.col("lease_key"), F.length(district) + 2, F.length("lease_key"))
+    req = requests.select("lease_key", lease_key(district, number).alias("_match"), "start_date", "end_date")
+    rows = monthly.withColumnRenamed("lease_key", "_match")
+    within = F.col("period").between(F.col("start_date"), F.col("end_date"))
+    others = [c for c in monthly.columns if c != "lease_key"]
+    return req.join(rows, "_match").filter(within).select("lease_key", *others, "start_date", "end_date")
+
+
+def repair_month_state(masks: DataFrame, captures: DataFrame) -> DataFrame:
+    """Months that the saved masks hold although no deciding report lists them.
+
+    A run that stops between saving its months and writing their rows leaves
+    such months behind, and they would never be fetched again.  One row per
+    lease and year with a lost month; both sides are reduced to one mask
+    before they meet.
     """
-    req = requests.select(F.col("lease_key").alias("_rkey"), "start_date", "end_date")
-    cond = (F.col("lease_key") == F.col("_rkey")) & F.col("period").between(F.col("start_date"), F.col("end_date"))
-    return monthly.join(req, cond, "inner").drop("_rkey")
+    held = (masks.groupBy("lease_key", "year")
+            .agg(F.bit_or("month_mask").bitwiseAND(4095).cast("int").alias("held_mask")))
+    seen = capture_month_masks(captures).withColumnRenamed("month_mask", "_seen")
+    lost = F.col("held_mask").bitwiseAND(F.bitwise_not(F.coalesce("_seen", F.lit(0))))
+    return (held.join(seen, ["lease_key", "year"], "left")
+            .select("lease_key", "year", "held_mask", lost.cast("int").alias("lost_mask"))
+            .filter(F.col("lost_mask") != 0)
+            .withColumn("lost_months", F.bit_count("lost_mask").cast("int")))
+
+
+def without_lost_months(masks: DataFrame, lost: DataFrame) -> DataFrame:
+    """The saved masks with the months of ``lost`` (from ``repair_month_state``) cleared."""
+    left = F.col("month_mask").bitwiseAND(F.bitwise_not(F.coalesce("lost_mask", F.lit(0))))
+    return (merge_mask_tables(masks).join(lost.select("lease_key", "year", "lost_mask"), ["lease_key", "year"], "left")
+            .select("lease_key", "year", left.cast("int").alias("month_mask")).filter(F.col("month_mask") != 0))

@@ -241,14 +241,20 @@ def production_table(captures: DataFrame, metadata: DataFrame, counties: DataFra
     with the row; metadata comes from the state after this run's lookup
     pages.
     """
-    rows = chosen_month_rows(captures, "header")
+    return enriched_months(chosen_month_rows(captures, "header"), upsert_metadata(metadata, captures, counties),
+                           counties, masks)
+
+
+def enriched_months(rows: DataFrame, metadata: DataFrame, counties: DataFrame,
+                    masks: DataFrame | None = None) -> DataFrame:
+    """Month rows of deciding reports (with their ``header``) as ``production_table`` returns them."""
     if masks is not None:
         rows = drop_held(rows, masks)
     cols = ["header", "well_type", "operator", "operator_no", "field", "field_no", *VOLUMES]
     first = F.min(F.struct("capture_id", "row_pos", *[F.col(c) for c in cols]))
     months = (rows.groupBy("lease_key", "period").agg(first.alias("f"))
               .select("lease_key", "period", *[F.col(f"f.{c}").alias(c) for c in cols]))
-    meta = upsert_metadata(metadata, captures, counties).select(
+    meta = metadata.select(
         "lease_key", "county", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "datum",
         F.col("operator").alias("m_operator"), F.col("operator_no").alias("m_operator_no"))
     dims = bounded_broadcast(counties.select(F.col("county").alias("ucounty"), "fips"), COUNTY_LIMIT)

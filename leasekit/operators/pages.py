@@ -118,7 +118,7 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
 def _report_stages() -> dict:
     """The column expressions of each stage of ``report_arrays``, built once."""
     first = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
-                                "well_type")]
+                                "well_type", "fetched_at")]
     first += [outcome_expr().alias("outcome"), header_struct().alias("header"),
               F.transform(elements(F.col("body"), "tr"), lambda r: elements(r, "td")).alias("_trs")]
     labelled = F.transform("_trs", lambda cells: F.struct(F.transform(cells, _month_of).alias("months"),
@@ -150,7 +150,7 @@ def _report_stages() -> dict:
         _name_cell(F.when(wide, cell(6)).otherwise(cell(5))).alias("field"),
         F.when(wide, blank_to_null(cell(7))).alias("field_no")))
     last = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
-                               "well_type")]
+                               "well_type", "fetched_at")]
     last += [fence(F.col("rows")).alias("rows"), fence(carry).alias("carry"), F.col("outcome"), F.col("header")]
     return {"first": first, "labelled": labelled, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
 
@@ -185,9 +185,9 @@ def _row_columns(keep: tuple) -> tuple[list, list]:
     return generate, rows
 
 
-def month_rows(captures: DataFrame) -> DataFrame:
-    """Counting month rows of every production capture with a null error."""
-    return explode_rows(report_arrays(captures))
+def month_rows(captures: DataFrame, *keep: str) -> DataFrame:
+    """Counting month rows of every production capture with a null error; ``keep`` adds columns of its page."""
+    return explode_rows(report_arrays(captures), *keep)
 
 
 def production_rows(captures: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ many tasks until the last, already-reduced step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasekit.operators.coverage import VOLUMES
 from leasekit.operators.ordered import previous_value, running_max_before
 from leasekit.functions.text import lease_key
-from leasekit.operators.pages import gis_coordinates, month_rows, report_arrays, request_lease_key
+from leasekit.operators.pages import current_operators, gis_coordinates, month_rows, report_arrays, request_lease_key
+from leasekit.session import cut_lineage
 
 
 def latest_per_month(rows: DataFrame, cols: list[str]) -> DataFrame:
@@ -151,19 +152,92 @@ def location_conflicts(captures: DataFrame, max_deg: float = 0.001) -> DataFrame
 
 
 def operator_portfolio(captures: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Leases, districts and operator numbers per operator, by each lease's latest operator."""
-    from_pages = (capture_operators(captures)
-                  .filter(F.col("lease_key").isNotNull())
-                  .groupBy("lease_key")
-                  .agg(F.max_by(F.struct("operator", "operator_no"), "capture_id").alias("p")))
-    saved = metadata.filter(F.col("operator").isNotNull()).select(
-        "lease_key", F.struct("operator", "operator_no").alias("m"))
-    both = from_pages.join(saved, "lease_key", "full")
-    current = both.select("lease_key", F.coalesce("p", "m").alias("o"))
-    return (current.groupBy(F.col("o.operator").alias("operator"))
-            .agg(F.count_distinct("lease_key").alias("leases"),
-                 F.count_distinct(F.substring_index("lease_key", "/", 1)).alias("districts"),
-                 F.sort_array(F.collect_set("o.operator_no")).alias("operator_nos")))
+    """Per operator, by each lease's latest one: leases, districts, numbers and the latest month's volumes.
+
+    Reports are parsed once, into one row per lease and month with its latest
+    figures, its latest operator and all operators named, which is written
+    out for the three uses that follow.
+    """
+    named = F.col("operator").isNotNull()
+    months = cut_lineage(month_rows(captures).groupBy("lease_key", "period").agg(
+        F.max(F.struct("capture_id", "row_pos", "gas_production", "oil_production")).alias("figures"),
+        F.max(F.when(named, F.struct("capture_id", "operator"))).alias("latest"),
+        F.collect_set(F.when(named, F.struct("operator", "operator_no"))).alias("named")))
+    saved = metadata.select("lease_key", "operator", "operator_no").filter(named)
+    numbers = (months.select(F.explode("named").alias("o")).select("o.operator", "o.operator_no")
+               .unionByName(saved.select("operator", "operator_no"))
+               .groupBy("operator").agg(F.sort_array(F.collect_set("operator_no")).alias("operator_nos")))
+    runs = (months.filter(F.col("lease_key").isNotNull()).groupBy("lease_key").agg(F.max("latest").alias("latest"))
+            .join(saved.withColumnRenamed("operator", "_saved"), "lease_key", "full")
+            .select("lease_key", F.coalesce("latest.operator", "_saved").alias("operator"))
+            .filter(named))
+    leases = runs.groupBy("operator").agg(
+        F.count("*").alias("leases"), F.count_distinct(F.substring_index("lease_key", "/", 1)).alias("districts"))
+    volumes = (months.select("lease_key", "period", "figures.gas_production", "figures.oil_production")
+               .join(runs, "lease_key").groupBy("operator", "period")
+               .agg(F.sum("gas_production").alias("gas_production"), F.sum("oil_production").alias("oil_production"))
+               .groupBy("operator").agg(F.max(F.struct("period", "gas_production", "oil_production")).alias("v")))
+    return (leases.join(numbers, "operator", "left").join(volumes, "operator", "left")
+            .select("operator", "leases", "districts", "operator_nos", F.col("v.period").alias("latest_period"),
+                    "v.gas_production", "v.oil_production"))
+
+
+def operator_directory(captures: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Operators by number: the latest name, every spelling and the leases ever named with it.
+
+    Names come from reports, lease detail pages and saved metadata, which
+    counts as older than any page.
+    """
+    columns = ["capture_id", "lease_key", "operator", "operator_no"]
+    saved = metadata.select(F.lit(None).cast("long").alias("capture_id"), *columns[1:])
+    mentions = (capture_operators(captures).select(*columns)
+                .unionByName(current_operators(captures).select(*columns)).unionByName(saved)
+                .filter(F.col("operator").isNotNull() & F.col("operator_no").isNotNull()))
+    return (mentions.groupBy("operator_no")
+            .agg(F.coalesce(F.max_by("operator", "capture_id"), F.min("operator")).alias("operator"),
+                 F.sort_array(F.collect_set("operator")).alias("names"),
+                 F.count_distinct("lease_key").alias("leases")))
+
+
+def production_history(captures: DataFrame) -> DataFrame:
+    """Every version of a lease month's figures with the time it was current.
+
+    Captures follow each other by fetch time, so one that arrives late takes
+    its own place; neighbours with equal volumes form one version.  Windows
+    run per lease and month, never over a whole lease.
+    """
+    pages = (month_rows(captures, "fetched_at").filter(F.col("lease_key").isNotNull())
+             .groupBy("lease_key", "period", "fetched_at", "capture_id")
+             .agg(F.max_by(F.struct(*VOLUMES), "row_pos").alias("figures")))
+    month = Window.partitionBy("lease_key", "period")
+    in_time = month.orderBy("fetched_at", "capture_id")
+    changed = F.coalesce(F.lag("figures").over(in_time) != F.col("figures"), F.lit(True))
+    versions = (pages.withColumn("changed", changed)
+                .withColumn("version", F.sum(F.col("changed").cast("int")).over(in_time).cast("int"))
+                .groupBy("lease_key", "period", "version")
+                .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("captures"),
+                     F.min("figures").alias("figures")))
+    return versions.select("lease_key", "period", "version", "valid_from",
+                           F.lead("valid_from").over(month.orderBy("version")).alias("valid_to"), "captures", "figures.*")
+
+
+def lease_decline_rates(captures: DataFrame) -> DataFrame:
+    """Share of gas and oil production that each lease loses per month, fitted over its latest figures.
+
+    The fit is the least-squares line of the logarithm of positive volumes
+    over calendar months; fewer than two such months give null.
+    """
+    latest = latest_per_month(month_rows(captures).filter(F.col("lease_key").isNotNull()),
+                              ["gas_production", "oil_production"])
+    month = (F.year("period") * 12 + F.month("period")).cast("double")
+
+    def fit(volume: str, name: str) -> list[Column]:
+        produced = F.col(volume) > 0
+        slope = F.regr_slope(F.when(produced, F.ln(volume)), F.when(produced, month))
+        return [F.count_if(produced).alias(f"{name}_months"),
+                F.when(F.count_if(produced) >= 2, F.round(1 - F.exp(slope), 6)).alias(f"{name}_decline")]
+
+    return latest.groupBy("lease_key").agg(*fit("gas_production", "gas"), *fit("oil_production", "oil"))
 
 
 def late_captures(captures: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from leasekit import schemas
-from leasekit.operators import catalog, locations, pages, reports
+from leasekit.operators import catalog, coverage, locations, pages, reports
 from leasekit.sources import csv_io, legacy
+from leasekit.sources.tables import load_coordinate_index
 
 
 @dataclass
@@ -25,7 +26,7 @@ class DiscoveryResult:
 
 def run_discovery(spark: SparkSession, captures: DataFrame, existing: DataFrame, done: DataFrame,
                   out_dir: str, batch_id: int) -> DiscoveryResult:
-    """One discovery run: the merged catalog as a sorted four-column CSV and the new done set.
+    """One discovery run: the catalog of all sources as a sorted four-column CSV and the new done set.
 
     Existing catalog rows win; searches that ended with data or an empty
     result join the done set once each, while searches with only retries stay
@@ -33,7 +34,7 @@ def run_discovery(spark: SparkSession, captures: DataFrame, existing: DataFrame,
     """
     cat_path = f"{out_dir}/catalog/batch_id={batch_id}"
     done_path = f"{out_dir}/searches_done/batch_id={batch_id}"
-    csv_io.write_leases(catalog.build_lease_catalog(captures, existing), cat_path)
+    csv_io.write_leases(catalog.full_lease_catalog(captures, existing), cat_path)
     catalog.record_searches(done, captures).write.mode("overwrite").parquet(done_path)
     return DiscoveryResult(csv_io.read_csv_text(spark, cat_path), spark.read.parquet(done_path))
 
@@ -65,10 +66,23 @@ def save_coordinate_index(spark: SparkSession, disclosures: DataFrame, path: str
     return spark.read.parquet(path)
 
 
-def run_lookup(spark: SparkSession, api_list: DataFrame, captures: DataFrame, disclosures: DataFrame,
+def take_over_coordinate_index(spark: SparkSession, docs: DataFrame, path: str) -> DataFrame:
+    """Save older JSON coordinate indexes as the index table that lookups read."""
+    legacy.import_coordinate_index(docs).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def repair_months(spark: SparkSession, masks: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:
+    """Write the month state without its lost months, so that they are requested again; ``masks`` stays as it is."""
+    lost = coverage.repair_month_state(masks, captures)
+    coverage.without_lost_months(masks, lost).write.mode("overwrite").parquet(f"{out_dir}/month_masks")
+    return spark.read.parquet(f"{out_dir}/month_masks")
+
+
+def run_lookup(spark: SparkSession, api_list: DataFrame, captures: DataFrame, index_path: str,
                path: str) -> DataFrame:
-    """Resolve every listed well and overwrite the five-column locations CSV in input order."""
-    resolved = locations.resolve_well_locations(api_list, captures, disclosures)
+    """Resolve every listed well by the saved index and overwrite the five-column locations CSV in input order."""
+    resolved = locations.resolve_well_locations(api_list, captures, load_coordinate_index(spark, index_path))
     csv_io.write_locations(resolved, path)
     return csv_io.read_csv_text(spark, path)
 

@@ -139,6 +139,12 @@ def build_lease_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.build_lease_catalog(t.captures, t.leases)
 
 
+def full_lease_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """One lease catalog of the existing one, name searches and district rosters."""
+    t = Tables(spark, folder)
+    return catalog.full_lease_catalog(t.captures, t.leases)
+
+
 def resume_lease_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """Searches still pending when discovery restarts from the checkpoint and the captured searches."""
     t = Tables(spark, folder)
@@ -211,6 +217,19 @@ def production_requests(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.production_requests(t.leases, t.month_masks, t.districts, start, end)
 
 
+def select_production(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest monthly figures that each planned download request asks for."""
+    latest = reports.latest_per_month(pages.month_rows(Tables(spark, folder).captures), coverage.VOLUMES)
+    chosen = coverage.select_production(latest, production_requests(spark, folder))
+    return chosen.select("lease_key", "period", *coverage.VOLUMES)
+
+
+def repair_month_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Months saved as held that no captured report has, to be downloaded again."""
+    t = Tables(spark, folder)
+    return coverage.repair_month_state(t.month_masks, t.captures)
+
+
 def new_months(spark: SparkSession, folder: str) -> DataFrame:
     """Captured month rows not yet held; revisions of held months are ignored."""
     t = Tables(spark, folder)
@@ -303,6 +322,11 @@ def build_coordinate_index(spark: SparkSession, folder: str) -> DataFrame:
     return locations.coordinate_index(Tables(spark, folder).disclosures)
 
 
+def import_coordinate_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Older JSON coordinate indexes as one index table; the lowest document wins a well."""
+    return legacy.import_coordinate_index(Tables(spark, folder).index_docs)
+
+
 def lookup_index(spark: SparkSession, folder: str) -> DataFrame:
     """Listed well numbers looked up in the coordinate index by their 14-digit key."""
     t = Tables(spark, folder)
@@ -317,7 +341,7 @@ def read_api_list(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_well_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Coordinates of every listed well: land office pages first, then the disclosure index."""
     t = Tables(spark, folder)
-    return locations.resolve_well_locations(t.api_list, t.captures, t.disclosures)
+    return locations.resolve_well_locations(t.api_list, t.captures, locations.coordinate_index(t.disclosures))
 
 
 # --------------------------------------------------------------------------- analytics
@@ -379,11 +403,27 @@ def late_captures(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def operator_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """Per operator: leases and districts it runs by each lease's latest operator."""
+    """Per operator: its leases, districts and numbers and its latest month's volumes, by each lease's latest operator."""
     t = Tables(spark, folder)
     return reports.operator_portfolio(t.captures, t.lease_metadata)
 
 
+def operator_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators by number with their latest name, every spelling and how many leases they were named for."""
+    t = Tables(spark, folder)
+    return reports.operator_directory(t.captures, t.lease_metadata)
+
+
+def production_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every reported version of a lease month with the time it was current."""
+    return reports.production_history(Tables(spark, folder).captures)
+
+
+def lease_decline_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted monthly decline of gas and oil production per lease."""
+    return reports.lease_decline_rates(Tables(spark, folder).captures)
+
+
 def approx_distinct_wells_by_county(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct wells and exact filings per county code of the disclosures."""
     return approx.approx_distinct_wells_by_county(Tables(spark, folder).disclosures)
@@ -432,6 +472,16 @@ def stream_production(spark: SparkSession, folder: str) -> DataFrame:
     return run(spark, _capture_source(folder), work_dir(spark, "stream_production"), t.month_masks)
 
 
+def stream_production_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched monthly production table after streaming every capture (fresh state folder per run)."""
+    from leasekit.session import work_dir
+    from leasekit.streaming.production import stream_production_table as run
+
+    t = Tables(spark, folder)
+    return run(spark, _capture_source(folder), work_dir(spark, "stream_production_table"), t.lease_metadata,
+               t.counties, t.month_masks)
+
+
 def stream_capture_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     from leasekit.session import work_dir
     from leasekit.streaming.outcomes import stream_capture_outcomes as run

@@ -1,4 +1,4 @@
--- Per operator: leases and districts it runs and the numbers seen with its name, by each lease's latest operator.
+-- Per operator, by each lease's latest operator: leases, districts, all numbers seen with the name, latest month's volumes.
 WITH pc AS (
   SELECT capture_id, request_key, district, lease_number, well_type, fetched_at,
     district || '/' || CASE WHEN ltrim(lease_number, '0') = '' THEN '0' ELSE ltrim(lease_number, '0') END AS lease_key,
@@ -41,16 +41,29 @@ WITH pc AS (
 )
 , cap_ops AS (
   SELECT DISTINCT r.lease_key, r.capture_id, c.operator, c.operator_no
-  FROM month_rows r JOIN carried c USING (capture_id) WHERE c.operator IS NOT NULL AND r.lease_key IS NOT NULL
+  FROM month_rows r JOIN carried c USING (capture_id) WHERE c.operator IS NOT NULL
 ), page_op AS (
-  SELECT lease_key, arg_max({'operator': operator, 'operator_no': operator_no}, capture_id) AS o
-  FROM cap_ops GROUP BY lease_key
+  SELECT lease_key, arg_max(operator, capture_id) AS operator FROM cap_ops WHERE lease_key IS NOT NULL GROUP BY lease_key
 ), lease_op AS (
-  SELECT lease_key, o.operator, o.operator_no FROM page_op
+  SELECT lease_key, operator FROM page_op
   UNION ALL
-  SELECT m.lease_key, m.operator, m.operator_no FROM lease_metadata m
+  SELECT m.lease_key, m.operator FROM lease_metadata m
   WHERE m.operator IS NOT NULL AND NOT EXISTS (SELECT 1 FROM page_op p WHERE p.lease_key = m.lease_key)
+), numbers AS (
+  SELECT operator, list_sort(list_distinct(list(operator_no))) AS operator_nos
+  FROM (SELECT operator, operator_no FROM cap_ops UNION ALL SELECT operator, operator_no FROM lease_metadata)
+  WHERE operator_no IS NOT NULL GROUP BY operator
+), latest AS (
+  SELECT lease_key, period, arg_max(vol, (capture_id, row_pos)) AS vol FROM month_rows GROUP BY lease_key, period
+), by_month AS (
+  SELECT o.operator, l.period, sum(l.vol[1]) AS gas, sum(l.vol[3]) AS oil
+  FROM latest l JOIN lease_op o USING (lease_key) GROUP BY o.operator, l.period
+), newest AS (
+  SELECT operator, max(period) AS period, arg_max(gas, period) AS gas, arg_max(oil, period) AS oil FROM by_month GROUP BY operator
+), counts AS (
+  SELECT operator, count(DISTINCT lease_key) AS leases, count(DISTINCT split_part(lease_key, '/', 1)) AS districts
+  FROM lease_op GROUP BY operator
 )
-SELECT operator, count(DISTINCT lease_key) AS leases, count(DISTINCT split_part(lease_key, '/', 1)) AS districts,
-  coalesce(list_sort(list_distinct(list(operator_no) FILTER (WHERE operator_no IS NOT NULL))), []) AS operator_nos
-FROM lease_op GROUP BY operator
+SELECT c.operator, c.leases, c.districts, coalesce(n.operator_nos, []) AS operator_nos,
+  w.period AS latest_period, w.gas AS gas_production, w.oil AS oil_production
+FROM counts c LEFT JOIN numbers n USING (operator) LEFT JOIN newest w USING (operator)

@@ -34,6 +34,7 @@ DISCLOSURES = _schema(("row_no", L), ("APINumber", S), ("Latitude", S), ("Longit
                       ("JobStartDate", S), ("OperatorName", S), ("TotalBaseWaterVolume", S))
 
 API_LIST = _schema(("row_no", L), ("api_number", S))
+INDEX_DOCS = _schema(("doc_id", L), ("path", S), ("text", S))
 
 DISTRICTS = _schema(("district", S), ("form_code", S))
 COUNTIES = _schema(("county", S), ("fips", S))
@@ -43,7 +44,7 @@ SEARCHES_DONE = _schema(("district", S), ("pattern", S))
 TABLES = {
     "captures": CAPTURES, "leases": LEASES, "lease_metadata": LEASE_METADATA,
     "month_masks": MONTH_MASKS, "state_docs": STATE_DOCS, "disclosures": DISCLOSURES,
-    "api_list": API_LIST, "districts": DISTRICTS, "counties": COUNTIES,
+    "api_list": API_LIST, "index_docs": INDEX_DOCS, "districts": DISTRICTS, "counties": COUNTIES,
     "patterns": PATTERNS, "searches_done": SEARCHES_DONE,
 }
 

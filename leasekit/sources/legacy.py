@@ -8,7 +8,7 @@ checked before use; nothing is parsed in Python.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leasekit.functions.text import month_bit, month_index
@@ -111,11 +111,25 @@ def import_search_state(state_docs: DataFrame) -> DataFrame:
             .distinct())
 
 
-def coordinate_index_from_json(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """An older coordinate index saved as one JSON object ``{api: [lat, lon]}``."""
-    pair = F.col("p")
-    return (docs.select(F.explode_outer(F.from_json(text_col, "map<string, array<string>>")).alias("api_number", "p"))
-            .filter(F.col("api_number").isNotNull())
-            .select("api_number", F.get(pair, 0).try_cast("double").alias("latitude"),
-                    F.get(pair, 1).try_cast("double").alias("longitude"))
-            .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+def import_coordinate_index(docs: DataFrame) -> DataFrame:
+    """Older coordinate indexes, JSON objects of ``{api: [lat, lon]}``, as one index table.
+
+    An entry counts if its list holds exactly two members, each a JSON number
+    or the text of a plain decimal.  The lowest document with such an entry
+    decides a well; texts that hold no JSON object give nothing.
+    """
+    def number(item: Column) -> Column:
+        kind, text = F.schema_of_variant(item), F.try_variant_get(item, "$", "string")
+        numeric = kind.isin("BIGINT", "DOUBLE", "FLOAT") | kind.startswith("DECIMAL")
+        plain = (kind == "STRING") & text.rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
+        return F.when(numeric | plain, text.try_cast("double"))
+
+    pair = F.when(F.schema_of_variant("v").startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
+    entries = (docs.select("doc_id", F.explode_outer(F.from_json("text", "map<string,variant>")).alias("api_number", "v"))
+               .filter(F.col("api_number") != "")
+               .select("doc_id", "api_number", pair.alias("pair")).filter(F.size("pair") == 2)
+               .select("doc_id", "api_number", number(F.get("pair", F.lit(0))).alias("latitude"),
+                       number(F.get("pair", F.lit(1))).alias("longitude"))
+               .filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()))
+    return (entries.groupBy("api_number").agg(F.min(F.struct("doc_id", "latitude", "longitude")).alias("first"))
+            .select("api_number", "first.latitude", "first.longitude", "first.doc_id"))

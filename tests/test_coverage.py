@@ -93,10 +93,10 @@ def test_held_months_ignore_high_bits(spark):
 
 def test_select_production_keeps_rows_inside_each_request(spark):
     monthly = spark.createDataFrame(
-        [("A", dt.date(2019, 12, 1), 1.0), ("A", dt.date(2020, 1, 1), 2.0), ("A", dt.date(2021, 12, 1), 3.0),
-         ("A", dt.date(2022, 1, 1), 4.0), ("B", dt.date(2020, 6, 1), 5.0)],
+        [("01/7", dt.date(2019, 12, 1), 1.0), ("01/7", dt.date(2020, 1, 1), 2.0), ("01/7", dt.date(2021, 12, 1), 3.0),
+         ("01/7", dt.date(2022, 1, 1), 4.0), ("01/8", dt.date(2020, 6, 1), 5.0)],
         "lease_key string, period date, gas double")
-    requests = spark.createDataFrame([("A", dt.date(2020, 1, 1), dt.date(2021, 12, 31))],
+    requests = spark.createDataFrame([("01/007", dt.date(2020, 1, 1), dt.date(2021, 12, 31))],
                                      "lease_key string, start_date date, end_date date")
-    got = sorted(r.gas for r in coverage.select_production(monthly, requests).collect())
-    assert got == [2.0, 3.0]
+    got = sorted((r.lease_key, r.gas) for r in coverage.select_production(monthly, requests).collect())
+    assert got == [("01/007", 2.0), ("01/007", 3.0)]

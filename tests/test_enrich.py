@@ -134,7 +134,7 @@ def test_resolve_locations_land_first(spark):
     caps = captures(spark, [{"kind": "land", "api_number": "42003000010000", "body": "Lat/Lon: 30.0 / -101.0"},
                             {"kind": "land", "api_number": "42003000010000", "body": "Lat/Lon: 30.5 / -101.5 NAD27"},
                             {"kind": "land", "api_number": "77", "body": "Lat/Lon: none"}])
-    got = {r.row_no: tuple(r)[1:] for r in locations.resolve_well_locations(api_list, caps, disclosures).collect()}
+    got = {r.row_no: tuple(r)[1:] for r in locations.resolve_well_locations(api_list, caps, locations.coordinate_index(disclosures)).collect()}
     assert got == {1: ("42003000010000", 30.5, -101.5, "NAD27", "university_lands"),
                    2: ("42003000010000", 30.5, -101.5, "NAD27", "university_lands"),
                    3: ("5", 1.0, 2.0, "WGS84", "fracfocus"),

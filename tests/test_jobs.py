@@ -139,7 +139,7 @@ def test_discovery_quarantine_index_lookup_and_migration_jobs(spark, scratch_dir
     index = jobs.save_coordinate_index(spark, disclosures, f"{scratch_dir}/index")
     assert index.count() == 1
     api_list = table(spark, "api_list", [(1, "42003000010000"), (2, "77")])
-    located = jobs.run_lookup(spark, api_list, caps, disclosures, f"{scratch_dir}/loc")
+    located = jobs.run_lookup(spark, api_list, caps, f"{scratch_dir}/index", f"{scratch_dir}/loc")
     assert [tuple(r) for r in located.collect()] == [("42003000010000", "30.0", "-101.0", "NAD83", "university_lands"),
                                                      ("77", "1.0", "2.0", "WGS84", "fracfocus")]
     docs = table(spark, "state_docs", [(1, "lease_state", "/s.json", '{"leases": {"01/1": {"_county": "A", "2020": ["Jan"]}}}')])
