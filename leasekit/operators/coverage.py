@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasekit.functions.text import has_month, held_count, lease_key, month_bit, month_index, pad_left
-from leasekit.operators.attempts import resolve
-from leasekit.operators.pages import DATA, EMPTY, explode_rows, report_arrays
+from leasekit.operators.attempts import resolve, resolve_attempts
+from leasekit.operators.pages import DATA, EMPTY, VOLUMES, explode_rows, report_arrays, request_lease_key
 from leasekit.schemas import MONTH_MASKS
 from leasekit.session import bounded_broadcast
 from leasekit.sources.legacy import legacy_month_masks
@@ -49,8 +49,13 @@ def masks_from_months(rows: DataFrame, key: str = "lease_key", period: str = "pe
 
 
 def capture_month_masks(captures: DataFrame) -> DataFrame:
-    """Month coverage rebuilt from captured reports alone."""
-    return masks_from_months(chosen_month_rows(captures))
+    """Month coverage rebuilt from captured reports alone; of a report, only its lease and months are shuffled."""
+    reports = report_arrays(captures, with_failed=True).select(
+        "request_key", "kind", "attempt", "capture_id", "outcome", request_lease_key().alias("lease_key"),
+        F.col("rows.period").alias("months"))
+    decided = resolve(reports, payload=["lease_key", "months"]).filter(F.col("outcome") == DATA)
+    return masks_from_months(decided.select("lease_key", F.explode_outer("months").alias("period"))
+                             .filter(F.col("period").isNotNull()))
 
 
 def merge_mask_tables(*tables: DataFrame) -> DataFrame:
@@ -183,15 +188,13 @@ def first_per_month(rows: DataFrame, cols: list[str]) -> DataFrame:
             .select("lease_key", "period", "f.capture_id", "f.row_pos", *[f"f.{c}" for c in cols]))
 
 
-VOLUMES = ["gas_production", "gas_disposition", "oil_production", "oil_disposition"]
-
-
 def new_months(captures: DataFrame, masks: DataFrame, incremental: bool = True) -> DataFrame:
-    """Captured month rows whose month is not yet held; revisions of held months are ignored."""
-    rows = chosen_month_rows(captures)
-    if incremental:
-        rows = drop_held(rows, masks)
-    return first_per_month(rows, VOLUMES).select("lease_key", "period", "capture_id", *VOLUMES)
+    """Captured month rows whose month is not yet held; revisions of held months are ignored.
+
+    Rows are reduced to one per lease and month before they meet the masks.
+    """
+    months = first_per_month(chosen_month_rows(captures), VOLUMES).select("lease_key", "period", "capture_id", *VOLUMES)
+    return drop_held(months, masks) if incremental else months
 
 
 def state_stats(metadata: DataFrame, masks: DataFrame) -> DataFrame:
@@ -213,9 +216,8 @@ def run_summary(captures: DataFrame, masks: DataFrame, incremental: bool = True)
     ``ok`` is a data outcome with at least one new row; ``empty`` also covers
     data with nothing new; ``skip``, ``retry`` and ``failed`` are errors.
     """
-    reports = chosen_reports(captures)
-    rows = new_months_with_capture(captures, masks, incremental)
-    per_capture = rows.groupBy("capture_id").agg(F.count("*").alias("n"))
+    reports = resolve_attempts(captures.filter(F.col("kind") == "production"))
+    per_capture = new_months(captures, masks, incremental).groupBy("capture_id").agg(F.count("*").alias("n"))
     joined = reports.join(per_capture, "capture_id", "left").select(
         "outcome", F.coalesce("n", F.lit(0)).alias("n"))
     o = F.col("outcome")
@@ -227,13 +229,6 @@ def run_summary(captures: DataFrame, masks: DataFrame, incremental: bool = True)
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("new_records"))
 
 
-def new_months_with_capture(captures: DataFrame, masks: DataFrame, incremental: bool = True) -> DataFrame:
-    rows = chosen_month_rows(captures)
-    if incremental:
-        rows = drop_held(rows, masks)
-    return first_per_month(rows, [])
-
-
 def coverage_holes(masks: DataFrame) -> DataFrame:
     """Runs of missing months inside each lease's held span, for backfills.
 

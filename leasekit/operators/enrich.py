@@ -17,7 +17,7 @@ from leasekit.functions import patterns as P
 from leasekit.functions.html import after, elements
 from leasekit.functions.text import blank_to_null, pad_left, per_jvm, strip_ws
 from leasekit.operators.coverage import VOLUMES, chosen_month_rows, drop_held
-from leasekit.operators.pages import first_linked_well, gis_pair, operator_pair, report_arrays, request_lease_key
+from leasekit.operators.pages import fence, first_linked_well, gis_pair, operator_pair, report_arrays, request_lease_key
 from leasekit.session import bounded_broadcast
 
 COUNTY_LIMIT = 10_000
@@ -54,37 +54,26 @@ def _county_inputs() -> list[Column]:
 def _resolve_counties(pages_: DataFrame, counties: DataFrame) -> DataFrame:
     """``county, fips`` of every county page row (null for other rows), the other columns kept.
 
-    The cell match is a broadcast equi-join with the fixed county table;
-    only county pages without one scan their text against each county name
-    (a cheap substring test first, then the exact pattern), and the lowest
-    code among those wins.  One row per input row comes out.
+    The fixed county table, of ``COUNTY_LIMIT`` rows at most, travels as one
+    array in order of code, so a page is matched in its own row.  Only county
+    pages without a cell match scan their text against each county name (a
+    cheap substring test first, then the exact pattern); the lowest code wins.
     """
-    dims = bounded_broadcast(counties.select("county", "fips"), COUNTY_LIMIT)
-    c = _county_columns(tuple(x for x in pages_.columns if x not in ("cell", "body_text")))
-    direct = dims.select(*c["direct"])
-    named = dims.select(*c["named"])
-    j = pages_.join(direct, "cell", "left").join(named, c["fallback_match"], "left")
-    # Only county pages that fell back can have several rows here; the rest pass one row each.
-    return j.groupBy("capture_id").agg(*c["aggs"]).select(*c["out"])
+    table = F.sort_array(F.collect_list(F.when(F.col("county").isNotNull(), F.struct("fips", "county"))))
+    small = F.when(F.count("*") <= COUNTY_LIMIT, table).otherwise(F.raise_error(F.lit("the county table is too large")))
+    found, keep = _county_match(), [c for c in pages_.columns if c not in ("cell", "body_text")]
+    return (pages_.withColumn("_counties", counties.agg(small.alias("counties")).scalar())
+            .withColumn("_county", fence(found)).select(*keep, "_county.county", "_county.fips"))
 
 
 @per_jvm
-def _county_columns(keep: tuple) -> dict:
-    """Column expressions of ``_resolve_counties`` for pages carrying ``keep``, built once."""
-    pattern = F.concat(F.lit(r"\Q"), F.col("_name"), F.lit(r"\E\s*[\d,]"))
-    found = F.when(F.col("_fips").isNotNull(), F.struct(F.col("cell").alias("county"), F.col("_fips").alias("fips")))
-    fallback = F.min(F.when(F.col("_nfips").isNotNull(),
-                            F.struct(F.col("_nfips").alias("fips"), F.col("_name").alias("county"))))
-    return {
-        "direct": [F.col("county").alias("cell"), F.col("fips").alias("_fips")],
-        "named": [F.col("county").alias("_name"), F.col("fips").alias("_nfips")],
-        "fallback_match": ((F.col("kind") == "county") & F.col("_fips").isNull()
-                           & F.col("body_text").contains(F.col("_name")) & F.regexp_like(F.col("body_text"), pattern)),
-        "aggs": [*[F.any_value(x).alias(x) for x in keep if x != "capture_id"],
-                 F.any_value(found).alias("_d"), fallback.alias("_f")],
-        "out": [*[F.col(x) for x in keep], F.coalesce(F.col("_d.county"), F.col("_f.county")).alias("county"),
-                F.coalesce(F.col("_d.fips"), F.col("_f.fips")).alias("fips")],
-    }
+def _county_match() -> Column:
+    """The entry of ``_counties`` that a page names, by its cell or else by its text."""
+    text = F.col("body_text")
+    by_cell = F.get(F.filter("_counties", lambda c: c["county"] == F.col("cell")), 0)
+    by_text = F.get(F.filter("_counties", lambda c: F.contains(text, c["county"]) & F.regexp_like(
+        text, F.concat(F.lit(r"\Q"), c["county"], F.lit(r"\E\s*[\d,]")))), 0)
+    return F.when(F.col("kind") == "county", F.coalesce(by_cell, by_text))
 
 
 def metadata_updates(captures: DataFrame, counties: DataFrame) -> DataFrame:
@@ -248,12 +237,12 @@ def production_table(captures: DataFrame, metadata: DataFrame, counties: DataFra
 def enriched_months(rows: DataFrame, metadata: DataFrame, counties: DataFrame,
                     masks: DataFrame | None = None) -> DataFrame:
     """Month rows of deciding reports (with their ``header``) as ``production_table`` returns them."""
-    if masks is not None:
-        rows = drop_held(rows, masks)
     cols = ["header", "well_type", "operator", "operator_no", "field", "field_no", *VOLUMES]
     first = F.min(F.struct("capture_id", "row_pos", *[F.col(c) for c in cols]))
     months = (rows.groupBy("lease_key", "period").agg(first.alias("f"))
               .select("lease_key", "period", *[F.col(f"f.{c}").alias(c) for c in cols]))
+    if masks is not None:
+        months = drop_held(months, masks)
     meta = metadata.select(
         "lease_key", "county", F.col("lat").alias("latitude"), F.col("lon").alias("longitude"), "datum",
         F.col("operator").alias("m_operator"), F.col("operator_no").alias("m_operator_no"))

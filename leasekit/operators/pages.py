@@ -18,6 +18,7 @@ from leasekit.functions.text import (blank_to_null, clean_cell, is_numeric, leas
                                      pad_left, per_jvm, strip_ws, strip_zeros, to_decimal, to_volume)
 
 RETRY, EMPTY, FAILED, DATA = "retry", "empty", "failed", "data"
+VOLUMES = ["gas_production", "gas_disposition", "oil_production", "oil_disposition"]
 
 
 # --------------------------------------------------------------------------- classify
@@ -151,10 +152,20 @@ def _report_stages() -> dict:
         F.when(wide, blank_to_null(cell(7))).alias("field_no")))
     last = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
                                "well_type", "fetched_at")]
-    last += [fence(F.col("rows")).alias("rows"), fence(carry).alias("carry"), F.col("outcome"), F.col("header")]
+    last += [fence(F.transform("rows", _month_figures)).alias("rows"), fence(carry).alias("carry"), F.col("outcome"), F.col("header")]
     return {"first": first, "labelled": labelled, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
 
 
+def _month_figures(row: Column) -> Column:
+    """A counting row's month and volumes as values, so that no cell text travels further."""
+    cells = row["cells"]
+    numeric = [is_numeric(F.get(cells, i)) for i in range(4)]
+    volumes = [to_volume(F.get(cells, i)).alias(name) for i, name in enumerate(VOLUMES)]
+    return F.struct(row["pos"].alias("pos"), F.make_date(row["yr"].cast("int"), month_index(row["mon"]), F.lit(1)).alias("period"),
+                    *volumes, (~(numeric[0] & numeric[1] & numeric[2] & numeric[3])).alias("volumes_coerced"),
+                    F.size(cells).alias("n_cells"))
+
+
 def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
     """One row per counting month row with volumes, coercion flag and carried operator."""
     # explode_outer plus a null filter: a plain explode makes the optimizer add
@@ -167,10 +178,6 @@ def explode_rows(arrays: DataFrame, *keep: str) -> DataFrame:
 def _row_columns(keep: tuple) -> tuple[list, list]:
     """The generator projection and the per-row projection of ``explode_rows``, built once."""
     r = F.col("r")
-    cells = r["cells"]
-    vols = [to_volume(F.get(cells, i)) for i in range(4)]
-    coerced = ~(is_numeric(F.get(cells, 0)) & is_numeric(F.get(cells, 1))
-                & is_numeric(F.get(cells, 2)) & is_numeric(F.get(cells, 3)))
     applies = F.col("carry").isNotNull() & (r["pos"] >= F.col("carry.from_pos"))
     carried = [F.when(applies, F.col(f"carry.{c}")).alias(c)
                for c in ("operator", "operator_no", "field", "field_no")]
@@ -178,10 +185,7 @@ def _row_columns(keep: tuple) -> tuple[list, list]:
     kept = [F.col(c) for c in keep]
     generate = [*base, F.col("carry"), *kept, F.explode_outer("rows").alias("r")]
     rows = [*base, *kept, request_lease_key().alias("lease_key"), r["pos"].alias("row_pos"),
-            F.make_date(r["yr"].cast("int"), month_index(r["mon"]), F.lit(1)).alias("period"),
-            vols[0].alias("gas_production"), vols[1].alias("gas_disposition"),
-            vols[2].alias("oil_production"), vols[3].alias("oil_disposition"),
-            coerced.alias("volumes_coerced"), F.size(cells).alias("n_cells"), *carried]
+            *[r[c].alias(c) for c in ("period", *VOLUMES, "volumes_coerced", "n_cells")], *carried]
     return generate, rows
 
 
@@ -236,7 +240,7 @@ def report_headers(captures: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------- search pages
-def _search_matches() -> Column:
+def search_matches() -> Column:
     """Leases of a page: from values ``NUMBER^0^NAME^1^TYPE^2^DISTRICT^3^..``, else from what is displayed."""
     values = F.transform(F.regexp_extract_all("body", F.lit(P.ATTRIBUTE_VALUE), 1), lambda v: F.split(v, r"\^"))
     leases = F.filter(values, lambda v: (F.size(v) == 9) & v[0].rlike("^[0-9]+$") & (v[2] != "")
@@ -251,11 +255,11 @@ def _search_matches() -> Column:
     return F.when(F.size(options) > 0, options).otherwise(display)
 
 
-def hits_from_pages(pages: DataFrame) -> DataFrame:
-    """Lease hits of search pages: option values, else display texts typed ``Unknown``."""
+def explode_hits(pages: DataFrame) -> DataFrame:
+    """One row per lease of each search page's ``hits``, as ``search_matches`` found them."""
     h = F.col("h")
     return (pages
-            .select("capture_id", "pattern", F.posexplode_outer(_search_matches()).alias("position", "h"))
+            .select("capture_id", "pattern", F.posexplode_outer("hits").alias("position", "h"))
             .filter(F.col("position").isNotNull())
             .select("capture_id", F.col("position").cast("int").alias("position"), "pattern",
                     strip_zeros(h["n"]).alias("lease_number"), h["d"].alias("district"),
@@ -266,7 +270,7 @@ def search_hits(captures: DataFrame) -> DataFrame:
     """Lease hits of search pages fetched without error or alert; no deduplication."""
     pages = captures.filter((F.col("kind") == "search") & F.col("error").isNull()
                             & F.col("alert_text").isNull())
-    return hits_from_pages(pages)
+    return explode_hits(pages.select("capture_id", "pattern", search_matches().alias("hits")))
 
 
 # --------------------------------------------------------------------------- roster and landing pages
@@ -333,7 +337,8 @@ def latest_district_links(captures: DataFrame) -> DataFrame:
         word = F.regexp_extract(a["text"], P.DISTRICT_WORD, 1)
         return F.when(word.rlike("^[0-9]+$"), pad_left(word, 2)).otherwise(F.upper(word))
 
-    links = F.transform(links, lambda a: F.struct(code(a).alias("district"), a["href"].alias("href")))
+    parsed = F.transform(links, lambda a: F.struct(code(a).alias("district"), a["href"].alias("href")))
+    links = F.col("links")
     codes = F.transform(links, lambda a: a["district"])
     repeated = F.transform(codes, lambda c, i: F.array_contains(F.slice(codes, 1, i), c))
     cut = F.array_position(repeated, True)
@@ -342,6 +347,7 @@ def latest_district_links(captures: DataFrame) -> DataFrame:
     link = F.col("link")
     return (captures
             .filter((F.col("kind") == "landing") & F.col("error").isNull())
+            .select("capture_id", "url", fence(parsed).alias("links"))  # the page is parsed once, not for each link
             .select("capture_id", "url", F.explode_outer(kept).alias("link"))
             .filter(F.col("link").isNotNull())
             .select("capture_id", link["district"].alias("district"),

@@ -123,18 +123,16 @@ def capture_operators(captures: DataFrame) -> DataFrame:
     """The operator each production report sets (first row with six or more cells)."""
     return (report_arrays(captures)
             .filter(F.col("carry.operator").isNotNull())
-            .select("capture_id", request_lease_key().alias("lease_key"), "district",
+            .select("capture_id", "fetched_at", request_lease_key().alias("lease_key"), "district",
                     F.col("carry.operator").alias("operator"), F.col("carry.operator_no").alias("operator_no")))
 
 
 def operator_changes(captures: DataFrame) -> DataFrame:
     """Report captures whose operator differs from the lease's previous report."""
-    ops = capture_operators(captures).select("lease_key", "capture_id", "operator")
+    ops = capture_operators(captures).select("lease_key", "capture_id", "fetched_at", "operator")
     with_prev = previous_value(ops, "lease_key", "capture_id", "operator", "previous_operator")
-    fetched = captures.select("capture_id", "fetched_at")
     return (with_prev.filter(F.col("previous_operator").isNotNull()
                              & (F.col("previous_operator") != F.col("operator")))
-            .join(fetched, "capture_id")
             .select("lease_key", "capture_id", "fetched_at", "previous_operator", "operator"))
 
 

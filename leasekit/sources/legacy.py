@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from leasekit.functions.text import month_bit, month_index
 
-LEASE_STATE_SCHEMA = "struct<leases: map<string, map<string, string>>>"
-
-
-def _lease_fields(state_docs: DataFrame) -> DataFrame:
-    """``doc_id, lease_key, fields`` for every lease of every lease-state document."""
-    parsed = F.from_json("text", LEASE_STATE_SCHEMA)
+def _lease_fields(state_docs: DataFrame, values: str) -> DataFrame:
+    """``doc_id, lease_key, fields`` for every lease of every lease-state document, with values of one type."""
+    parsed = F.from_json("text", f"struct<leases: map<string, map<string, {values}>>>")
     return (state_docs.filter(F.col("kind") == "lease_state")
             .select("doc_id", F.explode_outer(parsed["leases"]).alias("lease_key", "fields"))
             .filter(F.col("lease_key").isNotNull()))
@@ -32,11 +29,12 @@ def legacy_month_masks(state_docs: DataFrame, lowest_doc_wins: bool = True) -> D
     masks are dropped.  With ``lowest_doc_wins`` one document decides each
     lease and year; otherwise every document's mask is returned for OR-ing.
     """
-    names = F.from_json("v", "array<string>")
+    items = F.when(F.schema_of_variant("v").startswith("ARRAY"), F.try_variant_get("v", "$", "array<variant>"))
+    names = F.transform(items, lambda item: F.try_variant_get(item, "$", "string"))
     mask = F.aggregate(names, F.lit(0),
                        lambda acc, n: acc.bitwiseOR(
                            F.coalesce(month_bit(month_index(n)), F.lit(0))))
-    rows = (_lease_fields(state_docs)
+    rows = (_lease_fields(state_docs, "variant")
             .select("doc_id", "lease_key", F.explode_outer("fields").alias("k", "v"))
             .filter(F.col("k").rlike("^[0-9]+$"))
             .select("doc_id", "lease_key", F.col("k").try_cast("int").alias("year"),
@@ -64,7 +62,7 @@ def legacy_metadata(state_docs: DataFrame) -> DataFrame:
         f["_county"].alias("county"), f["_api_id"].alias("api_id"), f["_operator"].alias("operator"),
         f["_operator_no"].alias("operator_no"), f["_lat"].try_cast("double").alias("lat"),
         f["_lon"].try_cast("double").alias("lon"))
-    rows = (_lease_fields(state_docs).select("doc_id", "lease_key", values.alias("v"))
+    rows = (_lease_fields(state_docs, "string").select("doc_id", "lease_key", values.alias("v"))
             .filter(F.col("v.county").isNotNull() | F.col("v.api_id").isNotNull()
                     | F.col("v.operator").isNotNull() | F.col("v.lat").isNotNull()))
     return (rows.groupBy("lease_key").agg(F.min(F.struct("doc_id", "v")).alias("f"))
