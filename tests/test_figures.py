@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from builders import captures, month_row, report, table
+from builders import captures, page, table, volumes
 from helpers import spark_rows
 from leasekit.operators import catalog, coverage, enrich, reports
 from leasekit.sources import legacy
@@ -14,14 +14,6 @@ from leasekit.streaming.production import held_masks, rows_without_lease, stream
 JAN, FEB, MAR, APR = (dt.date(2020, m, 1) for m in (1, 2, 3, 4))
 
 
-def page(number: str | None, *rows: str, **fields) -> dict:
-    return {"kind": "production", "district": "01", "lease_number": number, "body": report(list(rows)), **fields}
-
-
-def volumes(label: str, gas: float, oil: float, *more: str) -> str:
-    return month_row(label, str(gas), "0", str(oil), "0", *more)
-
-
 def test_history_puts_late_captures_in_their_place(spark):
     day = dt.datetime(2021, 1, 1)
     times = [day, day + dt.timedelta(days=3), day + dt.timedelta(days=1), day + dt.timedelta(days=4)]
