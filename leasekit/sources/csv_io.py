@@ -40,10 +40,10 @@ def _with_file_order(spark: SparkSession, paths: str | list[str], columns: list[
 
     The first row of every file is its header; a column that it lacks is null.
     Rows of one split arrive in file order and splits are ordered by their
-    start offset, both taken at the scan.
+    start offset, both taken at the scan.  All rows are numbered in one
+    distributed sort, so a large file is never one task's work.
     """
-    from pyspark.sql import Window
-
+    from leasekit.operators.sequence import with_sequence
     from leasekit.session import bounded_broadcast
 
     cells = [f"_c{i}" for i in range(MAX_COLUMNS)]
@@ -53,8 +53,10 @@ def _with_file_order(spark: SparkSession, paths: str | list[str], columns: list[
     headers = raw.groupBy("source_file").agg(F.min_by("_cells", "_at").alias("_header"), F.min("_at").alias("_first"))
     rows = raw.join(bounded_broadcast(headers), "source_file").filter("_at > _first")
     named = [F.get("_cells", F.array_position("_header", c).cast("int") - 1).alias(c) for c in columns]
-    in_file = Window.partitionBy("source_file").orderBy("_at")
-    return rows.select(*named, "source_file", F.row_number().over(in_file).cast("long").alias("line_no"))
+    numbered = with_sequence(rows.select(*named, "source_file", "_at"), ["source_file", "_at"], "_seq")
+    starts = numbered.groupBy("source_file").agg(F.min("_seq").alias("_start"))
+    return (numbered.join(bounded_broadcast(starts), "source_file")
+            .select(*columns, "source_file", (F.col("_seq") - F.col("_start") + 1).alias("line_no")))
 
 
 def read_api_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
