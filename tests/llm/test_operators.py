@@ -200,6 +200,18 @@ def test_likelihoods_count_words_exactly(spark, docs, empty):
     assert language_model.score_texts(empty, F.lit(False), ranks).count() == 0
 
 
+def test_every_training_text_is_learned_from(spark, scratch_dir):
+    ranks = language_model.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
+
+    def weights(changed):
+        rows = [(i, ("other " if i == changed else "usual ") * 2_000, i == 3) for i in range(4)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, held boolean").coalesce(1)
+        parts = language_model._slices(docs, f"{scratch_dir}/{changed}")
+        return attention.to_bytes(language_model._train(docs, parts, ranks))
+
+    assert weights(2) != weights(None)
+
+
 def test_quality_is_learned(spark, docs, empty):
     rows = [(i, " ".join(RANDOM.choices(["some", "plain", "words", "here"], k=30)) if i % 3 else "BUY!! NOW!! " * 12, "en",
              f"s{i % 4}", 300) for i in range(900)]
