@@ -212,6 +212,13 @@ def test_every_training_text_is_learned_from(spark, scratch_dir):
     assert weights(2) != weights(None)
 
 
+def test_likelihoods_of_all_texts_add_up_to_one_at_most(spark):
+    ranks = language_model.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
+    docs = spark.createDataFrame([(i, f"w{i}") for i in range(2_000)], "doc_id long, text string").coalesce(1)
+    rows = language_model.score_texts(docs, F.col("doc_id") > 0, ranks).collect()
+    assert 0 < sum(10 ** r.score for r in rows) <= 1
+
+
 def test_quality_is_learned(spark, docs, empty):
     rows = [(i, " ".join(RANDOM.choices(["some", "plain", "words", "here"], k=30)) if i % 3 else "BUY!! NOW!! " * 12, "en",
              f"s{i % 4}", 300) for i in range(900)]
