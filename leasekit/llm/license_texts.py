@@ -36,10 +36,18 @@ EQUIVALENT = {
 }
 
 
+# A copyright notice, as opposed to wording such as "the above copyright notice" that a line break cuts: it
+# begins a line or follows the title, and has a sign, a year or its own paragraph.  It ends with the line or
+# where the licence's wording begins.
+_YEAR = r"(?:(?:19|20)\d\d|year|yyyy)\b"
+_NOTICE = (r"(?m)(^|\blicen[sc]e\b)[^\w\n]*?(?:copyright[^\w\n]*(?:\(c\)|©)|copyright\b[^\n]{0,200}?\b" + _YEAR
+           + r"|(?:\(c\)|©)[^\w\n]*" + _YEAR + r"|(?<=\A|\n[ \t\r]{0,9}\n)copyright\b|all rights reserved[^\w\n]*$)"
+           r"[^\n]*?(?=$|\bpermission (?:is hereby granted|to use)|\bredistribution and use|\bthis software is provided)")
+
+
 def canonical(text: str) -> Column:
-    """A text's words in lower case and one spelling, without punctuation and copyright lines."""
-    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))),
-                             r"(?m)^\W*(copyright|\(c\)|©|all rights reserved)[^\n]*$", "")
+    """A text's words in lower case and one spelling, without punctuation and copyright notices."""
+    lines = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), _NOTICE, "$1 ")
     words = F.trim(F.regexp_replace(lines, r"[^\p{L}\p{N}]+", " "))
     for other, usual in EQUIVALENT.items():
         words = F.replace(words, F.lit(other), F.lit(usual))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -243,6 +244,19 @@ def test_license_copies_are_found(spark, docs, empty):
     assert license_texts.find_licenses(empty, known).count() == 0
 
 
+def test_licenses_are_found_in_any_line_width(spark):
+    known = license_texts.known_licenses(spark)
+    copies = []
+    for name, text in known.collect():
+        for notice in ("Copyright (c) 2020 Someone, Inc.", "Copyright 2019-2021 The Authors. All rights reserved.", "Copyright The Authors"):
+            own = re.sub(r"(?m)^(Copyright )?\([cC]\) <year>.*$", notice, text)
+            copies += [(name, "\n\n".join(textwrap.fill(part, width) for part in own.split("\n\n"))) for width in range(60, 101)]
+        copies.append((name, " ".join(text.split())))
+    rows = [(i, text) for i, (_, text) in enumerate(copies)]
+    found = license_texts.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert [(r.doc_id, r.license_id) for r in found if r.license_id != copies[r.doc_id][0]] == []
+
+
 def test_pieces_decode_to_the_text(spark, docs, empty):
     model = unigram.default_model()
     found = unigram.decode_pieces(unigram.encode_pieces(docs, model, ranked=True), model).collect()
