@@ -65,22 +65,38 @@ def reply_links(levels: DataFrame) -> DataFrame:
 
     A quotation belongs to the latest earlier message that said the same and
     quoted the same; failing that, that said the same; failing that, that has
-    the most of the quoted lines.
+    the most of the quoted lines.  For the last, the latest messages with each
+    line and with each two successive lines are compared by all lines they hold.
     """
     said, quoted, deeper = (_levelled(_at_level(level)) for level in range(3))
-    parts = levels.select("message_id", "lines", said.alias("said"), quoted.alias("quoted"), deeper.alias("deeper"))
 
     def lines(level: int) -> Column:
         own = F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: _levelled(line["said"]))
-        return F.transform(F.array_distinct(F.filter(own, lambda line: line != "")), lambda line: _keys(LINE, line))
+        return F.filter(own, lambda line: line != "")
 
+    def runs(name: str) -> Column:
+        pairs = F.transform(name, lambda line, i: F.concat_ws("\n", line, F.get(F.col(name), i + 1)))
+        return F.transform(F.array_distinct(F.concat(name, pairs)), lambda run: _keys(LINE, run))
+
+    parts = levels.select("message_id", said.alias("said"), quoted.alias("quoted"), deeper.alias("deeper"),
+                          lines(0).alias("own"), lines(1).alias("cited"))
     told = parts.filter("said != ''").select("message_id", F.col("message_id").alias("source"), F.explode(F.concat(
-        F.array(_keys(BOTH, F.col("said"), F.col("quoted")), _keys(TEXT, F.col("said"))), lines(0))).alias("k"))
+        F.array(_keys(BOTH, F.col("said"), F.col("quoted")), _keys(TEXT, F.col("said"))), runs("own"))).alias("k"))
     asked = parts.filter("quoted != ''").select("message_id", F.lit(None).cast("long").alias("source"), F.explode(
-        F.concat(F.array(_keys(BOTH, F.col("quoted"), F.col("deeper")), _keys(TEXT, F.col("quoted"))), lines(1))).alias("k"))
+        F.concat(F.array(_keys(BOTH, F.col("quoted"), F.col("deeper")), _keys(TEXT, F.col("quoted"))), runs("cited"))).alias("k"))
     found = _latest_before(told.union(asked).select("message_id", "source", "k.*"))
-    counted = found.groupBy("message_id", "way", "reply_to").count()
-    return counted.groupBy("message_id").agg(F.max_by("reply_to", F.struct("way", "count", "reply_to")).alias("reply_to"))
+    best = found.groupBy("message_id").agg(F.max("way").alias("way"), F.max_by("reply_to", "way").alias("whole"),
+                                           F.collect_set("reply_to").alias("latest"))
+    tried = best.select("message_id", F.explode(
+        F.when(F.col("way") > LINE, F.array("whole")).otherwise(F.col("latest"))).alias("reply_to"))
+
+    def hashed(name: str) -> Column:
+        return F.transform(name, lambda line: F.xxhash64(line)).alias(name)
+
+    held = (tried.join(parts.select("message_id", hashed("cited")), "message_id")
+            .join(parts.select(F.col("message_id").alias("reply_to"), hashed("own")), "reply_to")
+            .select("message_id", "reply_to", F.size(F.array_intersect("cited", "own")).alias("count")))
+    return held.groupBy("message_id").agg(F.max_by("reply_to", F.struct("count", "reply_to")).alias("reply_to"))
 
 
 def conversations(messages: DataFrame) -> DataFrame:

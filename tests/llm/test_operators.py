@@ -174,6 +174,14 @@ def test_conversations_are_rebuilt_from_quotations(spark):
         (1, 3, 4, 3, "Agreed"), (5, 0, 5, None, "Hello"), (5, 1, 6, 5, "Welcome"), (7, 0, 7, None, "")]
 
 
+def test_replies_go_to_the_message_with_most_quoted_lines(spark):
+    # Invented mails; later ones share a greeting, or single lines, with the one that is answered.
+    mails = [(1, "Hi all,\nServer down.\nMore details."), (2, "Hi all,\nLunch?"), (3, "Looking\n> Hi all,\n> Server down."),
+             (4, "Red\nGreen\nBlue\nGrey"), (5, "Red\nsky"), (6, "Green\ntea"), (7, "Blue\nsea"), (8, "Yes\n> Red\n> Green\n> Blue")]
+    rows = quotations.conversations(spark.createDataFrame(mails, "message_id long, text string")).collect()
+    assert {r.message_id: r.reply_to for r in rows if r.reply_to} == {3: 1, 8: 4}
+
+
 def test_attention_probabilities_add_up_to_one():
     weights, end = attention.new_weights(2), attention.CODES - 1
     start = np.array([end, 5, 9, 700], np.int32)
