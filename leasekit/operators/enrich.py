@@ -144,6 +144,17 @@ def _upsert_columns() -> dict:
     }
 
 
+def newest_updates(updates: DataFrame) -> DataFrame:
+    """The updates that still count when later ones follow: of each lease, the newest one for every column group."""
+    groups = ["county", "api_id", "operator", "coords"]
+    newest = updates.groupBy("lease_key").agg(
+        *[F.max(F.when(F.col(g).isNotNull(), F.struct("capture_id", g))).alias(g) for g in groups])
+    nulls = {g: F.lit(None).cast(updates.schema[g].dataType) for g in groups}
+    rows = [F.when(F.col(g).isNotNull(), F.struct(F.col(f"{g}.capture_id").alias("capture_id"), F.col("lease_key"), *[
+        (F.col(f"{g}.{g}") if h == g else nulls[h]).alias(h) for h in groups])) for g in groups]
+    return newest.select(F.explode(F.array_compact(F.array(*rows))).alias("u")).select(*[f"u.{c}" for c in updates.columns])
+
+
 def upsert_metadata(metadata: DataFrame, captures: DataFrame, counties: DataFrame) -> DataFrame:
     """Metadata state after applying every lookup page, in capture order."""
     return apply_updates(metadata, metadata_updates(captures, counties))

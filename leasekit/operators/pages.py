@@ -109,7 +109,8 @@ def report_arrays(captures: DataFrame, with_failed: bool = False) -> DataFrame:
               .filter(keep)
               .select(*s["first"])
               .withColumn("_labelled", s["labelled"]).drop("_trs")
-              .withColumn("_counting", s["counting"]).drop("_labelled")
+              .withColumn("_placed", s["placed"]).drop("_labelled")
+              .withColumn("_counting", s["counting"]).drop("_placed")
               .withColumn("rows", s["rows"]).drop("_counting")
               .withColumn("_setter", s["setter"]))
     return staged.select(*s["last"])
@@ -124,16 +125,18 @@ def _report_stages() -> dict:
               F.transform(elements(F.col("body"), "tr"), lambda r: elements(r, "td")).alias("_trs")]
     labelled = F.transform("_trs", lambda cells: F.struct(F.transform(cells, _month_of).alias("months"),
                                                           cells.alias("cells")))
+    # Where a row's month cell is, found once; 0 if it has none.
+    placed = F.transform("_labelled", lambda x: F.struct(
+        F.array_position(F.transform(x["months"], lambda m: m != ""), True).cast("int").alias("at"),
+        x["months"].alias("months"), x["cells"].alias("cells")))
 
     def month_row(x: Column) -> Column:
-        label = F.get(F.filter(x["months"], lambda m: m != ""), 0)
-        rest = F.filter(x["cells"], lambda c, i: (i >= F.array_position(x["months"], label))
-                        & ~F.contains(c, F.lit("<")))
+        label = F.get(x["months"], x["at"] - 1)
+        rest = F.filter(F.slice(x["cells"], x["at"] + 1, F.size(x["cells"])), lambda c: ~F.contains(c, F.lit("<")))
         return F.struct(F.substring(label, 1, 3).alias("mon"), F.right(label, F.lit(4)).alias("yr"),
                         F.transform(rest, clean_cell).alias("cells"))
 
-    dated = F.filter("_labelled", lambda x: F.exists(x["months"], lambda m: m != ""))
-    counting = F.filter(F.transform(dated, month_row), lambda x: F.size(x["cells"]) >= 4)
+    counting = F.filter(F.transform(F.filter("_placed", lambda x: x["at"] > 0), month_row), lambda x: F.size(x["cells"]) >= 4)
     rows = F.transform("_counting", lambda x, i: F.struct(
         i.alias("pos"), x["mon"].alias("mon"), x["yr"].alias("yr"), x["cells"].alias("cells")))
     setter_of = F.get(F.filter("rows", lambda x: F.size(x["cells"]) >= 6), 0)
@@ -153,7 +156,7 @@ def _report_stages() -> dict:
     last = [F.col(c) for c in ("capture_id", "request_key", "kind", "attempt", "district", "lease_number",
                                "well_type", "fetched_at")]
     last += [fence(F.transform("rows", _month_figures)).alias("rows"), fence(carry).alias("carry"), F.col("outcome"), F.col("header")]
-    return {"first": first, "labelled": labelled, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
+    return {"first": first, "labelled": labelled, "placed": placed, "counting": counting, "rows": rows, "setter": setter_of, "last": last}
 
 
 def _month_figures(row: Column) -> Column:
@@ -219,7 +222,8 @@ def header_struct() -> Column:
 
     The name runs from ``Lease Name:`` to the next comma; the well number is
     the leading digits of the token after ``Well No:`` on the same line
-    (``5H`` gives ``5``); the district is the first ``District`` code.
+    (``5H`` gives ``5``); the district is the first code that follows the word
+    ``District`` and white space.
     Missing pieces are null.
     """
     body = F.col("body")
@@ -228,7 +232,14 @@ def header_struct() -> Column:
         F.when(F.contains(name, F.lit(",")), strip_ws(F.substring_index(name, ",", 1))).alias("name"),
         blank_to_null(F.regexp_extract(number, r"^\s*(\d+)", 1)).alias("lease_number"),
         blank_to_null(F.regexp_extract(after(body, "Well No:"), r"^[^\S\r\n]*(\d+)", 1)).alias("well_number"),
-        blank_to_null(F.regexp_extract(body, P.HEADER_DISTRICT, 1)).alias("district"))
+        F.get(F.filter(F.transform(F.split(body, "District"), _leading_code), lambda code: code.isNotNull()), 0).alias("district"))
+
+
+def _leading_code(text: Column, place: Column) -> Column:
+    """The district code that a text begins with after white space; null if there is none, or at place 0."""
+    words = F.regexp_replace(text, r"^\s+", "")
+    code = F.substring(words, 1, 2)
+    return F.when((place > 0) & (F.length(words) < F.length(text)) & code.rlike(P.DISTRICT_CODE), code)
 
 
 def report_headers(captures: DataFrame) -> DataFrame:
@@ -241,17 +252,25 @@ def report_headers(captures: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- search pages
 def search_matches() -> Column:
-    """Leases of a page: from values ``NUMBER^0^NAME^1^TYPE^2^DISTRICT^3^..``, else from what is displayed."""
+    """Leases of a page: from values ``NUMBER^0^NAME^1^TYPE^2^DISTRICT^3^..``, else from what is displayed.
+
+    Further fields may follow the district's.  A displayed lease reads
+    ``(DISTRICT-NUMBER):NAME``; its type is not known.
+    """
     values = F.transform(F.regexp_extract_all("body", F.lit(P.ATTRIBUTE_VALUE), 1), lambda v: F.split(v, r"\^"))
-    leases = F.filter(values, lambda v: (F.size(v) == 9) & v[0].rlike("^[0-9]+$") & (v[2] != "")
-                      & v[4].isin("O", "G") & v[6].rlike(P.DISTRICT_CODE)
-                      & (F.concat(v[1], v[3], v[5], v[7]) == "0123"))
+    leases = F.filter(values, lambda v: (F.size(v) >= 9) & (v[1] == "0") & (v[3] == "1") & (v[5] == "2") & (v[7] == "3")
+                      & v[0].rlike(P.DIGITS) & (v[2] != "") & v[4].isin("O", "G") & v[6].rlike(P.DISTRICT_CODE))
     options = F.transform(leases, lambda v: F.struct(
         v[0].alias("n"), v[2].alias("name"), F.when(v[4] == "O", "Oil").otherwise("Gas").alias("well_type"),
         v[6].alias("d")))
-    display = F.transform(F.regexp_extract_all("body", F.lit(P.DISPLAYED_LEASE), 0), lambda t: F.struct(
-        after(F.substring_index(t, ")", 1), "-").alias("n"), after(t, ":").alias("name"),
-        F.lit("Unknown").alias("well_type"), F.substring(t, 2, 2).alias("d")))
+    opened = F.filter(F.split("body", r"\("), lambda t, i: (i > 0) & F.contains(t, F.lit("):")))
+    parts = F.transform(opened, lambda t: F.struct(
+        F.split(F.substring_index(t, "):", 1), "-").alias("code"), after(t, "):").alias("rest")))
+    shown = F.filter(parts, lambda t: (F.size(t["code"]) == 2) & F.get(t["code"], 0).rlike(P.DISTRICT_CODE)
+                     & F.get(t["code"], 1).rlike(P.DIGITS))
+    display = F.transform(shown, lambda t: F.struct(
+        t["code"][1].alias("n"), F.split(t["rest"], P.NAME_END, 2)[0].alias("name"),
+        F.lit("Unknown").alias("well_type"), t["code"][0].alias("d")))
     return F.when(F.size(options) > 0, options).otherwise(display)
 
 

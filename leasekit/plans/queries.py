@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasekit.operators import (approx, attempts, catalog, coverage, enrich, graph, locations, model,
-                                pages, reports)
+                                nearest, pages, reports)
 from leasekit.sources import legacy
 from leasekit.sources.csv_io import read_api_list as _read_api_list
 from leasekit.sources.tables import Tables
@@ -344,6 +344,12 @@ def resolve_well_locations(spark: SparkSession, folder: str) -> DataFrame:
     return locations.resolve_well_locations(t.api_list, t.captures, locations.coordinate_index(t.disclosures))
 
 
+def nearest_disclosed_wells(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest well with disclosure filings for every located lease, with its distance."""
+    t = Tables(spark, folder)
+    return nearest.nearest_disclosed_wells(t.lease_metadata, locations.coordinate_index(t.disclosures))
+
+
 # --------------------------------------------------------------------------- analytics
 def county_monthly_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Gas and oil totals per county and month over the latest figures of every lease month."""

@@ -21,8 +21,8 @@ from leasekit.functions.text import strip_ws
 CSV_TEXT = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false"}
 CSV_WRITE = {**CSV_TEXT, "emptyValue": "", "nullValue": ""}
-# Columns read of a file, in whatever order its header names them.
-MAX_COLUMNS = 64
+# Cells that a data row may have at least before the reader calls it broken, whatever the header's length.
+MAX_ROW_CELLS = 20480
 
 
 def read_leases(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -46,8 +46,10 @@ def _with_file_order(spark: SparkSession, paths: str | list[str], columns: list[
     from leasekit.operators.sequence import with_sequence
     from leasekit.session import bounded_broadcast
 
-    cells = [f"_c{i}" for i in range(MAX_COLUMNS)]
-    raw = (spark.read.schema(", ".join(f"{c} string" for c in cells)).options(**{**CSV_TEXT, "header": "false"}).csv(paths)
+    width = _widest_header(spark, paths)
+    cells = [f"_c{i}" for i in range(width)]
+    raw = (spark.read.schema(", ".join(f"{c} string" for c in cells))
+           .options(**{**CSV_TEXT, "header": "false", "maxColumns": str(max(width + 1, MAX_ROW_CELLS))}).csv(paths)
            .select(F.array(*cells).alias("_cells"), F.col("_metadata.file_path").alias("source_file"),
                    F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("_at")))
     headers = raw.groupBy("source_file").agg(F.min_by("_cells", "_at").alias("_header"), F.min("_at").alias("_first"))
@@ -59,6 +61,18 @@ def _with_file_order(spark: SparkSession, paths: str | list[str], columns: list[
             .select(*columns, "source_file", (F.col("_seq") - F.col("_start") + 1).alias("line_no")))
 
 
+def _widest_header(spark: SparkSession, paths: str | list[str]) -> int:
+    """At least as many cells as the longest header of the files has; commas within quotes count too.
+
+    A header is the first line of a file, so only splits that start a file send theirs on.
+    """
+    first = (spark.read.text(paths)
+             .select("value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+                     F.monotonically_increasing_id().alias("at"))
+             .filter("start = 0").groupBy("file").agg(F.min_by("value", "at").alias("header")))
+    return first.agg(F.max(F.size(F.split("header", ",")))).first()[0] or 1
+
+
 def read_api_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """A CSV of well numbers (column ``api_number``, by header name, as text) as ``row_no, api_number``.
 

@@ -154,3 +154,19 @@ def test_county_cell_then_text_fallback(spark):
     got = {r.lease_key: (r.county, r.fips) for r in enrich.lease_counties(caps, counties).collect()}
     # page 1: the first cell pair is no county, so the text decides; lease 2: the latest page wins
     assert got == {"08/1": ("REEVES", "389"), "08/2": ("ANDREWS", "003")}
+
+
+def test_search_values_with_further_fields_and_displayed_leases(spark):
+    longer = '<option value="007^0^SEVEN ^1^O^2^7C^3^X^4^Y">a</option><option value="8^0^EIGHT^1^G^2^01^3^">b</option>'
+    broken = '<option value="7^01^SEVEN^^O^2^7C^3^X">a</option>'                  # markers at the wrong places
+    shown = "((08-0012):UNIT 7\n(3B-9):b (08-1-2):NO (AB-1):NO (08-5) :NO (08-6):LAST, more"
+    caps = captures(spark, [{"kind": "search", "pattern": "P", "body": body} for body in (longer, broken + "(01-3):X", shown)])
+    got = [tuple(r)[:2] + tuple(r)[3:] for r in pages.search_hits(caps).orderBy("capture_id", "position").collect()]
+    assert got == [(1, 0, "7", "7C", "SEVEN", "Oil"), (1, 1, "8", "01", "EIGHT", "Gas"), (2, 0, "3", "01", "X", "Unknown"),
+                   (3, 0, "12", "08", "UNIT 7", "Unknown"), (3, 1, "9", "3B", "", "Unknown"), (3, 2, "6", "08", "LAST", "Unknown")]
+
+
+def test_header_district_is_the_first_code_after_the_word(spark):
+    headers = ["Lease Name: A, District: x District08 District \n 7C District 01", "Lease Name: A, District", "Lease Name: A, 08"]
+    caps = captures(spark, [{"kind": "production", "body": h} for h in headers])
+    assert [r.district for r in pages.report_headers(caps).orderBy("capture_id").collect()] == ["7C", None, None]

@@ -58,3 +58,12 @@ def test_catalog_files_are_read_by_their_own_header(spark, scratch_dir):
     rows = read_leases(spark, f"{scratch_dir}/*.csv").orderBy("lease_number").collect()
     assert [(r.lease_number, r.district, r.name, r.well_type, r.line_no) for r in rows] == [
         ("1", "08", "AAA", "Oil", 1), ("2", "09", "BBB", "Gas", 1)]
+
+
+def test_every_column_of_a_wide_file_is_found(spark, scratch_dir):
+    names = [f"c{i}" for i in range(96)] + ["lease_number", "district", "name", "well_type"]
+    for file, header in (("wide", names), ("narrow", names[-4:])):
+        with open(f"{scratch_dir}/{file}.csv", "w") as out:
+            out.write("\n".join([",".join(header), ",".join(["x"] * (len(header) - 4) + ["007", "01", file, "Oil"])]))
+    rows = read_leases(spark, f"{scratch_dir}/*.csv").orderBy("name").collect()
+    assert [tuple(r)[:4] for r in rows] == [("007", "01", "narrow", "Oil"), ("007", "01", "wide", "Oil")]
