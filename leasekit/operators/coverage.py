@@ -193,8 +193,13 @@ def new_months(captures: DataFrame, masks: DataFrame, incremental: bool = True)
 
     Rows are reduced to one per lease and month before they meet the masks.
     """
-    months = first_per_month(chosen_month_rows(captures), VOLUMES).select("lease_key", "period", "capture_id", *VOLUMES)
-    return drop_held(months, masks) if incremental else months
+    return months_to_add(chosen_month_rows(captures), masks if incremental else None)
+
+
+def months_to_add(rows: DataFrame, masks: DataFrame | None) -> DataFrame:
+    """One row per lease and month of the deciding reports' rows, without the months held in ``masks``."""
+    months = first_per_month(rows, VOLUMES).select("lease_key", "period", "capture_id", *VOLUMES)
+    return months if masks is None else drop_held(months, masks)
 
 
 def state_stats(metadata: DataFrame, masks: DataFrame) -> DataFrame:
@@ -216,8 +221,13 @@ def run_summary(captures: DataFrame, masks: DataFrame, incremental: bool = True)
     ``ok`` is a data outcome with at least one new row; ``empty`` also covers
     data with nothing new; ``skip``, ``retry`` and ``failed`` are errors.
     """
-    reports = resolve_attempts(captures.filter(F.col("kind") == "production"))
-    per_capture = new_months(captures, masks, incremental).groupBy("capture_id").agg(F.count("*").alias("n"))
+    return summarize_reports(resolve_attempts(captures.filter(F.col("kind") == "production")),
+                             new_months(captures, masks, incremental))
+
+
+def summarize_reports(reports: DataFrame, added: DataFrame) -> DataFrame:
+    """``run_summary`` of resolved requests and the months they added."""
+    per_capture = added.groupBy("capture_id").agg(F.count("*").alias("n"))
     joined = reports.join(per_capture, "capture_id", "left").select(
         "outcome", F.coalesce("n", F.lit(0)).alias("n"))
     o = F.col("outcome")

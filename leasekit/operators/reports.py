@@ -128,8 +128,11 @@ def capture_operators(captures: DataFrame) -> DataFrame:
 
 
 def operator_changes(captures: DataFrame) -> DataFrame:
-    """Report captures whose operator differs from the lease's previous report."""
-    ops = capture_operators(captures).select("lease_key", "capture_id", "fetched_at", "operator")
+    """Report captures whose operator differs from the lease's previous report.
+
+    Pages are parsed once, into a narrow table that is written out for the two uses that follow.
+    """
+    ops = cut_lineage(capture_operators(captures).select("lease_key", "capture_id", "fetched_at", "operator"))
     with_prev = previous_value(ops, "lease_key", "capture_id", "operator", "previous_operator")
     return (with_prev.filter(F.col("previous_operator").isNotNull()
                              & (F.col("previous_operator") != F.col("operator")))
@@ -197,26 +200,46 @@ def operator_directory(captures: DataFrame, metadata: DataFrame) -> DataFrame:
                  F.count_distinct("lease_key").alias("leases")))
 
 
+def _runs(reports: DataFrame, *keys: str) -> DataFrame:
+    """Successive reports of a key with equal figures as one: its first time and capture and how many captures it has."""
+    in_time = Window.partitionBy(*keys).orderBy("valid_from", "capture_id")
+    changed = ~F.lag("figures").over(in_time).eqNullSafe(F.col("figures"))
+    return (reports.withColumn("changed", changed).withColumn("version", F.count_if("changed").over(in_time))
+            .groupBy(*keys, "version")
+            .agg(F.min(F.struct("valid_from", "capture_id")).alias("first"), F.sum("captures").alias("captures"),
+                 F.min("figures").alias("figures"))
+            .select(*keys, F.col("version").cast("int").alias("version"), "first.*", "captures", "figures"))
+
+
+def joined_versions(reports: DataFrame, *keys: str) -> DataFrame:
+    """The versions of ``figures`` that follow each other, with the time that each was current.
+
+    ``reports`` has the keys, ``valid_from``, ``capture_id`` and ``figures``.
+    Those of one day are joined first, so a key that is reported all the time
+    brings its changes of each day together, not all its reports.
+    """
+    each = reports.withColumn("captures", F.lit(1).cast("long")).withColumn("day", F.date_trunc("day", "valid_from"))
+    versions = _runs(_runs(each, *keys, "day").drop("day", "version"), *keys)
+    following = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("version"))
+    return versions.select(*keys, "version", "valid_from", following.alias("valid_to"), "captures", "figures")
+
+
 def production_history(captures: DataFrame) -> DataFrame:
     """Every version of a lease month's figures with the time it was current.
 
     Captures follow each other by fetch time, so one that arrives late takes
-    its own place; neighbours with equal volumes form one version.  Windows
-    run per lease and month, never over a whole lease.
+    its own place; neighbours with equal volumes form one version.
     """
     pages = (month_rows(captures, "fetched_at").filter(F.col("lease_key").isNotNull())
-             .groupBy("lease_key", "period", "fetched_at", "capture_id")
+             .groupBy("lease_key", "period", F.col("fetched_at").alias("valid_from"), "capture_id")
              .agg(F.max_by(F.struct(*VOLUMES), "row_pos").alias("figures")))
-    month = Window.partitionBy("lease_key", "period")
-    in_time = month.orderBy("fetched_at", "capture_id")
-    changed = F.coalesce(F.lag("figures").over(in_time) != F.col("figures"), F.lit(True))
-    versions = (pages.withColumn("changed", changed)
-                .withColumn("version", F.sum(F.col("changed").cast("int")).over(in_time).cast("int"))
-                .groupBy("lease_key", "period", "version")
-                .agg(F.min("fetched_at").alias("valid_from"), F.count("*").alias("captures"),
-                     F.min("figures").alias("figures")))
-    return versions.select("lease_key", "period", "version", "valid_from",
-                           F.lead("valid_from").over(month.orderBy("version")).alias("valid_to"), "captures", "figures.*")
+    return joined_versions(pages, "lease_key", "period").select(
+        "lease_key", "period", "version", "valid_from", "valid_to", "captures", "figures.*")
+
+
+def latest_figures(captures: DataFrame) -> DataFrame:
+    """The latest gas and oil production of every lease month."""
+    return latest_per_month(month_rows(captures).filter(F.col("lease_key").isNotNull()), ["gas_production", "oil_production"])
 
 
 def lease_decline_rates(captures: DataFrame) -> DataFrame:
@@ -225,8 +248,7 @@ def lease_decline_rates(captures: DataFrame) -> DataFrame:
     The fit is the least-squares line of the logarithm of positive volumes
     over calendar months; fewer than two such months give null.
     """
-    latest = latest_per_month(month_rows(captures).filter(F.col("lease_key").isNotNull()),
-                              ["gas_production", "oil_production"])
+    latest = latest_figures(captures)
     month = (F.year("period") * 12 + F.month("period")).cast("double")
 
     def fit(volume: str, name: str) -> list[Column]:

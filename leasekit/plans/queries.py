@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasekit.operators import (approx, attempts, catalog, coverage, enrich, graph, locations, model,
-                                nearest, pages, reports)
+from leasekit.operators import (approx, as_known, attempts, breaks, catalog, coverage, datum, enrich, graph, locations,
+                                model, nearest, operator_names, pages, reports, searches)
 from leasekit.sources import legacy
 from leasekit.sources.csv_io import read_api_list as _read_api_list
 from leasekit.sources.tables import Tables
@@ -157,6 +157,12 @@ def findable_leases(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.findable_leases(t.leases, t.districts, t.patterns)
 
 
+def fewest_searches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest name searches that find every known lease again, with the leases that the fixed patterns miss."""
+    t = Tables(spark, folder)
+    return searches.fewest_searches(catalog.full_lease_catalog(t.captures, t.leases), t.patterns)
+
+
 def lease_type_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog leases listed with more than one well type (the state key omits the type)."""
     return catalog.lease_type_conflicts(Tables(spark, folder).leases)
@@ -350,6 +356,13 @@ def nearest_disclosed_wells(spark: SparkSession, folder: str) -> DataFrame:
     return nearest.nearest_disclosed_wells(t.lease_metadata, locations.coordinate_index(t.disclosures))
 
 
+def common_datum_locations(spark: SparkSession, folder: str) -> DataFrame:
+    """Coordinates of all leases and listed wells on one datum, NAD83."""
+    t = Tables(spark, folder)
+    leases = enrich.upsert_metadata(t.lease_metadata, t.captures, t.counties)
+    return datum.common_datum_locations(leases, resolve_well_locations(spark, folder))
+
+
 # --------------------------------------------------------------------------- analytics
 def county_monthly_volumes(spark: SparkSession, folder: str) -> DataFrame:
     """Gas and oil totals per county and month over the latest figures of every lease month."""
@@ -420,6 +433,24 @@ def operator_directory(spark: SparkSession, folder: str) -> DataFrame:
     return reports.operator_directory(t.captures, t.lease_metadata)
 
 
+def link_operator_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator numbers for operators that reports give by name only, found by similar names."""
+    t = Tables(spark, folder)
+    return operator_names.link_operator_names(reports.capture_operators(t.captures),
+                                              reports.operator_directory(t.captures, t.lease_metadata))
+
+
+def production_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Months in which a lease's gas or oil production changes its level lastingly."""
+    return breaks.production_breaks(reports.latest_figures(Tables(spark, folder).captures))
+
+
+def production_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly production table, figures and lease data together, as it read at any time."""
+    t = Tables(spark, folder)
+    return as_known.production_as_known(t.captures, t.lease_metadata, t.counties)
+
+
 def production_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every reported version of a lease month with the time it was current."""
     return reports.production_history(Tables(spark, folder).captures)

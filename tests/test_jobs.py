@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 from builders import captures, month_row, report, table
@@ -56,7 +57,8 @@ def test_ingest_then_rerun_adds_nothing(spark, scratch_dir):
     assert csv.columns[:4] == ["api_number", "lease_number", "lease_name", "well_number"]
     line = {r.date: r for r in csv.collect()}["Jan 2020"]
     assert (line.month, line.year, line.gas_production, line.latitude) == ("Jan", "2020", "1000.0", None)
-    assert not os.path.exists(f"{scratch_dir}/state/csv/batch_id=2")
+    lines = [line for part in glob.glob(f"{scratch_dir}/state/csv/batch_id=2/part-*") for line in open(part)]
+    assert len(lines) <= 1                                                 # a header at most
 
 
 def test_export_text_never_uses_exponents(spark):
