@@ -38,8 +38,8 @@ def neighbour_graph(points: np.ndarray, k: int) -> np.ndarray:
     """The ``k`` nearest other points of each point, as row numbers."""
     squares = (points ** 2).sum(axis=1)
     near = []
-    for start in range(0, len(points), 1_024):
-        rows = np.arange(start, min(start + 1_024, len(points)))
+    for start in range(0, len(points), 256):
+        rows = np.arange(start, min(start + 256, len(points)))
         distances = squares - 2 * points[rows] @ points.T
         distances[np.arange(len(rows)), rows] = np.inf
         near.append(np.argpartition(distances, k - 1, axis=1)[:, :k])
