@@ -13,8 +13,9 @@ from __future__ import annotations
 import math
 import os
 import re
+from collections import ChainMap
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,9 @@ from leasekit.llm.text import slices
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
 SHORT = 40
-_REMEMBERED_WORDS = 400_000
+# Words of up to SHORT bytes that a worker remembers, twice so many at most.
+_REMEMBERED_WORDS = 100_000
+_SLICE_BYTES = 2 << 20
 
 
 class DoubleArrayTrie:
@@ -71,7 +74,7 @@ class Unigram:
     """A vocabulary of pieces with log scores; ``byte_ids`` are the pieces of single bytes."""
 
     def __init__(self, pieces: dict[str, tuple[int, float]], byte_ids: list[int]):
-        self.trie = DoubleArrayTrie({piece.encode(): number for piece, (number, _) in pieces.items()})
+        self.keys = {piece.encode(): number for piece, (number, _) in pieces.items()}
         self.byte_ids = byte_ids
         size = max([*byte_ids, *(number for number, _ in pieces.values())]) + 1
         self.scores = [0.0] * size
@@ -88,7 +91,16 @@ class Unigram:
         word = r" *[^ \n]+" if stops else r" *[^ \n](?:[^ \n.,]|(?<!\w)[.,])*"
         self.parts = re.compile(r"(?s).+" if inner or lines else rf"{word}| +|\n+")
         self.known: dict[str, bytes] = {}
-        self.arrays = [np.array(x) for x in (self.trie.base, self.trie.check, self.trie.value, self.scores, byte_ids)]
+        self.older: dict[str, bytes] = {}
+
+    @cached_property
+    def trie(self) -> DoubleArrayTrie:
+        """Built when the first text is cut; decoding doesn't need it."""
+        return DoubleArrayTrie(self.keys)
+
+    @cached_property
+    def arrays(self) -> list[np.ndarray]:
+        return [np.array(x) for x in (self.trie.base, self.trie.check, self.trie.value, self.scores, self.byte_ids)]
 
     def cut(self, text: bytes) -> list[int]:
         """Piece ids of marked UTF-8 text; of equal cuts, the one with the longer last pieces."""
@@ -169,16 +181,18 @@ class Unigram:
         """Piece ids of each text; null and empty texts have none.  Each distinct word is cut once."""
         split = [self.parts.findall(" " + text) if text else [] for text in texts]
         if len(self.known) > _REMEMBERED_WORDS:
-            self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
+            self.known, self.older = {}, self.known
+        new = {word for words in split for word in words if word not in self.known}
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        new = [word for word in new if word not in self.known]
         marked = [word.replace(" ", MARKER).encode() for word in new]
         short = [i for i, text in enumerate(marked) if len(text) <= SHORT]
         for i in range(0, len(short), 5_000):
             part = short[i:i + 5_000]
             self.known.update(zip([new[k] for k in part], self.cut_short([marked[k] for k in part])))
-        self.known.update((word, np.array(self.cut(text), np.int32).tobytes())
-                          for word, text in zip(new, marked) if len(text) > SHORT)
-        return [np.frombuffer(b"".join([self.known[word] for word in words]), np.int32) for words in split]
+        long = {word: np.array(self.cut(text), np.int32).tobytes() for word, text in zip(new, marked) if len(text) > SHORT}
+        known = ChainMap(self.known, long) if long else self.known
+        return [np.frombuffer(b"".join([known[word] for word in words]), np.int32) for words in split]
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of piece ids."""
@@ -203,18 +217,21 @@ def load_model(model: bytes, ranked: bool = False) -> Unigram:
     return Unigram({source.id_to_piece(i): (i, scores[i]) for i in plain}, [i for i in numbers if source.is_byte(i)])
 
 
-def encode_pieces(docs: DataFrame, model: bytes, ranked: bool = False) -> DataFrame:
-    """``doc_id, ids`` of every document in ``doc_id, text``; null texts count as empty."""
+def encode_pieces(docs: DataFrame, model: bytes, ranked: bool = False, decoded: bool = False) -> DataFrame:
+    """``doc_id, ids`` of every document in ``doc_id, text``; null texts count as empty.
+
+    ``decoded`` adds ``text``, what the ids stand for, in the same pass.
+    """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = load_model(model, ranked)
-        for batch in slices(batches):
-            ids = vocabulary.encode(batch.column("text").to_pylist())
-            ends = np.cumsum([0, *map(len, ids)])
-            yield pa.record_batch([batch.column("doc_id"), pa.ListArray.from_arrays(
-                pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))], ["doc_id", "ids"])
+        for batch in slices(batches, max_bytes=_SLICE_BYTES):
+            found = vocabulary.encode(batch.column("text").to_pylist())
+            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found)))
+            more = [vocabulary.decode(ids)] if decoded else []
+            yield pa.record_batch([batch.column("doc_id"), ids, *more], ["doc_id", "ids", "text"][:2 + decoded])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>" + ", text string" * decoded)
 
 
 def decode_pieces(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -236,6 +253,5 @@ def default_model() -> bytes:
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Piece ids of every document, and the text decoded from them."""
-    model = default_model()
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return decode_pieces(encode_pieces(docs, model, ranked=True), model)
+    return encode_pieces(docs, default_model(), ranked=True, decoded=True)
