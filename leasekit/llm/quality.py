@@ -27,6 +27,7 @@ SAMPLE_ROWS = 6_000
 ROUNDS = 4
 SURE = 0.98
 HASHED = 64
+SCORED_BYTES = 2 << 20
 
 
 def text_view(texts: pa.Array) -> np.ndarray:
@@ -44,10 +45,11 @@ def text_view(texts: pa.Array) -> np.ndarray:
                      for kind in range(9)], axis=1).astype(np.float64)
     letters = made[:, 1] + made[:, 2] + made[:, 8]
     made = np.column_stack([made, made[:, 2] > np.maximum(1, letters / 2), ends - starts > 14, letters == 0])
-    total = np.concatenate([np.zeros((1, made.shape[1])), np.cumsum(made[numbers], axis=0)])
-    sums, count = total[bounds[1:]] - total[bounds[:-1]], np.diff(bounds)
-    again = np.concatenate([[0], np.cumsum(np.append(False, numbers[1:] == numbers[:-1]))]) if len(numbers) else np.zeros(1)
+    count = np.diff(bounds)
     owner = np.repeat(np.arange(len(count)), count)
+    # One kind at a time, so that memory holds one number for each word of the slice.
+    sums = np.column_stack([np.bincount(owner, column[numbers], len(count)) for column in made.T])
+    again = np.concatenate([[0], np.cumsum(np.append(False, numbers[1:] == numbers[:-1]))]) if len(numbers) else np.zeros(1)
     kept = np.unique(owner * (len(distinct) + 1) + numbers) // (len(distinct) + 1)
     different = np.bincount(kept, minlength=len(count))
     size, n = np.maximum(sums[:, :9].sum(axis=1), 1), np.maximum(count, 1)
@@ -153,21 +155,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
     return co_train((np.stack(sample["text"]), np.stack(sample["metadata"])), answers)
 
 
-def with_quality(docs: DataFrame, model: CoTrained | None) -> DataFrame:
-    """Add ``quality_score``, the probability that a document is good; all other columns stay.
+def with_quality(docs: DataFrame, model: CoTrained | None, name: str = "quality_score") -> DataFrame:
+    """Add the probability that a document is good as a column called ``name``, in place of one with that name.
 
     Null texts count as empty, null metadata as missing.  Without a model all
     scores are null.
     """
     if model is None:
-        return docs.withColumn("quality_score", F.lit(None).cast("double"))
+        return docs.withColumn(name, F.lit(None).cast("double"))
+    docs = docs.drop(name)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, max_bytes=SCORED_BYTES):
             found = model.score((text_view(batch.column("text")), metadata_view(batch)))
-            yield pa.record_batch([*batch.columns, pa.array(found)], [*batch.schema.names, "quality_score"])
+            yield pa.record_batch([*batch.columns, pa.array(found)], [*batch.schema.names, name])
 
-    schema = docs.select(*docs.columns, F.lit(0.0).alias("quality_score")).schema
+    schema = docs.select(*docs.columns, F.lit(0.0).alias(name)).schema
     return docs.mapInArrow(score, schema)
 
 
@@ -180,6 +183,9 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the classifier doesn't reject; all columns stay."""
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_quality(docs, model).filter("quality_score IS NULL OR quality_score >= 0.5").select(*docs.columns)
+    """The documents that the classifier doesn't reject, with their own columns whatever they are called.
+
+    Null and empty texts are scored like others, and repeated rows alike.
+    """
+    model, score = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")), "_".join(["score", *docs.columns])
+    return with_quality(docs, model, score).filter(F.coalesce(F.col(score) >= 0.5, F.lit(True))).select(*docs.columns)
