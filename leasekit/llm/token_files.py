@@ -30,6 +30,8 @@ from leasekit.session import work_dir
 
 END_ID = 1
 BLOCK_SLOTS = 1 << 18
+# Widths that numpy has a type for; their ids are copied instead of being taken apart into bits.
+WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}
 _REMEMBERED_WORDS = 250_000
 
 ENCODED = "doc_id long, shard int, n_tokens long, packed binary"
@@ -41,6 +43,8 @@ def pack(ids: np.ndarray, width: int) -> bytes:
     """Ids in ``width`` bits each, low bit first, filled up to a multiple of eight ids."""
     padded = np.zeros(-(-len(ids) // 8) * 8, "<u4")
     padded[:len(ids)] = ids
+    if width in WHOLE_BYTES:
+        return padded.astype(WHOLE_BYTES[width]).tobytes()
     bits = np.unpackbits(padded.view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")[:, :width]
     return np.packbits(bits, bitorder="little").tobytes()
 
@@ -50,19 +54,32 @@ def unpack(packed: bytes, width: int, start: int = 0, count: int | None = None)
     first = start // 8 * 8
     stop = len(packed) * 8 // width if count is None else start + count
     used = np.frombuffer(packed, np.uint8)[first * width // 8:-(-stop // 8) * width]
+    if width in WHOLE_BYTES:
+        return used.view(WHOLE_BYTES[width])[start - first:stop - first].astype("<u4")
     bits = np.zeros((len(used) * 8 // width, 32), np.uint8)
     bits[:, :width] = np.unpackbits(used, bitorder="little").reshape(-1, width)
     return np.packbits(bits, axis=1, bitorder="little").view("<u4").ravel()[start - first:stop - first]
 
 
+def pack_each(ids: np.ndarray, bounds: np.ndarray, width: int) -> pa.Array:
+    """The packed ids of each document, whose ids lie between ``bounds``; all are packed in one call."""
+    counts = np.diff(bounds)
+    slots = -(-counts // 8) * 8
+    ends = np.cumsum(slots)
+    padded = np.zeros(slots.sum(), np.uint32)
+    padded[np.arange(len(ids)) + np.repeat(ends - slots - bounds[:-1], counts)] = ids
+    offsets = np.concatenate([[0], ends * width // 8]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(pack(padded, width))])
+
+
 class WordEncoder:
     """Encodes whole texts through their distinct words.
 
     The tokenizer cuts at white space before it looks for subwords, so a
     text's ids are the ids of its words in order.  Each distinct word is
     encoded once, and recent words are remembered between batches.  The
-    tokenizer also ignores case and takes a run of marks apart from the letters
-    before it, so "Word," needs no encoding beside "word".
+    tokenizer also ignores case and takes a mark apart from an ASCII letter or
+    digit before it, so "Word," needs no encoding beside "word".
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -89,7 +106,7 @@ class WordEncoder:
         lower = pc.if_else(pc.match_substring(distinct, "<|"), distinct, pc.ascii_lower(distinct))
         stems = pc.utf8_rtrim(lower, ".,")
         marked = pc.and_(pc.equal(pc.subtract(pc.binary_length(lower), pc.binary_length(stems)), 1),
-                         pc.utf8_is_alnum(pc.utf8_slice_codeunits(stems, -1)))
+                         pc.ascii_is_alnum(pc.utf8_slice_codeunits(stems, -1)))
         marks = pc.if_else(marked, pc.utf8_slice_codeunits(lower, -1), "").dictionary_encode()
         stems = pc.if_else(marked, stems, lower).dictionary_encode()
         ids = self._ids(stems.dictionary.to_pylist() + marks.dictionary.to_pylist()) + [[end_id]]
@@ -138,9 +155,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
             ids, bounds = encoder.encode(batch.column("text"), end_id)
             doc_ids = batch.column("doc_id")
             place = np.searchsorted(cuts, pc.fill_null(doc_ids, -2**63).to_numpy(), side="right")
-            packed = [pack(ids[a:b], width) for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.record_batch([doc_ids, pa.array(place, pa.int32()), pa.array(np.diff(bounds)),
-                                   pa.array(packed, pa.binary())], ["doc_id", "shard", "n_tokens", "packed"])
+                                   pack_each(ids, bounds, width)], ["doc_id", "shard", "n_tokens", "packed"])
 
     def block(rows: list[pa.RecordBatch], shard: int, number: int, start: int) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows)
