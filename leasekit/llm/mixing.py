@@ -12,6 +12,7 @@ rates are never stored or shuffled.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,7 +26,8 @@ LANGUAGE_TARGETS = {"de": 0.2, "en": 0.5, "es": 0.12, "fr": 0.18}
 
 
 def _words(text: str) -> Column:
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), " ")
+    """Words between white space; a null text has none."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), "")
 
 
 def _score(bias: float, weights: dict[str, float]) -> Column:
@@ -44,6 +46,8 @@ class Mixture:
     bias: list[float] = field(default_factory=list)
     weights: dict[str, list[float]] = field(default_factory=dict)
     steps: list[list[float]] = field(default_factory=list)
+    # The largest share of its target by which a domain is missed.
+    miss: float = 0.0
 
     def with_membership(self, docs: DataFrame) -> DataFrame:
         """Add ``tokens``, the number of words, and ``membership``, the probability of each domain."""
@@ -113,7 +117,8 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     brings tokens to all of them.  Each gradient is scaled by the domain's and the document's
     tokens, which makes a full step safe.  Null texts count as empty; without
     labelled documents all domains are equally likely; an empty table needs no
-    steps.
+    steps.  Should ``max_steps`` not suffice, a warning says so, and ``miss`` of
+    the mixture holds the largest share by which a target is missed.
     """
     domains = sorted(targets)
     mix = Mixture(domains, least_rate)
@@ -133,16 +138,21 @@ def fit_mixture(docs: DataFrame, labelled: DataFrame, targets: dict[str, float],
     while len(mix.steps) < max_steps and any(abs(n - w) > tolerance * max(w, 1) for n, w in zip(now, wanted)):
         mix.steps.append([(n - w) / o if o > 0 else 0.0 for n, w, o in zip(now, wanted, own)])
         now = totals()
+    mix.miss = max((abs(n - w) / max(w, 1) for n, w in zip(now, wanted)), default=0.0)
+    if mix.miss > tolerance:
+        warnings.warn(f"a domain misses its target by {mix.miss:.1%} after {len(mix.steps)} steps", stacklevel=2)
     return mix, members
 
 
 def mixed_documents(docs: DataFrame, mix: Mixture) -> DataFrame:
-    """The documents, each as often as its rate says; a fraction is one more copy for that share, by hash."""
+    """The documents, each as often as its rate says; a fraction is one more copy for that share, by hash.
+
+    All columns stay as they are, also those that are named like what the fit counts.
+    """
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
-    columns = [F.col(c) for c in docs.columns]
-    rated = mix.with_membership(docs).withColumn("_rate", mix.rate())
+    rated = mix.with_membership(docs.select(F.struct("*").alias("_row"), "doc_id", "text")).withColumn("_rate", mix.rate())
     copies = F.floor("_rate").cast("int") + F.when(chance < F.col("_rate") - F.floor("_rate"), 1).otherwise(0)
-    return rated.select(*columns, F.explode(F.array_repeat(F.lit(0), copies)).alias("_copy")).drop("_copy")
+    return rated.select("_row", F.explode(F.array_repeat(F.lit(0), copies))).select("_row.*")
 
 
 def language_labels(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

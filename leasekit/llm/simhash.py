@@ -56,14 +56,16 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``doc_id, fingerprint`` of every document; the 64 bits are held in a signed long."""
+    """``doc_id, text_hash, fingerprint`` of every document; the 64 bits are held in a signed long."""
 
     def compute(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column("text")], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.record_batch([batch.column("doc_id"), batch.column("text_hash"), pa.array(found.view(np.int64))],
+                                  ["doc_id", "text_hash", "fingerprint"])
 
-    return docs.select("doc_id", "text").mapInArrow(compute, "doc_id long, fingerprint long")
+    return (docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+            .mapInArrow(compute, "doc_id long, text_hash long, fingerprint long"))
 
 
 class VantageTree:
@@ -160,10 +162,11 @@ def near_links(distinct: DataFrame, max_bits: int, bands: int = 3, shard_size: i
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every document.
+    """``doc_id, text_hash, fingerprint, component, component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are linked,
-    and a component is named by its smallest ``doc_id``.  Null and empty texts
+    and a component is named by its smallest ``doc_id`` (``component`` tells
+    those of different texts with one id apart).  Null and empty texts
     have fingerprint 0 and are linked like any other.  An empty table gives an
     empty result; other columns are ignored.
     """
@@ -173,24 +176,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int, max_bits: int) ->
     named = cut_lineage(distinct.join(groups, "fingerprint", "left")
                         .withColumn("component", F.coalesce("component", "fingerprint")))
     smallest = cut_lineage(named.groupBy("component").agg(F.min("first_doc").alias("component_id")))
-    ids = cut_lineage(named.join(smallest, "component").select("fingerprint", "component_id"))
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = cut_lineage(named.join(smallest, "component").select("fingerprint", "component", "component_id"))
+    return prints.join(ids, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component", "component_id")
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document: four-word shingles, at most four differing bits."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return (near_duplicate_groups(docs, shingle_words=4, max_bits=4)
-            .withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))))
+            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``; all columns stay.
 
-    Of rows that share an id one stays.  Rows without an id belong to no group
-    that could name them, and all stay.
+    Of different texts that share an id, each counts for itself, and of equal
+    rows one stays.  Rows without an id belong to no group that could name
+    them, and all stay.
     """
     groups = near_duplicate_groups(docs.filter("doc_id IS NOT NULL"), shingle_words, max_bits)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.filter("doc_id IS NULL")).select(*docs.columns)
+    first = groups.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("first")).select("first.*")
+    named, here = docs.select(F.struct("*").alias("row"), "doc_id", F.xxhash64("text").alias("text_hash")), ["doc_id", "text_hash"]
+    kept = named.join(first, here, "left_semi").dropDuplicates(here).select("row.*")
+    return kept.union(docs.filter("doc_id IS NULL"))

@@ -12,6 +12,7 @@ import textwrap
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -289,3 +290,33 @@ def test_cuts_have_the_best_score():
             assert b"".join(model.bytes[i] for i in ids).decode() == " " + word
             got = sum(model.scores[i] for i in ids) + word.count("x") * model.unknown
             assert got == pytest.approx(best(marked))
+
+
+def test_marks_after_any_letter_are_encoded_like_the_tokenizer_does():
+    with open(f"{FOLDER}/word_bpe_49k.json", encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(Tokenizer.from_str(file.read()))
+    letters = [chr(i) for i in range(0x30, 0x20000) if chr(i).isalnum()]
+    texts = [" ".join(f"{c}{mark} b{c}{mark}" for c in letters[i:i + 2_000]) for i in range(0, len(letters), 2_000) for mark in ".,"]
+    ids, bounds = encoder.encode(pa.array(texts), 1)
+    for text, start, stop in zip(texts, bounds, bounds[1:]):
+        assert ids[start:stop].tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids + [1]
+
+
+def test_stages_keep_the_columns_and_texts_of_documents(spark):
+    """Columns may be called like what the operators count, and two texts may share an id."""
+    words = ["the of and to", "le de et la", "der die und das"]
+    rows = [(i, f"{words[i % 3]}\nw{i} x{i * 7} y{i * 3}", "en fr de".split()[i % 3], -1, "kept", 0.0) for i in range(60)]
+    odd = [(60, "one text", "en"), (60, "quite another text of more words", "en"), (60, "one text", "en"), (None, None, None), (61, "", None)]
+    columns = "doc_id long, text string, lang string, tokens int, membership string, quality_score double"
+    docs = spark.createDataFrame(rows + [(*r, -1, "kept", 0.0) for r in odd], columns)
+    kept = simhash.without_near_duplicates(docs, 4, 0)
+    assert sorted(r.text for r in kept.filter("doc_id = 60").collect()) == ["one text", "quite another text of more words"]
+    labels = docs.select("doc_id", F.col("lang").alias("domain"))
+    mix, members = mixing.fit_mixture(kept, labels, {"en": 1, "fr": 1, "de": 1}, least_rate=1.0)
+    assert mix.miss <= 0.001
+    assert {r.tokens for r in members.filter("doc_id < 60").collect()} == {7} and members.filter("doc_id IS NULL").first().tokens == 0
+    mixed = mixing.mixed_documents(kept, mix)
+    assert mixed.columns == docs.columns
+    assert {(r.tokens, r.membership, r.quality_score) for r in mixed.collect()} == {(-1, "kept", 0.0)}
+    scored = quality.with_quality(docs, None)
+    assert scored.columns == docs.columns and scored.filter("quality_score IS NOT NULL").count() == 0
