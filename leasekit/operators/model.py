@@ -67,8 +67,10 @@ def predict(assembler, model, rows: DataFrame) -> DataFrame:
 
 
 def infer_well_type(leases: DataFrame, captures: DataFrame) -> DataFrame:
-    """Predicted type and its probability for leases listed only as Unknown."""
+    """Predicted type and its probability for leases listed only as Unknown; no rows if no lease has a known type."""
     data = training_set(leases, captures)
+    if data.filter(F.col("label").isNotNull()).isEmpty():
+        return data.select("lease_key", F.lit("").alias("predicted"), F.lit(0.0).alias("probability")).limit(0)
     assembler, model = fit(data)
     return predict(assembler, model, data.filter(F.col("unknown_only"))).select(
         "lease_key", "predicted", "probability")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasekit.operators import (approx, as_known, attempts, breaks, catalog, coverage, datum, enrich, graph, locations,
-                                model, nearest, operator_names, pages, reports, searches)
+                                model, nearest, operator_names, outlook, pages, reports, searches)
 from leasekit.sources import legacy
 from leasekit.sources.csv_io import read_api_list as _read_api_list
 from leasekit.sources.tables import Tables
@@ -445,6 +445,18 @@ def production_breaks(spark: SparkSession, folder: str) -> DataFrame:
     return breaks.production_breaks(reports.latest_figures(Tables(spark, folder).captures))
 
 
+def production_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lease's gas and oil for its next twelve months, with a test on the last twelve known ones."""
+    return outlook.production_forecast(reports.latest_figures(Tables(spark, folder).captures))
+
+
+def type_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """Typical production by month since first production, per county and well type."""
+    t = Tables(spark, folder)
+    metadata = enrich.upsert_metadata(t.lease_metadata, t.captures, t.counties)
+    return outlook.type_curves(reports.latest_figures(t.captures), t.leases, metadata)
+
+
 def production_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly production table, figures and lease data together, as it read at any time."""
     t = Tables(spark, folder)
