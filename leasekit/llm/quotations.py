@@ -39,8 +39,27 @@ def _at_level(level: int) -> Column:
     return F.array_join(F.transform(chosen, lambda line: line["said"]), "\n")
 
 
-def _keys(way: int, *parts: Column) -> Column:
-    return F.struct(F.lit(way).alias("way"), F.md5(F.concat_ws("\n", *parts)).alias("key"))
+def _key(way: int, *parts: Column) -> Column:
+    return F.struct(F.lit(way).alias("way"), F.xxhash64(F.lit(way), *parts).alias("key"))
+
+
+def said_and_quoted(messages: DataFrame) -> DataFrame:
+    """``message_id``, the ``text`` of its own, and hashes of what it says and quotes.
+
+    ``said``, ``quoted`` and ``deeper`` stand for the levelled text of the
+    first three levels, null if it is empty, and ``own`` and ``cited`` for the
+    lines of the first two.
+    """
+    levels = quote_levels(messages)
+
+    def lines(level: int) -> Column:
+        own = F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: _levelled(line["said"]))
+        return F.transform(F.filter(own, lambda line: line != ""), lambda line: F.xxhash64(line))
+
+    whole = [_levelled(_at_level(level)) for level in range(3)]
+    return levels.select("message_id", F.trim(F.regexp_replace(_at_level(0), r"^\n+|\n+$", "")).alias("text"),
+                         *[F.when(text != "", F.xxhash64(text)).alias(name) for text, name in zip(whole, ("said", "quoted", "deeper"))],
+                         lines(0).alias("own"), lines(1).alias("cited"))
 
 
 def _latest_before(events: DataFrame) -> DataFrame:
@@ -60,41 +79,35 @@ def _latest_before(events: DataFrame) -> DataFrame:
             .select("message_id", "way", F.coalesce("near", "carried").alias("reply_to")).filter("reply_to IS NOT NULL"))
 
 
-def reply_links(levels: DataFrame) -> DataFrame:
-    """``message_id, reply_to``: the message that each reply quotes.
+def reply_links(parts: DataFrame) -> DataFrame:
+    """``message_id, reply_to``: the message that each reply quotes, from the hashes of ``said_and_quoted``.
 
     A quotation belongs to the latest earlier message that said the same and
     quoted the same; failing that, that said the same; failing that, that has
     the most of the quoted lines.  For the last, the latest messages with each
     line and with each two successive lines are compared by all lines they hold.
     """
-    said, quoted, deeper = (_levelled(_at_level(level)) for level in range(3))
-
-    def lines(level: int) -> Column:
-        own = F.transform(F.filter("lines", lambda line: line["level"] == level), lambda line: _levelled(line["said"]))
-        return F.filter(own, lambda line: line != "")
-
     def runs(name: str) -> Column:
-        pairs = F.transform(name, lambda line, i: F.concat_ws("\n", line, F.get(F.col(name), i + 1)))
-        return F.transform(F.array_distinct(F.concat(name, pairs)), lambda run: _keys(LINE, run))
-
-    parts = levels.select("message_id", said.alias("said"), quoted.alias("quoted"), deeper.alias("deeper"),
-                          lines(0).alias("own"), lines(1).alias("cited"))
-    told = parts.filter("said != ''").select("message_id", F.col("message_id").alias("source"), F.explode(F.concat(
-        F.array(_keys(BOTH, F.col("said"), F.col("quoted")), _keys(TEXT, F.col("said"))), runs("own"))).alias("k"))
-    asked = parts.filter("quoted != ''").select("message_id", F.lit(None).cast("long").alias("source"), F.explode(
-        F.concat(F.array(_keys(BOTH, F.col("quoted"), F.col("deeper")), _keys(TEXT, F.col("quoted"))), runs("cited"))).alias("k"))
-    found = _latest_before(told.union(asked).select("message_id", "source", "k.*"))
+        """Keys of the single lines and of each two successive ones."""
+        pairs = F.transform(F.slice(name, 2, F.greatest(F.size(name), F.lit(1))), lambda line, i: _key(LINE, F.get(F.col(name), i), line))
+        return F.array_distinct(F.concat(F.transform(name, lambda line: _key(LINE, line)), pairs))
+
+    def both(first: str, second: str) -> Column:
+        return _key(BOTH, F.col(first), F.coalesce(second, F.lit(0)))
+
+    told = parts.filter("said IS NOT NULL").select("message_id", F.col("message_id").alias("source"), F.explode(F.concat(
+        F.array(both("said", "quoted"), _key(TEXT, F.col("said"))), runs("own"))).alias("k"))
+    asked = parts.filter("quoted IS NOT NULL").select("message_id", F.lit(None).cast("long").alias("source"), F.explode(
+        F.concat(F.array(both("quoted", "deeper"), _key(TEXT, F.col("quoted"))), runs("cited"))).alias("k"))
+    # Written once, since windows and carried rows both read them.
+    events = cut_lineage(told.union(asked).select("message_id", "source", "k.*"))
+    found = _latest_before(events.join(events.filter("source IS NULL").select("way", "key").distinct(), ["way", "key"], "left_semi"))
     best = found.groupBy("message_id").agg(F.max("way").alias("way"), F.max_by("reply_to", "way").alias("whole"),
                                            F.collect_set("reply_to").alias("latest"))
     tried = best.select("message_id", F.explode(
         F.when(F.col("way") > LINE, F.array("whole")).otherwise(F.col("latest"))).alias("reply_to"))
-
-    def hashed(name: str) -> Column:
-        return F.transform(name, lambda line: F.xxhash64(line)).alias(name)
-
-    held = (tried.join(parts.select("message_id", hashed("cited")), "message_id")
-            .join(parts.select(F.col("message_id").alias("reply_to"), hashed("own")), "reply_to")
+    held = (tried.join(parts.select("message_id", "cited"), "message_id")
+            .join(parts.select(F.col("message_id").alias("reply_to"), "own"), "reply_to")
             .select("message_id", "reply_to", F.size(F.array_intersect("cited", "own")).alias("count")))
     return held.groupBy("message_id").agg(F.max_by("reply_to", F.struct("count", "reply_to")).alias("reply_to"))
 
@@ -110,8 +123,8 @@ def conversations(messages: DataFrame) -> DataFrame:
     """
     messages = messages.filter("message_id IS NOT NULL").groupBy("message_id").agg(
         F.coalesce(F.min("text"), F.lit("")).alias("text"))
-    levels = quote_levels(messages)
-    links = cut_lineage(messages.select("message_id").join(reply_links(levels), "message_id", "left"))
+    parts = cut_lineage(said_and_quoted(messages))
+    links = cut_lineage(parts.select("message_id").join(reply_links(parts), "message_id", "left"))
     ways = links.select("message_id", F.coalesce("reply_to", "message_id").alias("top"),
                         F.col("reply_to").isNotNull().cast("long").alias("depth"))
     while True:  # each step doubles how far up a message sees
@@ -121,7 +134,6 @@ def conversations(messages: DataFrame) -> DataFrame:
         ways = further.drop("more")
         if further.filter("more > 0").isEmpty():
             break
-    own = levels.select("message_id", F.trim(F.regexp_replace(_at_level(0), r"^\n+|\n+$", "")).alias("text"))
-    return (ways.withColumnRenamed("top", "conversation_id").join(links, "message_id").join(own, "message_id")
+    return (ways.withColumnRenamed("top", "conversation_id").join(links, "message_id").join(parts.select("message_id", "text"), "message_id")
             .select("conversation_id", "depth", "message_id", "reply_to", "text")
             .orderBy("conversation_id", "depth", "message_id"))
