@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -84,10 +85,11 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
-        self.known: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
-    def _ids(self, distinct: list[str]) -> list[list[int]]:
+    def _ids(self, distinct: list[str]) -> list[bytes]:
+        """Each word's ids as 32-bit integers."""
         if len(self.known) > _REMEMBERED_WORDS:
             self.known, self.older = {}, self.known
         new = [w for w in distinct if w not in self.known]
@@ -96,7 +98,7 @@ class WordEncoder:
         for i in range(0, len(new), 10_000):
             part = new[i:i + 10_000]
             encoded = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update(zip(part, (e.ids for e in encoded)))
+            self.known.update(zip(part, (array("I", e.ids).tobytes() for e in encoded)))
         return [self.known[w] for w in distinct]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -109,9 +111,9 @@ class WordEncoder:
                          pc.ascii_is_alnum(pc.utf8_slice_codeunits(stems, -1)))
         marks = pc.if_else(marked, pc.utf8_slice_codeunits(lower, -1), "").dictionary_encode()
         stems = pc.if_else(marked, stems, lower).dictionary_encode()
-        ids = self._ids(stems.dictionary.to_pylist() + marks.dictionary.to_pylist()) + [[end_id]]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((x for part in ids for x in part), np.uint32, lengths.sum())
+        ids = self._ids(stems.dictionary.to_pylist() + marks.dictionary.to_pylist()) + [array("I", [end_id]).tobytes()]
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.uint32)
         starts = np.cumsum(lengths) - lengths
         # A word is its stem and its marks; the last word stands for the end of a text.
         stem = np.append(np.asarray(stems.indices), len(ids) - 1)
