@@ -117,6 +117,24 @@ def missing_ranges(coverage: DataFrame) -> DataFrame:
             .drop("grp"))
 
 
+def download_spans(ranges: DataFrame, request_cost: float = 26.0, year_cost: float = 4.0) -> DataFrame:
+    """The cheapest requests that cover every incomplete year, from the runs of ``missing_ranges``.
+
+    A request spans successive years and costs ``request_cost`` plus
+    ``year_cost`` for each, in any unit, such as seconds.  Joining two runs
+    saves a request and fetches the complete years between them again, whatever
+    is done elsewhere, so each gap is decided alone; on a tie it is closed.
+    """
+    in_order = Window.partitionBy("lease_key").orderBy("first_year")
+    gap = F.col("first_year") - F.lag("last_year").over(in_order) - 1
+    begins = F.coalesce(gap * year_cost > request_cost, F.lit(True))
+    years = F.col("last_year") - F.col("first_year") + 1
+    return (ranges.withColumn("begins", begins).withColumn("span", F.count_if("begins").over(in_order))
+            .groupBy("lease_key", "span").agg(F.min("first_year").alias("first_year"), F.max("last_year").alias("last_year"),
+                                              F.sum("years").cast("int").alias("incomplete_years"))
+            .select("lease_key", "first_year", "last_year", "incomplete_years", (years * year_cost + request_cost).alias("cost")))
+
+
 def first_listing(leases: DataFrame, strip: bool = False) -> DataFrame:
     """One catalog row per (district, lease number), the first by file name then line."""
     number = F.col("lease_number")

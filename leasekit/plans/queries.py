@@ -216,6 +216,11 @@ def missing_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.missing_ranges(coverage.year_coverage(t.leases, t.month_masks, start, end))
 
 
+def download_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest requests that cover every incomplete year of each lease."""
+    return coverage.download_spans(missing_ranges(spark, folder))
+
+
 def production_requests(spark: SparkSession, folder: str) -> DataFrame:
     """One download request per lease with an incomplete year, from its first to its last one."""
     t = Tables(spark, folder)

@@ -100,3 +100,21 @@ def test_select_production_keeps_rows_inside_each_request(spark):
                                      "lease_key string, start_date date, end_date date")
     got = sorted((r.lease_key, r.gas) for r in coverage.select_production(monthly, requests).collect())
     assert got == [("01/007", 2.0), ("01/007", 3.0)]
+
+
+def test_download_spans_are_the_cheapest_of_all_splits(spark):
+    from itertools import combinations
+    from random import Random
+
+    rng, rows, want = Random(1), [], {}
+    for lease in range(40):
+        years = sorted(rng.sample(range(2008, 2024), rng.randint(1, 9)))
+        starts = [y for y in years if y - 1 not in years]
+        runs = [(f, next(y for y in years if y >= f and y + 1 not in years)) for f in starts]
+        rows += [(str(lease), f, t, t - f + 1) for f, t in runs]
+        splits = [[0, *cuts, len(runs)] for n in range(len(runs)) for cuts in combinations(range(1, len(runs)), n)]
+        want[str(lease)] = min(sum(10 + 4 * (runs[b - 1][1] - runs[a][0] + 1) for a, b in zip(s, s[1:])) for s in splits)
+    ranges = spark.createDataFrame(rows, "lease_key string, first_year int, last_year int, years int")
+    spans = coverage.download_spans(ranges, request_cost=10, year_cost=4).collect()
+    assert {k: sum(r.cost for r in spans if r.lease_key == k) for k in want} == want
+    assert sum(r.incomplete_years for r in spans) == sum(r[3] for r in rows)
