@@ -33,7 +33,7 @@ END_ID = 1
 BLOCK_SLOTS = 1 << 18
 # Widths that numpy has a type for; their ids are copied instead of being taken apart into bits.
 WHOLE_BYTES = {8: "<u1", 16: "<u2", 32: "<u4"}
-_REMEMBERED_WORDS = 250_000
+_REMEMBERED_WORDS = 450_000
 
 ENCODED = "doc_id long, shard int, n_tokens long, packed binary"
 BLOCKS = ("shard int, block long, width int, first_doc long, last_doc long, shard_start long, n_ids long, "
