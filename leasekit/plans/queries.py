@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leasekit.operators import (approx, as_known, attempts, breaks, catalog, coverage, datum, enrich, graph, locations,
-                                model, nearest, operator_names, outlook, pages, reports, searches)
+                                model, nearest, neighbours, operator_names, outlook, pages, reports, searches)
 from leasekit.sources import legacy
 from leasekit.sources.csv_io import read_api_list as _read_api_list
 from leasekit.sources.tables import Tables
@@ -462,6 +462,13 @@ def type_curves(spark: SparkSession, folder: str) -> DataFrame:
     return outlook.type_curves(reports.latest_figures(t.captures), t.leases, metadata)
 
 
+def compare_neighbour_leases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each lease's mean production beside the medians of the leases at most 20 km away."""
+    t = Tables(spark, folder)
+    metadata = enrich.upsert_metadata(t.lease_metadata, t.captures, t.counties)
+    return neighbours.compare_neighbour_leases(reports.latest_figures(t.captures), metadata)
+
+
 def production_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly production table, figures and lease data together, as it read at any time."""
     t = Tables(spark, folder)
