@@ -256,7 +256,7 @@ def test_license_copies_are_found(spark, docs, empty):
 def test_licenses_are_found_in_any_line_width(spark):
     known = license_texts.known_licenses(spark)
     copies = []
-    for name, text in known.collect():
+    for name, text in known.filter("license_id NOT LIKE '%GPL%'").collect():  # these have notices inside paragraphs
         for notice in ("Copyright (c) 2020 Someone, Inc.", "Copyright 2019-2021 The Authors. All rights reserved.", "Copyright The Authors"):
             own = re.sub(r"(?m)^(Copyright )?\([cC]\) <year>.*$", notice, text)
             copies += [(name, "\n\n".join(textwrap.fill(part, width) for part in own.split("\n\n"))) for width in range(60, 101)]
@@ -266,6 +266,21 @@ def test_licenses_are_found_in_any_line_width(spark):
     assert [(r.doc_id, r.license_id) for r in found if r.license_id != copies[r.doc_id][0]] == []
 
 
+def test_licenses_are_found_without_title_and_closing_notes(spark):
+    known = license_texts.known_licenses(spark)
+    holders = ", ".join(f"Holder {i} of Somewhere" for i in range(30))  # made up, and longer than any usual line
+    texts = {row.license_id: row.text for row in known.collect()}
+    copies = [(name, text) for name, text in texts.items()]
+    copies += [(name, texts[name].split("END OF TERMS AND CONDITIONS")[0] + "END OF TERMS AND CONDITIONS\n")
+               for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0")]
+    copies += [("MIT", texts["MIT"].split("\n\n", 1)[1]),
+               ("MIT", re.sub("(?m)^Copyright .*$", f"Copyright {holders}, 2021", texts["MIT"])),
+               (None, texts["Apache-2.0"].replace("perpetual", "")), (None, texts["GPL-3.0"] + "\nAnd more.")]
+    rows = [(i, text) for i, (_, text) in enumerate(copies)]
+    found = license_texts.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"), known).collect()
+    assert [(r.doc_id, r.license_id) for r in found if r.license_id != copies[r.doc_id][0]] == []
+
+
 def test_pieces_decode_to_the_text(spark, docs, empty):
     model = unigram.default_model()
     found = unigram.decode_pieces(unigram.encode_pieces(docs, model, ranked=True), model).collect()
