@@ -130,12 +130,38 @@ def links_within(points: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate([empty, *sources]), np.concatenate([empty, *targets])
 
 
+def cut_shard(points: np.ndarray, mask: int, reach: int, most: int = 512) -> Iterator[np.ndarray]:
+    """Parts of a shard of any size, so that all pairs within ``reach`` bits of ``mask`` meet in one of them.
+
+    The shard is halved like the tree above it, at the vantage point and radius
+    that leave the fewest pairs, until few points are left or so many lie close
+    to every boundary that a cut saves nothing.
+    """
+    todo, bits = [points], np.uint64(mask)
+    while todo:
+        part = todo.pop()
+        cuts = []
+        for vantage in part[::-(-len(part) // 8)] if len(part) > most else ():
+            distances = np.bitwise_count((part ^ vantage) & bits).astype(np.int16)
+            up_to = np.cumsum(np.bincount(distances, minlength=BITS + 1))  # points within each radius
+            beyond = len(part) - np.concatenate([np.zeros(reach, np.int64), up_to])[:BITS + 1]
+            pairs = up_to ** 2 + beyond ** 2
+            radius = int(np.argmin(pairs))
+            cuts.append((int(pairs[radius]), radius, distances))
+        fewest, radius, distances = min(cuts, key=lambda cut: cut[0], default=(0, 0, None))
+        if distances is None or fewest > 0.9 * len(part) ** 2:
+            yield part
+        else:
+            todo += [part[distances <= radius], part[distances > radius - reach]]
+
+
 def near_links(distinct: DataFrame, max_bits: int, bands: int = 3, shard_size: int = 1_000,
                sample_size: int = 1 << 16) -> DataFrame:
     """``a, b``: links between distinct ``fingerprint`` values that connect all pairs within ``max_bits``.
 
-    The trees are built from up to ``sample_size`` fingerprints, taken by hash;
-    every fingerprint goes through them.  ``bands`` parts of the bits have a
+    The upper levels of the trees are built from up to ``sample_size`` fingerprints,
+    taken by hash; every fingerprint goes through them, and each shard is cut
+    further where it is searched.  ``bands`` parts of the bits have a
     tree each.  Pairs differ in at most ``max_bits // bands`` bits of one part.
     """
     sample = np.array([r[0] for r in distinct.orderBy(F.xxhash64("fingerprint"), "fingerprint")
@@ -155,7 +181,9 @@ def near_links(distinct: DataFrame, max_bits: int, bands: int = 3, shard_size: i
 
     def search(shard: pa.Table) -> pa.Table:
         points = np.unique(shard["fingerprint"].to_numpy()).view(np.uint64)
-        return pa.table([x.view(np.int64) for x in links_within(points, max_bits)], ["a", "b"])
+        parts = cut_shard(points, masks[shard["shard"][0].as_py() % len(masks)], max_bits // bands)
+        found = [links_within(part, max_bits) for part in parts]
+        return pa.table([np.concatenate(x).view(np.int64) for x in zip(*found)], ["a", "b"])
 
     return (distinct.select("fingerprint").mapInArrow(route, "shard long, fingerprint long")
             .groupBy("shard").applyInArrow(search, "a long, b long"))

@@ -136,6 +136,19 @@ def test_every_close_pair_meets_in_a_shard(spark, bands):
             assert root(int(p)) == root(int(q))
 
 
+def test_every_close_pair_meets_in_a_part_of_its_shard():
+    random_bits = np.random.default_rng(1)
+    mask, reach = (1 << 21) - 1, 1
+    spread = random_bits.integers(0, 1 << 63, 20_000, dtype=np.uint64)
+    close = spread[:500] ^ (np.uint64(1) << random_bits.integers(0, 64, 500).astype(np.uint64))
+    points = np.unique(np.concatenate([spread, close]))
+    parts = [set(part.tolist()) for part in simhash.cut_shard(points, mask, reach)]
+    assert max(map(len, parts)) < 2_000 and set().union(*parts) == set(points.tolist())
+    assert all(any(a in part and b in part for part in parts) for a, b in zip(spread[:500].tolist(), close.tolist()))
+    same = np.arange(2_000, dtype=np.uint64) << np.uint64(21)  # alike in all bits of the mask
+    assert [len(part) for part in simhash.cut_shard(same, mask, reach)] == [2_000]
+
+
 def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(5)
     exact = [(i, [float(x) for x in draw.normal(size=8).round(1)]) for i in range(300)] + [(300, [0.5] * 8), (301, [0.5] * 8)]
