@@ -242,12 +242,24 @@ def with_quality(docs: DataFrame, model: CoTrained | None, name: str = "quality_
     return docs.mapInArrow(score, schema)
 
 
+def scored_views(views: DataFrame, model: CoTrained | None) -> DataFrame:
+    """``doc_id, quality_score`` of the rows of ``document_views``; without a model all scores are null."""
+    if model is None:
+        return views.select("doc_id", F.lit(None).cast("double").alias("quality_score"))
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                found = model.score((_matrix(batch.column("text")), _matrix(batch.column("metadata"))))
+                yield pa.record_batch([batch.column("doc_id"), pa.array(found)], ["doc_id", "quality_score"])
+
+    return views.select("doc_id", "text", "metadata").mapInArrow(score, "doc_id long, quality_score double")
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The quality score of every document, and whether it is kept."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "lang", "source", "n_chars")
-    model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = with_quality(docs, model)
-    return scored.select("doc_id", "quality_score", F.expr("quality_score IS NULL OR quality_score >= 0.5").alias("kept"))
+    views = document_views(spark.read.parquet(f"{sf_dir}/documents.parquet"), spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    return scored_views(views, co_train(views)).withColumn("kept", F.expr("quality_score IS NULL OR quality_score >= 0.5"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

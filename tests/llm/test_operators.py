@@ -255,6 +255,22 @@ def test_quality_is_learned(spark, docs, empty):
     assert quality.fit_quality(table, labels.filter("false")) is None
 
 
+def test_unlabelled_documents_teach_new_words(spark):
+    # Made up: few documents are labelled, and other words of the same two sources are only in unlabelled ones.
+    def text(i):
+        return (["plain words here", "buy cheap pills"] if i < 200 else ["calm prose there", "win free prizes"])[i % 2]
+
+    docs = spark.createDataFrame([(i, text(i), "en", "ab"[i % 2], 16) for i in range(2_000)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    views = quality.document_views(docs, docs.filter("doc_id < 200").selectExpr("doc_id", "1 - doc_id % 2 AS quality"))
+    new = quality.text_view(pa.array([text(200), text(201)]))
+    before, after = [np.subtract(*quality.co_train(views, rounds=rounds).text.odds(new)) for rounds in (0, 6)]
+    assert after > before + 1
+    scored = quality.scored_views(views, quality.co_train(views)).collect()
+    assert len(scored) == 2_000 and all((r.quality_score >= 0.5) == (r.doc_id % 2 == 0) for r in scored)
+    assert quality.scored_views(views, None).filter("quality_score IS NULL").count() == 2_000
+
+
 def test_license_copies_are_found(spark, docs, empty):
     known = license_texts.known_licenses(spark)
     mit = known.filter("license_id = 'MIT'").first().text
