@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from leasekit.functions.text import lease_key
 from leasekit.operators.coverage import VOLUMES
 from leasekit.operators.pages import month_rows
+from leasekit.session import cut_lineage
 
 FEATURES = ["log_gas", "log_gas_disp", "log_oil", "log_oil_disp", "gas_share"]
 
@@ -67,8 +68,11 @@ def predict(assembler, model, rows: DataFrame) -> DataFrame:
 
 
 def infer_well_type(leases: DataFrame, captures: DataFrame) -> DataFrame:
-    """Predicted type and its probability for leases listed only as Unknown; no rows if no lease has a known type."""
-    data = training_set(leases, captures)
+    """Predicted type and its probability for leases listed only as Unknown; no rows if no lease has a known type.
+
+    Reports are parsed once, into one row per lease that is written out, since training reads it many times.
+    """
+    data = cut_lineage(training_set(leases, captures))
     if data.filter(F.col("label").isNotNull()).isEmpty():
         return data.select("lease_key", F.lit("").alias("predicted"), F.lit(0.0).alias("probability")).limit(0)
     assembler, model = fit(data)

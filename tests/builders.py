@@ -46,3 +46,14 @@ def page(number: str | None, *rows: str, **fields) -> dict:
 
 def volumes(label: str, gas: float, oil: float, *more: str) -> str:
     return month_row(label, str(gas), "0", str(oil), "0", *more)
+
+
+def counted(df):
+    """The table, and a counter of the rows that are read from it, each time that they are."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+    return df.mapInArrow(count, df.schema), rows

@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from builders import captures, table
+from builders import captures, counted, page, table, volumes
 from leasekit.operators import model, outlook
 from leasekit.plans import queries
 
@@ -67,3 +67,12 @@ def test_type_curves_match_plain_dictionaries(spark):
 
 def test_no_known_types_give_no_predictions(spark):
     assert model.infer_well_type(table(spark, "leases", []), captures(spark, [])).count() == 0
+
+
+def test_reports_are_parsed_once_for_predictions(spark):
+    # Invented reports: gas wells, oil wells and one lease of unknown type.
+    pages = [page(str(i), volumes("Jan 2020", 900 * (i % 2), 900 * (1 - i % 2))) for i in range(1, 8)]
+    leases = table(spark, "leases", [(str(i), "01", "X", "Unknown" if i == 7 else ("Oil", "Gas")[i % 2], "a.csv", i) for i in range(1, 8)])
+    seen, rows = counted(captures(spark, pages))
+    assert [r.predicted for r in model.infer_well_type(leases, seen).collect()] == ["Gas"]
+    assert rows.value == len(pages)
