@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import time
+
+from pyspark.sql import functions as F
 
 from builders import captures, month_row, report, table
 from helpers import spark_rows
@@ -67,6 +70,22 @@ def test_export_text_never_uses_exponents(spark):
     assert tuple(got) == ("12345678.0", "0.5", None)
 
 
+def test_plain_numbers_are_exported_without_failing_casts(spark):
+    """A cast that fails costs many times what the text does."""
+    numbers = [(F.col("id") + i).cast("double") for i in range(6)]
+
+    def seconds(*columns):
+        times = []
+        for _ in range(3):
+            begin = time.monotonic()
+            spark.range(200_000).select(*columns).write.format("noop").mode("overwrite").save()
+            times.append(time.monotonic() - begin)
+        return min(times)
+
+    plain = seconds(*[n.cast("string").alias(str(i)) for i, n in enumerate(numbers)])
+    assert seconds(*[production.decimal_text(n).alias(str(i)) for i, n in enumerate(numbers)]) < 5 * plain + 0.2
+
+
 def _write_parts(spark, caps, folder, parts):
     ids = [r.capture_id for r in caps.select("capture_id").orderBy("capture_id").collect()]
     size = -(-len(ids) // parts)
