@@ -2,13 +2,14 @@
 
 Figures and lease data each have versions that follow one another.  A row of
 the table holds while both its versions do, so the two histories are joined
-where they overlap.  Time is cut into bins and versions only meet within one,
-which keeps a lease with very many versions of both from comparing them all.
+where they overlap.  For a lease whose data has very many versions, time is cut
+into bins and versions only meet within one, so they aren't all compared.  Other
+leases have one bin, so their figures are joined as they are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasekit.operators.enrich import metadata_updates
@@ -18,6 +19,7 @@ from leasekit.session import cut_lineage
 
 GROUPS = ["county", "operator", "coords"]
 BIN_SECONDS = 30 * 86_400
+FEW_VERSIONS = 50
 # Year 1, before any page was fetched, in microseconds.
 BEGINNING = -62_135_596_800_000_000
 
@@ -55,6 +57,17 @@ def lease_versions(leases: DataFrame, metadata: DataFrame, updates: DataFrame) -
     return joined_versions(states, "lease_key").withColumnRenamed("figures", "state")
 
 
+def _bin_of(time: Column) -> Column:
+    return F.when(F.col("busy"), F.floor(F.unix_seconds(time) / BIN_SECONDS)).otherwise(F.lit(0).cast("long"))
+
+
+def in_bins(versions: DataFrame, busy: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each version in every ``bin`` that it touches from ``first`` to ``last``; leases that aren't ``busy`` have one bin."""
+    start, end = F.greatest("valid_from", first), F.least(F.coalesce("valid_to", last), last)
+    return (versions.filter(start <= end).join(busy, "lease_key", "left")
+            .withColumn("bin", F.explode(F.sequence(_bin_of(start), _bin_of(end)))))
+
+
 def production_as_known(captures: DataFrame, metadata: DataFrame, counties: DataFrame) -> DataFrame:
     """Every lease month's figures and lease data with the span of time in which none of them changed.
 
@@ -66,25 +79,22 @@ def production_as_known(captures: DataFrame, metadata: DataFrame, counties: Data
     figures = cut_lineage(figure_versions(captures))
     times = captures.select("capture_id", "fetched_at")
     updates = metadata_updates(captures, counties).join(times, "capture_id")
-    states = lease_versions(figures.select("lease_key").distinct(), metadata, updates)
+    states = cut_lineage(lease_versions(figures.select("lease_key").distinct(), metadata, updates))
+    busy = states.groupBy("lease_key").count().filter(F.col("count") > FEW_VERSIONS).select("lease_key", F.lit(True).alias("busy"))
     # From the first report to the newest page of any kind; without reports nothing is joined.
     first = figures.agg(F.unix_micros(F.min("valid_from"))).first()[0] or 0
     last = captures.agg(F.unix_micros(F.max("fetched_at"))).first()[0] or 0
     lo, hi = (F.timestamp_micros(F.lit(time).cast("long")) for time in (first, last))
 
-    def bin_of(time):
-        return F.floor(F.unix_seconds(time) / BIN_SECONDS)
+    figures, states = in_bins(figures, busy, lo, hi), in_bins(states, busy, lo, hi).drop("busy")
 
-    def binned(versions: DataFrame, name: str) -> DataFrame:
-        """Each version in every bin that it touches from the first report to the newest page."""
-        start, end = F.greatest("valid_from", lo), F.least(F.coalesce("valid_to", hi), hi)
-        return (versions.filter(start <= end).withColumn("bin", F.explode(F.sequence(bin_of(start), bin_of(end))))
-                .withColumnsRenamed({"valid_from": f"{name}_from", "valid_to": f"{name}_to"}))
+    def named(versions: DataFrame, name: str) -> DataFrame:
+        return versions.withColumnsRenamed({"valid_from": f"{name}_from", "valid_to": f"{name}_to"})
 
     begins, ends = F.greatest("f_from", "s_from"), F.least("f_to", "s_to")
-    both = (binned(figures, "f").join(binned(states, "s"), ["lease_key", "bin"])
+    both = (named(figures, "f").join(named(states, "s"), ["lease_key", "bin"])
             .withColumn("valid_from", begins).withColumn("valid_to", ends)
-            .filter((F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))) & (F.col("bin") == bin_of(F.col("valid_from")))))
+            .filter((F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))) & (F.col("bin") == _bin_of(F.col("valid_from")))))
     return both.select("lease_key", "period", "valid_from", "valid_to", "figures.*", "state.county", "state.operator.operator",
                        "state.operator.operator_no", F.col("state.coords.lat").alias("latitude"),
                        F.col("state.coords.lon").alias("longitude"), "state.coords.datum")

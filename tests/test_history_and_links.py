@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from builders import captures, page, table, volumes
 from leasekit.operators import as_known, breaks, datum, operator_names, searches
@@ -53,6 +54,28 @@ def test_production_as_known_at_every_time(spark):
     assert as_known.production_as_known(captures(spark, []), saved, counties).count() == 0
 
 
+def test_leases_with_few_or_many_versions_are_joined_alike(spark, monkeypatch):
+    rows = [page("1", volumes("Jan 2020", i % 3, 1), fetched_at=START + dt.timedelta(days=25 * i)) for i in range(9)]
+    rows += [{"kind": "lease_detail", "district": "01", "lease_number": "1", "body": GAS.format("AB"[i % 2], 7),
+              "fetched_at": START + dt.timedelta(days=40 * i + 3)} for i in range(5)]
+    saved, counties = table(spark, "lease_metadata", []), table(spark, "counties", [])
+
+    def found():
+        return sorted(map(tuple, as_known.production_as_known(captures(spark, rows), saved, counties).collect()), key=lambda r: r[2])
+
+    few = found()
+    monkeypatch.setattr(as_known, "FEW_VERSIONS", 0)
+    assert found() == few and len(few) == 14
+
+
+def test_figures_of_most_leases_are_joined_without_copies(spark):
+    versions = spark.createDataFrame([("01/1", START, None), ("01/2", START, None)], "lease_key string, valid_from timestamp, valid_to timestamp")
+    busy = spark.createDataFrame([("01/2", True)], "lease_key string, busy boolean")
+    ends = [F.lit(START + dt.timedelta(days=days)) for days in (0, 300)]
+    bins = as_known.in_bins(versions, busy, *ends).groupBy("lease_key").count().collect()
+    assert {r.lease_key: r["count"] for r in bins} == {"01/1": 1, "01/2": 11}
+
+
 def _least(values: np.ndarray, penalty: float) -> float:
     """The lowest total over all ways to cut, by trying them."""
     def total(edges):
