@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leasekit.operators.reports import capture_operators, operator_directory
 from leasekit.session import cut_lineage
 
 
@@ -48,6 +49,12 @@ def similar_texts(left: DataFrame, right: DataFrame, min_similarity: float) -> D
     return near.filter(F.col("similarity") >= min_similarity).distinct()
 
 
+def operators_by_name(captures: DataFrame, metadata: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+    """``link_operator_names`` of all reports; they are parsed once, into a narrow table that is written out."""
+    carried = cut_lineage(capture_operators(captures).select("capture_id", "lease_key", "operator", "operator_no"))
+    return link_operator_names(carried, operator_directory(captures, metadata, carried), min_similarity)
+
+
 def link_operator_names(carried: DataFrame, directory: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Operators without a number with every number whose names are similar enough.
 
@@ -55,10 +62,12 @@ def link_operator_names(carried: DataFrame, directory: DataFrame, min_similarity
     ``directory`` one row per ``operator_no`` with all its ``names``.
     ``matched_name`` is the number's most similar name, of equal ones the first
     in text order.  Case, spaces and punctuation don't matter; names without
-    letters and digits fit nothing.
+    letters and digits fit nothing.  Both lists of names are written out for
+    the uses that follow.
     """
-    unnumbered = carried.filter("operator IS NOT NULL AND operator_no IS NULL").select("operator").distinct().withColumn("left", compared("operator"))
-    numbered = directory.select("operator_no", F.explode("names").alias("name")).withColumn("right", compared("name"))
+    unnumbered = cut_lineage(carried.filter("operator IS NOT NULL AND operator_no IS NULL").select("operator").distinct()
+                             .withColumn("left", compared("operator")))
+    numbered = cut_lineage(directory.select("operator_no", F.explode("names").alias("name")).withColumn("right", compared("name")))
     texts = [side.select(F.col(c).alias("text")).filter("text != ''").distinct() for side, c in ((unnumbered, "left"), (numbered, "right"))]
     best = F.min(F.struct((-F.col("similarity")).alias("far"), "name")).alias("best")
     return (unnumbered.join(similar_texts(*texts, min_similarity), "left").join(numbered, "right")

@@ -441,8 +441,7 @@ def operator_directory(spark: SparkSession, folder: str) -> DataFrame:
 def link_operator_names(spark: SparkSession, folder: str) -> DataFrame:
     """Operator numbers for operators that reports give by name only, found by similar names."""
     t = Tables(spark, folder)
-    return operator_names.link_operator_names(reports.capture_operators(t.captures),
-                                              reports.operator_directory(t.captures, t.lease_metadata))
+    return operator_names.operators_by_name(t.captures, t.lease_metadata)
 
 
 def production_breaks(spark: SparkSession, folder: str) -> DataFrame:

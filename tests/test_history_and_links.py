@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from builders import captures, page, table, volumes
+from builders import captures, counted, page, table, volumes
 from leasekit.operators import as_known, breaks, datum, operator_names, searches
 
 START = dt.datetime(2025, 1, 1)
@@ -76,6 +76,15 @@ def test_figures_of_most_leases_are_joined_without_copies(spark):
     assert {r.lease_key: r["count"] for r in bins} == {"01/1": 1, "01/2": 11}
 
 
+def test_reports_are_parsed_once_for_operator_links(spark):
+    names = ["Example Oil Company", "EXAMPLE OIL COMPANY."]  # made up
+    rows = [page("1", volumes("Jan 2020", 1, 1, names[0], "7", "FIELD", "8")), page("2", volumes("Jan 2020", 1, 1, names[1], "FIELD"))]
+    seen, read = counted(captures(spark, rows))
+    found = operator_names.operators_by_name(seen, table(spark, "lease_metadata", [])).collect()
+    assert [tuple(r) for r in found] == [(names[1], "7", names[0], 1.0)]
+    assert read.value == 2 * len(rows)  # once for the reports, once for the lease detail pages
+
+
 def _least(values: np.ndarray, penalty: float) -> float:
     """The lowest total over all ways to cut, by trying them."""
     def total(edges):
