@@ -207,6 +207,23 @@ def test_attention_probabilities_add_up_to_one():
     assert len(both) == 399 and both[150:165] == pytest.approx(attention.log_probabilities(weights, long[150:], end)[:15], abs=1e-4)
 
 
+def test_training_slopes_are_those_of_the_likelihood():
+    weights, end = attention.new_weights(2), attention.CODES - 1
+    stream = np.random.default_rng(1).integers(0, end, attention.WINDOW + 1).astype(np.int32)
+    stream[[0, 20]] = end  # a text ends within the window
+    slopes = attention.gradients(weights, *attention.windows(stream, end))
+
+    def loss(name, change):
+        moved = weights | {name: (weights[name] + change).astype(np.float32)}
+        return -attention.log_probabilities(moved, stream, end).mean(dtype=np.float64)
+
+    for name, shape in attention.SHAPES.items():
+        slope = np.reshape(slopes[name], shape)
+        size = np.linalg.norm(slope)
+        step = 0.02 * slope / size
+        assert (loss(name, step) - loss(name, -step)) / 0.04 == pytest.approx(size, rel=0.05), name
+
+
 def test_likelihoods_count_words_exactly(spark, docs, empty):
     ranks = language_model.read_ranks(f"{FOLDER}/byte_bpe_50k.tiktoken")
     found = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") % 2 == 0, ranks).collect()}
