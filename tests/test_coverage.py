@@ -118,3 +118,20 @@ def test_download_spans_are_the_cheapest_of_all_splits(spark):
     spans = coverage.download_spans(ranges, request_cost=10, year_cost=4).collect()
     assert {k: sum(r.cost for r in spans if r.lease_key == k) for k in want} == want
     assert sum(r.incomplete_years for r in spans) == sum(r[3] for r in rows)
+
+
+def test_held_months_are_dropped_on_the_way_to_other_lease_data(spark):
+    jan, feb = dt.date(2020, 1, 1), dt.date(2020, 2, 1)
+    rows = spark.createDataFrame([("01/1", jan), ("01/1", feb), ("01/1", dt.date(2021, 1, 1)), ("01/1", None), ("01/2", jan), (None, jan)],
+                                 "lease_key string, period date")
+    masks = table(spark, "month_masks", [("01/1", 2020, 1), ("01/1", 2020, 1), ("01/1", 2021, None), ("01/1", None, 1), ("01/2", 2020, 2),
+                                         ("01/2", 2020, 4), (None, 2020, 1)])
+    left = coverage.drop_held(rows, masks)
+    assert {tuple(r) for r in left.collect()} == {("01/1", feb), ("01/1", dt.date(2021, 1, 1)), ("01/1", None), ("01/2", jan), (None, jan)}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = left.join(table(spark, "lease_metadata", []), "lease_key", "left")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("Exchange hashpartitioning") == 3  # one for each table
