@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from leasekit.operators.enrich import metadata_updates
 from leasekit.operators.pages import VOLUMES, month_rows
-from leasekit.operators.reports import joined_versions
+from leasekit.operators.reports import by_day, joined_versions
 from leasekit.session import cut_lineage
 
 GROUPS = ["county", "operator", "coords"]
@@ -27,8 +27,9 @@ BEGINNING = -62_135_596_800_000_000
 def figure_versions(captures: DataFrame) -> DataFrame:
     """``lease_key, period, valid_from, valid_to, figures``: of pages with a month, the newest one counts."""
     newest = F.max_by(F.struct(*VOLUMES), F.struct("capture_id", "row_pos")).alias("figures")
-    pages = (month_rows(captures, "fetched_at").filter("lease_key IS NOT NULL")
-             .groupBy("lease_key", "period", F.col("fetched_at").alias("valid_from")).agg(newest, F.max("capture_id").alias("capture_id")))
+    rows = month_rows(captures, "fetched_at").filter("lease_key IS NOT NULL").withColumnRenamed("fetched_at", "valid_from")
+    pages = (by_day(rows, "lease_key", "period").groupBy("lease_key", "period", "day", "valid_from")
+             .agg(newest, F.max("capture_id").alias("capture_id")))
     return joined_versions(pages, "lease_key", "period")
 
 
@@ -53,7 +54,7 @@ def lease_versions(leases: DataFrame, metadata: DataFrame, updates: DataFrame) -
     carried = last_of_day.select("lease_key", "day", *[F.last(g, ignorenulls=True).over(before).alias(f"{g}_before") for g in GROUPS])
     today = Window.partitionBy("lease_key", "day").orderBy("valid_from")
     state = F.struct(*[F.coalesce(F.last(g, ignorenulls=True).over(today), f"{g}_before").alias(g) for g in GROUPS])
-    states = events.join(carried, ["lease_key", "day"]).select("lease_key", "valid_from", "capture_id", state.alias("figures"))
+    states = events.join(carried, ["lease_key", "day"]).select("lease_key", "day", "valid_from", "capture_id", state.alias("figures"))
     return joined_versions(states, "lease_key").withColumnRenamed("figures", "state")
 
 

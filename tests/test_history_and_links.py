@@ -54,6 +54,17 @@ def test_production_as_known_at_every_time(spark):
     assert as_known.production_as_known(captures(spark, []), saved, counties).count() == 0
 
 
+def test_reports_are_moved_once_for_their_days_and_once_for_their_months(spark):
+    twice = page("1", volumes("Jan 2020", 9, 1), volumes("Jan 2020", 5, 1), capture_id=7, fetched_at=START)
+    rows = [twice, twice, page("1", volumes("Jan 2020", 5, 1), fetched_at=START + dt.timedelta(hours=1)),
+            page("1", volumes("Jan 2020", 6, 1), fetched_at=START + dt.timedelta(days=1)), page(None, volumes("Jan 2020", 8, 1)), page("2")]
+    found = as_known.figure_versions(captures(spark, rows))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert [(r.lease_key, r.valid_from, r.valid_to, r.figures.gas_production) for r in found.orderBy("valid_from").collect()] == [
+        ("01/1", START, START + dt.timedelta(days=1), 5.0), ("01/1", START + dt.timedelta(days=1), None, 6.0)]
+
+
 def test_leases_with_few_or_many_versions_are_joined_alike(spark, monkeypatch):
     rows = [page("1", volumes("Jan 2020", i % 3, 1), fetched_at=START + dt.timedelta(days=25 * i)) for i in range(9)]
     rows += [{"kind": "lease_detail", "district": "01", "lease_number": "1", "body": GAS.format("AB"[i % 2], 7),
