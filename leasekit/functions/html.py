stream_production: compute each part of a report page once

Symptom: stream_production spent nearly all its CPU time on parsing report pages.
Evidence: 1353 CPU seconds a GB on 0.01 GB. A profile of the parser showed texts split twice and cut up to four times for each element, because Spark repeats an expression inside a function wherever it is mentioned, and a sixth of the samples in the lookup of month names.
Fix: elements cuts each text in steps that compute it once, month_index compares names directly, and commas leave cells without a pattern.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1581 -> 1271 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 122 -> 97 s, peak JVM execution memory of a task 80 -> 80 MB; at 6 GB of input CPU 8535 -> 6218 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 223 -> 168 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 1 GB of input CPU 1665 -> 1298 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 133 -> 98 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -17,10 +17,14 @@ def after(text: Column, mark: str) -> Column:
 
 
 def elements(text: Column, tag: str) -> Column:
-    """The contents of all closed ``tag`` elements of a text, in order."""
-    pieces = F.split(text, rf"<{tag}(?=[\s>])")
-    closed = F.filter(F.slice(pieces, 2, F.greatest(F.size(pieces), F.lit(1))), lambda p: F.contains(p, F.lit(f"</{tag}>")))
-    return F.transform(closed, lambda p: after(F.substring_index(p, f"</{tag}>", 1), ">"))
+    """The contents of all closed ``tag`` elements of a text, in order.
+
+    Each step has a function of its own, since Spark computes an expression
+    within one again wherever it is mentioned.
+    """
+    closed = F.filter(F.split(text, rf"<{tag}(?=[\s>])"), lambda p, i: (i > 0) & F.contains(p, F.lit(f"</{tag}>")))
+    opened = F.transform(closed, lambda p: F.substring_index(p, f"</{tag}>", 1))
+    return F.transform(opened, lambda p: after(p, ">"))
 
 
 def bold_after(text: Column, label: str) -> Column:

@@ -76,7 +76,7 @@ def digits_only(c: Column | str) -> Column:
 
 def clean_cell(c: Column | str) -> Column:
     """A report cell as text: trimmed, commas removed."""
-    return F.regexp_replace(strip_ws(c), ",", "")
+    return F.replace(strip_ws(c), F.lit(","), F.lit(""))
 
 
 def is_numeric(c: Column | str) -> Column:
@@ -98,8 +98,11 @@ def to_decimal(c: Column | str) -> Column:
 
 def month_index(name: Column | str) -> Column:
     """``Jan`` -> 1 ... ``Dec`` -> 12; any other text (other case included) -> null."""
-    names = F.array(*[F.lit(m) for m in P.MONTH_NAMES])
-    return F.nullif(F.array_position(names, col(name)).cast("int"), F.lit(0))
+    first, *others = enumerate(P.MONTH_NAMES, start=1)
+    number = F.when(col(name) == first[1], first[0])
+    for i, month in others:
+        number = number.when(col(name) == month, i)
+    return number
 
 
 def month_bit(month: Column | str) -> Column:

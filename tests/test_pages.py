@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from builders import captures, month_row, report, table
+from leasekit.functions.html import elements
+from leasekit.functions.text import month_index
 from leasekit.operators import enrich, pages
 
 
@@ -170,3 +174,16 @@ def test_header_district_is_the_first_code_after_the_word(spark):
     headers = ["Lease Name: A, District: x District08 District \n 7C District 01", "Lease Name: A, District", "Lease Name: A, 08"]
     caps = captures(spark, [{"kind": "production", "body": h} for h in headers])
     assert [r.district for r in pages.report_headers(caps).orderBy("capture_id").collect()] == ["7C", None, None]
+
+
+def test_parts_of_a_page_are_cut_once(spark):
+    texts = ["<td>a</td><td x='1'>b</td><tdx>c</td><td>open", "a</td>", "<td></td>", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(elements(F.col("t"), "td").alias("cells"))
+    assert [r.cells for r in df.collect()] == [["a", "b"], [], [""], [], None]
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1 and plan.count("substring_index(") == 1
+
+
+def test_months_are_numbered_by_their_exact_names(spark):
+    df = spark.createDataFrame([(n,) for n in ["Jan", "Jun", "Dec", "dec", "", None]], "n string").select(month_index("n").alias("m"))
+    assert df.schema["m"].dataType.simpleString() == "int" and [r.m for r in df.collect()] == [1, 6, 12, None, None, None]
